@@ -11,12 +11,15 @@ Run one from the command line with ``python -m talentlake <job> <tables_dir>``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talentlake.plans import marts, reviews
+from talentlake.plans import approximate, audit, marts, reviews, star
 from talentlake.plans.masking import mask_salary as _mask_salary
-from talentlake.plans.storage import store
-from talentlake.sources.tables import Tables
+from talentlake.plans.storage import Layer, store
+from talentlake.sources.tables import RAW_TABLES, Tables
 
 
 # ---------------------------------------------------------------------------
@@ -118,3 +121,145 @@ def mask_salary(spark: SparkSession, root: str, role: str | None = "HR_ANALYST")
 def masked_employee_profile(spark: SparkSession, root: str, role: str | None = "HR_ANALYST") -> DataFrame:
     t = Tables(spark, root)
     return marts.employee_profile(t.employee, t.department, t.attrition_alert, role=role)
+
+
+def masked_dim_employee(spark: SparkSession, root: str, role: str | None = "HR_ANALYST") -> DataFrame:
+    """The employee dimension (keys from unmasked data) as ``role`` sees it."""
+    return _mask_salary(dim_employee(spark, root), role)
+
+
+# ---------------------------------------------------------------------------
+# Star schema
+# ---------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {name: t.get(name) for name in RAW_TABLES}
+
+
+CORE_KEYS = {
+    "dim_department": "departmentKey",
+    "dim_employee": "employeeKey",
+    "dim_date": "dateKey",
+    "fact_attendance": "attendanceKey",
+    "fact_performance": "reviewKey",
+}
+
+
+def build_core(raw: dict[str, DataFrame], layer: Layer) -> dict[str, DataFrame]:
+    """Write the five CORE tables, dimensions before facts, replacing earlier contents."""
+    dd = layer.write("CORE", "dim_department", star.dim_department(raw["department"]))
+    de = layer.write("CORE", "dim_employee", star.dim_employee(raw["employee"]))
+    dt = layer.write("CORE", "dim_date", star.dim_date(raw["attendance"]))
+    fa = layer.write("CORE", "fact_attendance", star.fact_attendance(raw["attendance"], raw["employee"], de, dd))
+    fp = layer.write("CORE", "fact_performance",
+                     star.fact_performance(raw["performance_review"], raw["employee"], de, dd))
+    return {"dim_department": dd, "dim_employee": de, "dim_date": dt, "fact_attendance": fa,
+            "fact_performance": fp}
+
+
+def core_summary(core: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count, max_key`` of written CORE tables."""
+    frames = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
+                     F.max(CORE_KEYS[name]).cast("long").alias("max_key"))
+              .select(F.lit(name).alias("table_name"), "row_count", "max_key")
+              for name, df in core.items()]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def full_core_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star schema from RAW and report rows and largest key per table."""
+    return core_summary(build_core(_raw(spark, root), Layer(spark, job="full_core_build")))
+
+
+def dim_department(spark: SparkSession, root: str) -> DataFrame:
+    return store(spark, "dim_department", "CORE", "dim_department", star.dim_department(Tables(spark, root).department))
+
+
+def dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    return store(spark, "dim_employee", "CORE", "dim_employee", star.dim_employee(Tables(spark, root).employee))
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return store(spark, "dim_date", "CORE", "dim_date", star.dim_date(Tables(spark, root).attendance))
+
+
+def dim_date_week(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension rows of the first week of 2025."""
+    return star.dim_date_between(star.dim_date(Tables(spark, root).attendance), "2025-01-01", "2025-01-07")
+
+
+def _dims(spark: SparkSession, root: str, layer: Layer) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, root)
+    dd = layer.write("CORE", "dim_department", star.dim_department(t.department))
+    de = layer.write("CORE", "dim_employee", star.dim_employee(t.employee))
+    return de, dd
+
+
+def fact_attendance(spark: SparkSession, root: str) -> DataFrame:
+    layer = Layer(spark, job="fact_attendance")
+    de, dd = _dims(spark, root, layer)
+    t = Tables(spark, root)
+    return layer.write("CORE", "fact_attendance", star.fact_attendance(t.attendance, t.employee, de, dd))
+
+
+def fact_performance(spark: SparkSession, root: str) -> DataFrame:
+    layer = Layer(spark, job="fact_performance")
+    de, dd = _dims(spark, root, layer)
+    t = Tables(spark, root)
+    return layer.write("CORE", "fact_performance", star.fact_performance(t.performance_review, t.employee, de, dd))
+
+
+def max_review_score(spark: SparkSession, root: str) -> DataFrame:
+    layer = Layer(spark, job="max_review_score")
+    de, dd = _dims(spark, root, layer)
+    t = Tables(spark, root)
+    return star.max_review_score(t.performance_review, t.employee, de, dd)
+
+
+def unmatched_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    layer = Layer(spark, job="unmatched_fact_rows")
+    de, dd = _dims(spark, root, layer)
+    t = Tables(spark, root)
+    return star.unmatched_fact_rows(t.attendance, t.performance_review, t.employee, de, dd)
+
+
+# ---------------------------------------------------------------------------
+# Data checks
+# ---------------------------------------------------------------------------
+
+def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audit.row_count_audit(_raw(spark, root))
+
+
+def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root)
+    return audit.key_audit(r["department"], r["employee"], r["attendance"], r["performance_review"],
+                           r["attrition_alert"])
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit.duplicate_rows_report(_raw(spark, root))
+
+
+def attendance_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return audit.attendance_quality_report(t.attendance, t.employee)
+
+
+# ---------------------------------------------------------------------------
+# Approximate reports
+# ---------------------------------------------------------------------------
+
+def approx_department_headcount(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return approximate.approx_department_headcount(t.department, t.employee)
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return approximate.approx_score_quantiles(t.department, t.employee, t.performance_review)
+
+
+def approx_monthly_attendees(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_monthly_attendees(Tables(spark, root).attendance)
