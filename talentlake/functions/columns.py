@@ -117,12 +117,12 @@ def month_start(d: ColumnLike) -> Column:
 
 def parse_day_first_date(text: ColumnLike) -> Column:
     """``dd-MM-yyyy`` with optional zero padding; NULL for impossible dates."""
-    return F.try_to_date(_col(text), F.lit("d-M-yyyy"))
+    return F.try_to_date(_col(text), "d-M-yyyy")
 
 
 def parse_iso_date(text: ColumnLike) -> Column:
     """``yyyy-MM-dd``; NULL for other layouts and impossible dates."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 PERIOD_PATTERN = r"^Q([1-4])-([0-9]{4})$"

@@ -16,9 +16,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, marts, reviews, star
+from talentlake.plans import approximate, audit, ingest, marts, metadata, reviews, star
 from talentlake.plans.masking import mask_salary as _mask_salary
 from talentlake.plans.storage import Layer, store
+from talentlake.session import new_run_dir
+from talentlake.sources import json_stage, stage
 from talentlake.sources.tables import RAW_TABLES, Tables
 
 
@@ -263,3 +265,137 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_attendees(spark: SparkSession, root: str) -> DataFrame:
     return approximate.approx_monthly_attendees(Tables(spark, root).attendance)
+
+
+# ---------------------------------------------------------------------------
+# Stage inventory and CSV loads
+# ---------------------------------------------------------------------------
+
+# Whole-path patterns of the bulk loads and the pipes, by loader name.
+BULK_CSV_LOADERS = [(f"bulk_{t}", spec.pattern) for t, spec in ingest.LOAD_SPECS.items()]
+PIPE_CSV_LOADERS = [
+    ("pipe_employee", r".*employee.*\.csv"),
+    ("pipe_attendance", r".*attendance.*\.csv"),
+    ("pipe_performance", r".*performance.*\.csv"),
+    ("pipe_attrition", r".*attrition.*\.csv"),
+]
+METADATA_PATTERN = r".*employee_metadata.*[.]json"
+PIPE_METADATA_PATTERN = r".*employee.*\.json"
+JSON_LOADERS = [("bulk_employee_metadata", METADATA_PATTERN), ("pipe_employee_metadata", PIPE_METADATA_PATTERN)]
+
+
+def stage_file_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stage.stage_file_list(t.stage_lines, t.metadata_files)
+
+
+def stage_file_match(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    csv_paths = t.stage_lines.select("file_path").distinct()
+    json_paths = t.metadata_files.select("file_path").distinct()
+    return stage.stage_file_match(csv_paths, json_paths, BULK_CSV_LOADERS + PIPE_CSV_LOADERS, JSON_LOADERS)
+
+
+def parse_staged_csv(spark: SparkSession, root: str, n_fields: int = 8) -> DataFrame:
+    return stage.parse_staged_csv(Tables(spark, root).stage_lines, n_fields)
+
+
+def _warehouse(spark: SparkSession, job: str) -> ingest.Warehouse:
+    return ingest.Warehouse(spark, new_run_dir(spark, job))
+
+
+def _bulk_csv(spark: SparkSession, root: str, tables, job: str) -> ingest.Warehouse:
+    wh = _warehouse(spark, job)
+    lines = Tables(spark, root).stage_lines
+    for table in tables:
+        ingest.bulk_load(wh, lines, table)
+    return wh
+
+
+def load_department(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk_csv(spark, root, ["department"], "load_department").raw("department")
+
+
+def load_employee(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk_csv(spark, root, ["employee"], "load_employee").raw("employee")
+
+
+def load_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk_csv(spark, root, ["attendance"], "load_attendance").raw("attendance")
+
+
+def load_performance_review(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk_csv(spark, root, ["performance_review"], "load_performance_review").raw("performance_review")
+
+
+def load_attrition_alert(spark: SparkSession, root: str) -> DataFrame:
+    return _bulk_csv(spark, root, ["attrition_alert"], "load_attrition_alert").raw("attrition_alert")
+
+
+def load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines of the five bulk loads, read from the quarantine they write."""
+    wh = _bulk_csv(spark, root, list(ingest.LOAD_SPECS), "load_rejects")
+    return wh.quarantine().select("table_name", "file_path", "line_no", "reason")
+
+
+def load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file ledger of the five bulk loads."""
+    wh = _bulk_csv(spark, root, list(ingest.LOAD_SPECS), "load_history")
+    return ingest.load_history(wh.ledger())
+
+
+# ---------------------------------------------------------------------------
+# JSON metadata
+# ---------------------------------------------------------------------------
+
+LANDING_VIEW = "employee_metadata_landing"
+
+
+def landed_metadata(spark: SparkSession, root: str, pattern: str = METADATA_PATTERN) -> DataFrame:
+    """Documents of the metadata files, registered as a session-scoped view."""
+    docs, _ = json_stage.land_documents(Tables(spark, root).metadata_files, pattern)
+    docs.createOrReplaceTempView(LANDING_VIEW)
+    return docs
+
+
+def land_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Land metadata documents, record each file (rejected ones as LOAD_FAILED) in the ledger."""
+    files = Tables(spark, root).metadata_files
+    docs, rejected = json_stage.land_documents(files, METADATA_PATTERN)
+    wh = _warehouse(spark, "land_employee_metadata")
+    ingest.record_json_landing(wh, files, METADATA_PATTERN, docs, "bulk_employee_metadata")
+    docs.createOrReplaceTempView(LANDING_VIEW)
+    return docs.select("file_path", "doc_index", "document")
+
+
+def _enriched(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.enrich_employee_metadata(Tables(spark, root).employee, landed_metadata(spark, root))
+
+
+def enrich_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Employee rows with merged metadata, written to a new location."""
+    return store(spark, "enrich_employee_metadata", "RAW", "employee", _enriched(spark, root))
+
+
+def employee_skills(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.employee_skills(_enriched(spark, root))
+
+
+def skill_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.skill_headcount(metadata.employee_skills(_enriched(spark, root)))
+
+
+def department_skill_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.department_skill_matrix(_enriched(spark, root))
+
+
+def metadata_extract(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.metadata_extract(_enriched(spark, root))
+
+
+def metadata_sample(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.metadata_sample(metadata.metadata_extract(_enriched(spark, root)))
+
+
+def remote_eligible_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return metadata.remote_eligible_attendance(_enriched(spark, root), Tables(spark, root).attendance)
