@@ -16,12 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, ingest, marts, metadata, reviews, star
+from talentlake.plans import approximate, audit, changes, ingest, marts, metadata, reviews, star
+from talentlake.plans import warehouse as warehouse_jobs
 from talentlake.plans.masking import mask_salary as _mask_salary
 from talentlake.plans.storage import Layer, store
 from talentlake.session import new_run_dir
 from talentlake.sources import json_stage, stage
 from talentlake.sources.tables import RAW_TABLES, Tables
+from talentlake.streaming import changelog, core, pipes
+from talentlake.streaming import marts as streaming_marts
+from talentlake.streaming.runtime import single_file_source
 
 
 # ---------------------------------------------------------------------------
@@ -399,3 +403,235 @@ def metadata_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def remote_eligible_attendance(spark: SparkSession, root: str) -> DataFrame:
     return metadata.remote_eligible_attendance(_enriched(spark, root), Tables(spark, root).attendance)
+
+
+# ---------------------------------------------------------------------------
+# Change feeds, incremental star schema and stored marts
+# ---------------------------------------------------------------------------
+
+def employee_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Net changes from RAW employee to its later snapshot."""
+    t = Tables(spark, root)
+    return changes.employee_change_feed(t.employee, t.employee_next)
+
+
+def _captured_log(spark: SparkSession, root: str, run: str) -> changelog.ChangeLog:
+    log = changelog.ChangeLog(spark, f"{run}/changelog")
+    log.capture(employee_change_feed(spark, root), "employee_next")
+    return log
+
+
+def employee_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """INSERT rows of the employee change feed, delivered once by a checkpointed consumer."""
+    run = new_run_dir(spark, "employee_inserts")
+    log = _captured_log(spark, root, run)
+    outbox = changelog.Outbox(spark, f"{run}/inserts", changelog.INSERTS)
+    return changelog.consume_inserts(log, f"{run}/consumer", outbox)
+
+
+def incremental_dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    """The employee dimension after appending the inserted employee rows."""
+    run = new_run_dir(spark, "incremental_dim_employee")
+    schema = core.StarSchema(spark, f"{run}/core")
+    schema.dim_employee.write_base(star.dim_employee(Tables(spark, root).employee))
+    core.append_dim_employee(_captured_log(spark, root, run), schema.dim_employee, f"{run}/state/dim_employee")
+    return schema.dim_employee.read()
+
+
+def _incremental_fact(spark: SparkSession, root: str, fact: str, pipe: str) -> DataFrame:
+    t = Tables(spark, root)
+    run = new_run_dir(spark, fact)
+    schema = core.StarSchema(spark, f"{run}/core")
+    schema.build(t.department, t.employee, t.attendance, t.performance_review, facts=(fact,))
+    core.append_dim_employee(_captured_log(spark, root, run), schema.dim_employee, f"{run}/state/dim_employee")
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    batches = core.append_facts_from_pipe(wh, pipes.CSV_PIPES[pipe], single_file_source(root, "stage_lines.parquet"),
+                                          f"{run}/state/{pipe}", schema, t.employee_next, fact)
+    table = schema.fact_attendance if fact == "fact_attendance" else schema.fact_performance
+    return table.appended(batches)
+
+
+def incremental_fact_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance fact rows appended from newly piped attendance files."""
+    return _incremental_fact(spark, root, "fact_attendance", "pipe_attendance")
+
+
+def incremental_fact_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Performance fact rows appended from newly piped review files."""
+    return _incremental_fact(spark, root, "fact_performance", "pipe_performance")
+
+
+def run_incremental_cycle(spark: SparkSession, root: str, run: str) -> tuple[core.StarSchema, dict]:
+    """Full build on the given tables, then one incremental cycle; state kept under ``run``."""
+    t = Tables(spark, root)
+    schema = core.StarSchema(spark, f"{run}/core")
+    schema.build(t.department, t.employee, t.attendance, t.performance_review)
+    log = _captured_log(spark, root, run)
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    batches = core.incremental_cycle(spark, schema, wh, log, single_file_source(root, "stage_lines.parquet"),
+                                     t.employee_next, f"{run}/state")
+    return schema, batches
+
+
+def incremental_core_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental cycle over the star schema: rows appended and largest key per touched table."""
+    run = new_run_dir(spark, "incremental_core_refresh")
+    schema, batches = run_incremental_cycle(spark, root, run)
+    tables = {"dim_employee": schema.dim_employee, "fact_attendance": schema.fact_attendance,
+              "fact_performance": schema.fact_performance}
+    frames = [tables[name].read().agg(F.max(tables[name].key).cast("long").alias("max_key"))
+              .select(F.lit(name).alias("table_name"),
+                      F.lit(tables[name].appended(batches[name]).count()).cast("long").alias("rows_appended"),
+                      "max_key")
+              for name in tables]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _stored_marts(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    raw = {"department": t.department, "employee": t.employee, "performance_review": t.performance_review,
+           "attrition_alert": t.attrition_alert}
+    return warehouse_jobs.build_marts(raw, f"{run}/mart/v1")
+
+
+def refresh_dept_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The stored department performance mart refreshed for employee changes, at a new location."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "refresh_dept_performance")
+    stored = _stored_marts(spark, root, run)["dept_performance"]
+    refreshed = changes.refresh_dept_performance(stored, employee_change_feed(spark, root), t.department,
+                                                 t.employee_next, t.performance_review)
+    return store(spark, "refresh_dept_performance", "MART", "dept_performance", refreshed)
+
+
+def refresh_attrition_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The stored attrition risk mart refreshed for employee changes, at a new location."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "refresh_attrition_risk")
+    stored = _stored_marts(spark, root, run)["attrition_risk"]
+    refreshed = changes.refresh_attrition_risk(stored, employee_change_feed(spark, root), t.employee_next,
+                                               t.attrition_alert)
+    return store(spark, "refresh_attrition_risk", "MART", "attrition_risk", refreshed)
+
+
+def refresh_materialized_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh both stored marts and report their sizes and touched keys."""
+    feed = employee_change_feed(spark, root)
+    dept = refresh_dept_performance(spark, root)
+    risk = refresh_attrition_risk(spark, root)
+    touched_dept = changes.touched_departments(feed).agg(F.count(F.lit(1)).alias("touched_keys"))
+    touched_emp = changes.touched_employees(feed).agg(F.count(F.lit(1)).alias("touched_keys"))
+    rows = [("dept_performance", dept, touched_dept), ("attrition_risk", risk, touched_emp)]
+    frames = [mart.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+              .select(F.lit(name).alias("mart_name"), "row_count",
+                      F.lit(touched.first()[0]).cast("long").alias("touched_keys"))
+              for name, mart, touched in rows]
+    return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------------------
+# Pipes and streams
+# ---------------------------------------------------------------------------
+
+def _csv_pipe(spark: SparkSession, root: str, name: str) -> DataFrame:
+    run = new_run_dir(spark, name)
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    pipe = pipes.CSV_PIPES[name]
+    pipes.run_csv_pipe(wh, pipe, single_file_source(root, "stage_lines.parquet"), f"{run}/state/{name}")
+    return wh.raw(pipe.table)
+
+
+def pipe_employee(spark: SparkSession, root: str) -> DataFrame:
+    return _csv_pipe(spark, root, "pipe_employee")
+
+
+def pipe_attendance(spark: SparkSession, root: str) -> DataFrame:
+    return _csv_pipe(spark, root, "pipe_attendance")
+
+
+def pipe_performance(spark: SparkSession, root: str) -> DataFrame:
+    return _csv_pipe(spark, root, "pipe_performance")
+
+
+def pipe_attrition(spark: SparkSession, root: str) -> DataFrame:
+    return _csv_pipe(spark, root, "pipe_attrition")
+
+
+def pipe_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Employee rows with the metadata of every JSON file the metadata pipe landed."""
+    run = new_run_dir(spark, "pipe_employee_metadata")
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    pipes.run_metadata_pipe(wh, Tables(spark, root).employee, single_file_source(root, "metadata_files.parquet"),
+                            f"{run}/state/pipe_employee_metadata")
+    return pipes.merged_employee(wh)
+
+
+def pipe_refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """One refresh of all five pipes from an empty ledger, summarised per pipe."""
+    run = new_run_dir(spark, "pipe_refresh_all")
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    refresh_all_pipes(wh, root, f"{run}/state", Tables(spark, root).employee)
+    return pipes.pipe_summary(wh.ledger(), [*pipes.CSV_PIPES, pipes.METADATA_PIPE])
+
+
+def refresh_all_pipes(wh: ingest.Warehouse, root: str, state: str, employee: DataFrame) -> None:
+    """Run the four CSV pipes and the metadata pipe over everything landed in ``root``."""
+    for name, pipe in pipes.CSV_PIPES.items():
+        pipes.run_csv_pipe(wh, pipe, single_file_source(root, "stage_lines.parquet"), f"{state}/{name}")
+    pipes.run_metadata_pipe(wh, employee, single_file_source(root, "metadata_files.parquet"),
+                            f"{state}/{pipes.METADATA_PIPE}")
+
+
+def pipe_status(spark: SparkSession, root: str, cutoff: str = "2025-10-01 00:00:00") -> DataFrame:
+    """Backlog of each pipe at a cut-off time (UTC)."""
+    t = Tables(spark, root)
+    return pipes.pipe_status(t.stage_lines, t.metadata_files, cutoff)
+
+
+def attendance_trends_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance trends kept current over the attendance rows read as a stream."""
+    run = new_run_dir(spark, "attendance_trends_stream")
+    return streaming_marts.attendance_trends_stream(spark, single_file_source(root, "attendance.parquet"),
+                                                    Tables(spark, root).employee, run)
+
+
+def attrition_risk_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The attrition risk mart appended from alerts read as a stream."""
+    run = new_run_dir(spark, "attrition_risk_stream")
+    return streaming_marts.attrition_risk_stream(spark, single_file_source(root, "attrition_alert.parquet"),
+                                                 Tables(spark, root).employee, f"{run}/mart",
+                                                 f"{run}/checkpoint")
+
+
+# ---------------------------------------------------------------------------
+# Warehouse builds
+# ---------------------------------------------------------------------------
+
+def bulk_load_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Initial load of the five RAW tables and the metadata merge, with per-table outcomes."""
+    t = Tables(spark, root)
+    wh = _warehouse(spark, "bulk_load_raw")
+    return warehouse_jobs.bulk_load_raw(wh, t.stage_lines, t.metadata_files)
+
+
+def initial_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Fresh warehouse: RAW from the stages, then CORE, then the stored marts; table sizes."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "initial_warehouse_build")
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    warehouse_jobs.bulk_load_raw(wh, t.stage_lines, t.metadata_files)
+    raw = warehouse_jobs.raw_tables(wh)
+    schema = core.StarSchema(spark, f"{run}/core")
+    schema.build(raw["department"], raw["employee"], raw["attendance"], raw["performance_review"])
+    stored = warehouse_jobs.build_marts(raw, f"{run}/mart")
+    return warehouse_jobs.table_sizes({"RAW": raw, "CORE": schema.tables(), "MART": stored})
+
+
+def mart_staleness_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each stored mart is within one hour of its RAW sources."""
+    t = Tables(spark, root)
+    run = new_run_dir(spark, "mart_staleness_check")
+    stored = _stored_marts(spark, root, run)
+    sources = {"dept_performance": [t.department, t.employee, t.performance_review],
+               "attrition_risk": [t.employee, t.attrition_alert]}
+    return warehouse_jobs.mart_staleness(stored, sources)

@@ -213,6 +213,10 @@ class Warehouse:
     def raw(self, table: str) -> DataFrame:
         return self._read(self.path("raw", table), RAW_SCHEMAS[table])
 
+    def raw_load(self, table: str, load_id: str) -> DataFrame:
+        """The RAW rows one load wrote."""
+        return self._read(self.path("raw", table, f"load={load_id}"), RAW_SCHEMAS[table])
+
     def ledger(self) -> DataFrame:
         return self._read(self.path("ledger"), LEDGER_SCHEMA)
 
@@ -308,8 +312,8 @@ def load_summary(ledger: DataFrame) -> DataFrame:
 
 
 def record_json_landing(warehouse: Warehouse, files: DataFrame, pattern: str, documents: DataFrame,
-                        loader: str, load_id: str | None = None) -> DataFrame:
-    """Record landed JSON files in the ledger: documents per file, rejected files as LOAD_FAILED."""
+                        loader: str, load_id: str | None = None, failed_status: str = "LOAD_FAILED") -> DataFrame:
+    """Record landed JSON files in the ledger: documents per file, unparsable files as ``failed_status``."""
     from talentlake.sources.stage import whole_path_match
 
     load_id = load_id or warehouse.next_load_id(loader)
@@ -322,6 +326,6 @@ def record_json_landing(warehouse: Warehouse, files: DataFrame, pattern: str, do
         "file_path", "modified_at", F.lit(1).cast("long").alias("rows_parsed"),
         F.coalesce("docs", F.lit(0)).cast("long").alias("rows_loaded"),
         F.when(landed, 0).otherwise(1).cast("long").alias("error_count"),
-        F.when(landed, "LOADED").otherwise("LOAD_FAILED").alias("status"))
+        F.when(landed, "LOADED").otherwise(failed_status).alias("status"))
     ledger_rows.write.mode("overwrite").parquet(warehouse.path("ledger", f"load={load_id}-employee_metadata"))
     return warehouse.ledger().filter(F.col("load_id") == load_id)
