@@ -30,9 +30,21 @@ class ChangeLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def capture(self, feed: DataFrame, name: str) -> None:
-        """Store one feed; capturing the same name again replaces it."""
-        feed.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/capture={name}")
+    def capture(self, feed: DataFrame, name: str) -> bool:
+        """Store one feed under ``name``; returns False when that capture is already stored.
+
+        A stored capture is never rewritten: its files would look new to the
+        consumers' file streams and be delivered again. A capture whose write
+        failed has no committed files and is written again.
+        """
+        path = f"{self.path}/capture={name}"
+        try:
+            self.spark.read.parquet(path).schema
+            return False
+        except AnalysisException:
+            pass
+        feed.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        return True
 
     def stream(self) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField("capture", T.StringType())])
