@@ -33,7 +33,11 @@ def land_in_parts(df, folder, key, parts):
 def forget_last_commit(checkpoint):
     """Drop the newest commit of a stream checkpoint, as if the run stopped before committing it."""
     commits = sorted(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
-    os.remove(commits[-1])
+    last = commits[-1]
+    os.remove(last)
+    crc = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
 
 
 # ---------------------------------------------------------------------------
@@ -80,8 +84,7 @@ def test_inserts_are_delivered_once(spark, scratch):
 def test_incremental_dim_keys_continue_and_rerun_appends_nothing(spark, scratch):
     root = data_dir("odd")
     t = Tables(spark, root)
-    dim = KeyedTable(spark, f"{scratch}/dim", "employeeKey", star.DIM_EMPLOYEE_ORDER and
-                     ["employeeKey", *star.DIM_EMPLOYEE_ORDER])
+    dim = KeyedTable(spark, f"{scratch}/dim", "employeeKey", ["employeeKey", *star.DIM_EMPLOYEE_ORDER])
     base_n = dim.write_base(star.dim_employee(t.employee)).count()
     log = changelog.ChangeLog(spark, f"{scratch}/log")
     log.capture(changes.employee_change_feed(t.employee, t.employee_next), "c1")
@@ -217,7 +220,8 @@ def test_transfer_refreshes_both_departments(spark):
                                 EMPLOYEE)
     new = spark.createDataFrame([(1, "E1", None, "B", "t", "ACTIVE", None, d), (2, "E2", None, "C", "t", "ACTIVE", None, d)],
                                 EMPLOYEE)
-    rev = spark.createDataFrame([(10, 1, "Q1-2024", 9.0, "f"), (11, 2, "Q1-2024", 4.0, "f")],
+    from decimal import Decimal
+    rev = spark.createDataFrame([(10, 1, "Q1-2024", Decimal("9.0"), "f"), (11, 2, "Q1-2024", Decimal("4.0"), "f")],
                                 "reviewId long, employeeId long, reviewPeriod string, performanceScore decimal(3,1), "
                                 "feedback string")
     stored = marts.dept_performance(dep, old, rev)
