@@ -15,7 +15,7 @@ from talentlake.schemas import STAGE_LINES
 from talentlake.sources import stage
 from talentlake.sources.tables import Tables
 
-from . import reference_impl as ref
+from . import stage_rules as ref
 from .conftest import data_dir
 from .helpers import rows_of
 
@@ -33,13 +33,13 @@ def stage_cache(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("table", list(ingest.LOAD_SPECS))
-def test_bulk_load_matches_reference(spark, stage_cache, scale, table):
+def test_bulk_load_matches_plain_rules(spark, stage_cache, scale, table):
     got = rows_of(getattr(jobs, f"load_{table}")(spark, data_dir(scale)))
     want = Counter(ref.load(table, stage_cache[scale]))
     assert got == want
 
 
-def test_parse_staged_csv_matches_reference(spark, stage_cache):
+def test_parse_staged_csv_matches_plain_rules(spark, stage_cache):
     got = {(r[0], r[1]): list(r[2]) for r in jobs.parse_staged_csv(spark, data_dir("sf0.01")).collect()}
     want = {(p, n): ref.fit(ref.split_csv_line(line), 8) for p, n, line in stage_cache["sf0.01"]
             if p.endswith(".csv") and n > 1}
@@ -53,6 +53,7 @@ def make_stage(spark, files: dict[str, list[str]]):
 
 def test_field_rules_on_odd_lines(spark):
     header = "a,b,c,d"
+    # Made-up department lines for the test.
     lines = {"hr/csv/departments.csv": [
         header,
         '1,"Sales, North",Site 7,"Q ""Boss"" R"\r',  # quoted comma and doubled quote, CRLF

@@ -14,7 +14,7 @@ from talentlake.schemas import METADATA_FILES
 from talentlake.sources import json_stage
 from talentlake.sources.tables import Tables
 
-from . import reference_impl as ref
+from . import stage_rules as ref
 from .conftest import data_dir
 from .helpers import rows_of
 
@@ -30,7 +30,7 @@ def case(request, spark):
     return root, ref.newest_metadata(files, PATTERN), employees, files
 
 
-def test_landing_matches_reference(spark, case):
+def test_landing_matches_plain_rules(spark, case):
     root, _, _, files = case
     got = Counter((r.file_path, r.doc_index) for r in jobs.land_employee_metadata(spark, root).collect())
     want = Counter()
@@ -51,7 +51,7 @@ def test_enrich_keeps_every_employee_row(spark, case):
     assert got == want
 
 
-def test_employee_skills_match_reference(spark, case):
+def test_employee_skills_match_plain_rules(spark, case):
     root, winners, employees, _ = case
     got = rows_of(jobs.employee_skills(spark, root))
     want = Counter()
@@ -62,7 +62,7 @@ def test_employee_skills_match_reference(spark, case):
     assert got == want
 
 
-def test_metadata_extract_matches_reference(spark, case):
+def test_metadata_extract_matches_plain_rules(spark, case):
     root, winners, employees, _ = case
     got = rows_of(jobs.metadata_extract(spark, root))
     want = Counter()

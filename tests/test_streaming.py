@@ -19,7 +19,7 @@ from talentlake.streaming import changelog, core, pipes
 from talentlake.streaming import marts as streaming_marts
 from talentlake.streaming.keyed import KeyedTable
 
-from . import reference_impl as ref
+from . import stage_rules as ref
 from .conftest import data_dir
 from .helpers import rows_of
 
