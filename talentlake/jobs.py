@@ -345,7 +345,7 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-file ledger of the five bulk loads."""
     wh = _bulk_csv(spark, root, list(ingest.LOAD_SPECS), "load_history")
-    return ingest.load_history(wh.ledger())
+    return ingest.load_history(wh.ledger(), since=ingest.hours_ago(1))
 
 
 # ---------------------------------------------------------------------------

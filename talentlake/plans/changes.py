@@ -59,7 +59,9 @@ def refresh_dept_performance(stored: DataFrame, feed: DataFrame, department: Dat
     dep = _null_safe_semi(department, touched, "departmentName", "left_semi")
     names = touched.filter(F.col("departmentName").isNotNull()).select(F.col("departmentName").alias("department"))
     emp = employee_new.join(names, "department", "left_semi")
-    recomputed = marts.dept_performance(dep, emp, review)
+    # Only reviews of employees in touched departments can change a recomputed row.
+    reviews = review.join(emp.select("employeeId").distinct(), "employeeId", "left_semi")
+    recomputed = marts.dept_performance(dep, emp, reviews)
     carried = _null_safe_semi(stored, touched, "departmentName", "left_anti")
     return carried.unionByName(recomputed)
 

@@ -155,6 +155,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("rows_loaded", T.LongType()),
     T.StructField("error_count", T.LongType()),
     T.StructField("status", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
 ])
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -245,9 +246,9 @@ class Warehouse:
             "line", F.col("reject_reason").alias("reason"))
         rejected.write.mode("overwrite").parquet(self.path("quarantine", f"load={load_id}-{spec.table}"))
         ledger_rows = outcomes.select(F.lit(spec.audit_name).alias("table_name"), F.lit(loader).alias("loader"),
-                                      F.lit(load_id).alias("load_id"), *[c for c in LEDGER_SCHEMA.names
-                                                                         if c not in ("table_name", "loader",
-                                                                                      "load_id")])
+                                      F.lit(load_id).alias("load_id"), "file_path", "modified_at", "rows_parsed",
+                                      "rows_loaded", "error_count", "status",
+                                      F.current_timestamp().alias("loaded_at"))
         ledger_rows.write.mode("overwrite").parquet(self.path("ledger", f"load={load_id}-{spec.table}"))
 
 
@@ -295,9 +296,22 @@ def load_rejects(stage_lines: DataFrame) -> DataFrame:
     return out
 
 
-def load_history(ledger: DataFrame, loaders: list[str] | None = None) -> DataFrame:
-    """Per-file outcomes recorded in the ledger (optionally of some loaders only)."""
+def hours_ago(hours: int, now: Column | None = None) -> Column:
+    """The time ``hours`` before ``now`` (the current time by default)."""
+    return F.timestamp_add("HOUR", F.lit(-hours), now if now is not None else F.current_timestamp())
+
+
+def load_history(ledger: DataFrame, loaders: list[str] | None = None, table_name: str | None = None,
+                 since: Column | None = None) -> DataFrame:
+    """Per-file outcomes recorded in the ledger: optionally of some loaders, one table, loads since a time.
+
+    ``since=hours_ago(1)`` gives the loads of the last hour.
+    """
     led = ledger if loaders is None else ledger.filter(F.col("loader").isin(*loaders))
+    if table_name is not None:
+        led = led.filter(F.col("table_name") == table_name)
+    if since is not None:
+        led = led.filter(F.col("loaded_at") >= since)
     return led.select("table_name", "file_path", "rows_parsed", "rows_loaded", "error_count", "status")
 
 
@@ -326,6 +340,6 @@ def record_json_landing(warehouse: Warehouse, files: DataFrame, pattern: str, do
         "file_path", "modified_at", F.lit(1).cast("long").alias("rows_parsed"),
         F.coalesce("docs", F.lit(0)).cast("long").alias("rows_loaded"),
         F.when(landed, 0).otherwise(1).cast("long").alias("error_count"),
-        F.when(landed, "LOADED").otherwise(failed_status).alias("status"))
+        F.when(landed, "LOADED").otherwise(failed_status).alias("status"), F.current_timestamp().alias("loaded_at"))
     ledger_rows.write.mode("overwrite").parquet(warehouse.path("ledger", f"load={load_id}-employee_metadata"))
     return warehouse.ledger().filter(F.col("load_id") == load_id)
