@@ -110,6 +110,11 @@ def latest_review_per_employee(spark: SparkSession, root: str) -> DataFrame:
     return reviews.latest_review_per_employee(Tables(spark, root).performance_review)
 
 
+def review_score_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change in each employee's mean score between consecutive review periods."""
+    return reviews.review_score_change(Tables(spark, root).performance_review)
+
+
 def at_risk_low_performers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reviews.at_risk_low_performers(t.employee, t.attrition_alert, t.performance_review)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.session import ensure_checkpoint_dir
+from talentlake.session import KEY_PARTITIONS_CONF, ensure_checkpoint_dir
 
 _SALT, _PART, _POS, _N, _OFFSET = "_tl_salt", "_tl_part", "_tl_pos", "_tl_n", "_tl_offset"
 
@@ -33,12 +33,13 @@ def surrogate_key(df: DataFrame, order: Sequence[str | Column], key: str, start:
                   partitions: int | None = None, seed: int = 17) -> DataFrame:
     """Add ``key`` = start + 1 .. start + n in ``order`` (ascending, NULLs first for names).
 
-    ``start`` may be an int or a one-row scalar column expression literal.
-    The output keeps the input columns and appends the key column.
+    ``start`` is the key before the first row (the largest existing key when
+    appending). The output keeps the input columns and appends the key column.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n_parts = partitions or int(spark.conf.get(KEY_PARTITIONS_CONF, None)
+                                or spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [_order(c) for c in order] + [F.col(_SALT).asc()]
     ranged = (df.withColumn(_SALT, F.rand(seed))
               .repartitionByRange(n_parts, *sort_cols)

@@ -51,3 +51,24 @@ def at_risk_low_performers(employee: DataFrame, alert: DataFrame, review: DataFr
                 F.col("reviewPeriod").alias("latest_period"))
     return active.join(top, "employeeId").join(latest, "employeeId") \
         .select("employeeId", "top_alert_score", "latest_score", "latest_period")
+
+
+def review_score_change(review: DataFrame) -> DataFrame:
+    """Per employee and scored ``Qn-YYYY`` period: mean score and its change since the previous period.
+
+    Reviews are first reduced per employee and period (count and exact sum),
+    so the window that orders an employee's periods sees one row per period,
+    however many reviews a period holds. Means are rounded half up to 2
+    decimals; the change is the difference of the rounded means, NULL for an
+    employee's first scored period.
+    """
+    s = F.col("performanceScore")
+    per = (review.filter(F.col("employeeId").isNotNull() & F.col("reviewPeriod").rlike(PERIOD_PATTERN) & s.isNotNull())
+           .groupBy("employeeId", "reviewPeriod").agg(F.count(s).alias("n"), F.sum(s).alias("s")))
+    per = per.select("employeeId", "reviewPeriod", period_rank("reviewPeriod").alias("_rank"),
+                     F.col("n").cast("long").alias("n_reviews"), exact_mean("s", "n", 1, 2).alias("avg_score"))
+    w = Window.partitionBy("employeeId").orderBy("_rank")
+    out = per.select("employeeId", "reviewPeriod", "n_reviews", "avg_score",
+                     F.lag("reviewPeriod").over(w).alias("previous_period"),
+                     F.lag("avg_score").over(w).alias("previous_avg_score"))
+    return out.withColumn("score_change", (F.col("avg_score") - F.col("previous_avg_score")).cast("decimal(10,2)"))

@@ -43,6 +43,32 @@ def build_session(master: str | None = None, app_name: str = "talentlake",
     return spark
 
 
+# Range partitions used to number surrogate keys (defaults to the shuffle partitions).
+KEY_PARTITIONS_CONF = "talentlake.keys.partitions"
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Scans are split into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for pieces of that size (at least three waves of the
+    cores) and adaptive execution coalesces small ones, splits skewed ones and
+    broadcasts join sides whose measured size is below the threshold. Key
+    numbering uses the same partition count for its range partitioning.
+    """
+    partitions = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+        KEY_PARTITIONS_CONF: str(partitions),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
