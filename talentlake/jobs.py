@@ -74,6 +74,11 @@ def attendance_trends(spark: SparkSession, root: str) -> DataFrame:
     return marts.attendance_trends(t.attendance, t.employee)
 
 
+def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive absent weekdays per employee and quarter."""
+    return marts.absence_streaks(Tables(spark, root).attendance)
+
+
 def attrition_analysis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return marts.attrition_analysis(t.employee, t.attrition_alert)

@@ -286,3 +286,28 @@ def salary_by_department(employee: DataFrame, role: str | None = "HR_ADMIN") ->
     return g.select("department", F.col("headcount").cast("long"),
                     exact_mean("s", "c", 2, 2, precision=12).alias("avg_salary"),
                     F.col("min_salary").cast("decimal(10,2)"), F.col("max_salary").cast("decimal(10,2)"))
+
+
+def absence_streaks(attendance: DataFrame) -> DataFrame:
+    """Per employee and quarter: distinct absent weekdays and the longest run of consecutive ones.
+
+    A run continues from Friday to the next Monday. Absences are first reduced
+    to distinct (employee, day) pairs, so a window orders at most one quarter
+    of weekdays per employee; consecutive days share ``day number - rank``
+    (gaps and islands). Weekend rows carry no working day and are left out.
+    """
+    days = F.datediff(F.col("attendanceDate"), F.lit("1970-01-05").cast("date"))  # 1970-01-05 is a Monday
+    weekday = F.pmod(days, F.lit(7))
+    absent = (attendance.filter((F.col("attendanceStatus") == ABSENT) & F.col("employeeId").isNotNull()
+                                & F.col("attendanceDate").isNotNull())
+              .select("employeeId", "attendanceDate").distinct()
+              .withColumn("_dow", weekday).filter(F.col("_dow") < 5)
+              .select("employeeId", F.trunc("attendanceDate", "quarter").alias("quarterStart"),
+                      ((days - F.col("_dow")) / 7 * 5 + F.col("_dow")).cast("long").alias("_workday")))
+    w = Window.partitionBy("employeeId", "quarterStart").orderBy("_workday")
+    runs = absent.withColumn("_island", F.col("_workday") - F.row_number().over(w)) \
+        .groupBy("employeeId", "quarterStart", "_island").agg(F.count(F.lit(1)).alias("run"))
+    g = runs.groupBy("employeeId", "quarterStart").agg(F.sum("run").alias("absentDays"),
+                                                      F.max("run").alias("longestStreak"))
+    return g.select("employeeId", "quarterStart", F.col("absentDays").cast("long"),
+                    F.col("longestStreak").cast("long"))
