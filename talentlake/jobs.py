@@ -504,38 +504,46 @@ def _stored_marts(spark: SparkSession, root: str, run: str) -> dict[str, DataFra
     return warehouse_jobs.build_marts(raw, f"{run}/mart/v1")
 
 
+def _refresh_marts(spark: SparkSession, root: str, job: str, marts_wanted: tuple[str, ...]):
+    """Store both marts on the old state, then refresh the wanted ones for the employee changes.
+
+    The change feed is computed once and shared by both refreshes.
+    """
+    t = Tables(spark, root)
+    run = new_run_dir(spark, job)
+    stored = _stored_marts(spark, root, run)
+    feed = store(spark, job, "CHANGES", "employee_feed", employee_change_feed(spark, root))
+    out = {}
+    if "dept_performance" in marts_wanted:
+        out["dept_performance"] = Layer(spark, f"{run}/v2").write("MART", "dept_performance", changes.refresh_dept_performance(
+            stored["dept_performance"], feed, t.department, t.employee_next, t.performance_review))
+    if "attrition_risk" in marts_wanted:
+        out["attrition_risk"] = Layer(spark, f"{run}/v2").write("MART", "attrition_risk", changes.refresh_attrition_risk(
+            stored["attrition_risk"], feed, t.employee_next, t.attrition_alert))
+    return out, feed
+
+
 def refresh_dept_performance(spark: SparkSession, root: str) -> DataFrame:
     """The stored department performance mart refreshed for employee changes, at a new location."""
-    t = Tables(spark, root)
-    run = new_run_dir(spark, "refresh_dept_performance")
-    stored = _stored_marts(spark, root, run)["dept_performance"]
-    refreshed = changes.refresh_dept_performance(stored, employee_change_feed(spark, root), t.department,
-                                                 t.employee_next, t.performance_review)
-    return store(spark, "refresh_dept_performance", "MART", "dept_performance", refreshed)
+    out, _ = _refresh_marts(spark, root, "refresh_dept_performance", ("dept_performance",))
+    return out["dept_performance"]
 
 
 def refresh_attrition_risk(spark: SparkSession, root: str) -> DataFrame:
     """The stored attrition risk mart refreshed for employee changes, at a new location."""
-    t = Tables(spark, root)
-    run = new_run_dir(spark, "refresh_attrition_risk")
-    stored = _stored_marts(spark, root, run)["attrition_risk"]
-    refreshed = changes.refresh_attrition_risk(stored, employee_change_feed(spark, root), t.employee_next,
-                                               t.attrition_alert)
-    return store(spark, "refresh_attrition_risk", "MART", "attrition_risk", refreshed)
+    out, _ = _refresh_marts(spark, root, "refresh_attrition_risk", ("attrition_risk",))
+    return out["attrition_risk"]
 
 
 def refresh_materialized_marts(spark: SparkSession, root: str) -> DataFrame:
     """Refresh both stored marts and report their sizes and touched keys."""
-    feed = employee_change_feed(spark, root)
-    dept = refresh_dept_performance(spark, root)
-    risk = refresh_attrition_risk(spark, root)
-    touched_dept = changes.touched_departments(feed).agg(F.count(F.lit(1)).alias("touched_keys"))
-    touched_emp = changes.touched_employees(feed).agg(F.count(F.lit(1)).alias("touched_keys"))
-    rows = [("dept_performance", dept, touched_dept), ("attrition_risk", risk, touched_emp)]
-    frames = [mart.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+    out, feed = _refresh_marts(spark, root, "refresh_materialized_marts", ("dept_performance", "attrition_risk"))
+    touched = {"dept_performance": changes.touched_departments(feed),
+               "attrition_risk": changes.touched_employees(feed)}
+    frames = [out[name].agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("mart_name"), "row_count",
-                      F.lit(touched.first()[0]).cast("long").alias("touched_keys"))
-              for name, mart, touched in rows]
+                      F.lit(touched[name].count()).cast("long").alias("touched_keys"))
+              for name in ("dept_performance", "attrition_risk")]
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -242,3 +242,34 @@ def test_incremental_cycle_twice_appends_nothing_more(spark, scratch):
         keys = sorted(r[0] for r in t.read().select(t.key).collect())
         assert keys == list(range(1, len(keys) + 1))
         assert len(keys) >= sizes[name]
+
+
+def test_incremental_fact_matches_independent_join(spark, scratch):
+    """Appended attendance facts equal a DuckDB join of the piped rows with the new dimensions."""
+    import duckdb
+
+    root = data_dir("sf0.1")
+    schema, batches = jobs.run_incremental_cycle(spark, root, scratch)
+    appended = schema.fact_attendance.appended(batches["fact_attendance"])
+    base_max = schema.fact_attendance.base().agg(F.max("attendanceKey")).first()[0]
+    got = appended.collect()
+    assert sorted(r.attendanceKey for r in got) == list(range(base_max + 1, base_max + 1 + len(got)))
+    # Piped rows, checked on their own against the plain-Python stage rules above.
+    piped = f"{scratch}/piped"
+    pipe = pipes.CSV_PIPES["pipe_attendance"]
+    ingest.loaded_rows(Tables(spark, root).stage_lines, pipe.spec, "skip_file").write.parquet(piped)
+    dims = f"{scratch}/dims"
+    schema.dim_employee.read().write.parquet(f"{dims}/dim_employee")
+    schema.dim_department().write.parquet(f"{dims}/dim_department")
+    con = duckdb.connect()
+    want = Counter(con.execute(f"""
+        SELECT p.attendanceId, de.employeeKey, dd.departmentKey,
+               CAST(year(p.attendanceDate) * 10000 + month(p.attendanceDate) * 100 + day(p.attendanceDate) AS BIGINT),
+               p.attendanceStatus, p.workingHours
+        FROM read_parquet('{piped}/*.parquet') p
+        JOIN read_parquet('{dims}/dim_employee/*.parquet') de ON p.employeeId = de.employeeId
+        JOIN read_parquet('{root}/employee_next.parquet') e ON p.employeeId = e.employeeId
+        JOIN read_parquet('{dims}/dim_department/*.parquet') dd ON e.department = dd.departmentName
+    """).fetchall())
+    assert Counter(tuple(r)[1:] for r in got) == want
+    assert sum(want.values()) > 0
