@@ -33,18 +33,25 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
     return cond
 
 
-def multiset_difference(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
+def multiset_difference(old: DataFrame, new: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> DataFrame:
     """Net row changes between two bags of rows, comparing all ``cols`` (NULL equals NULL).
 
     Returns the rows of ``old`` not matched in ``new`` as ``_action='DELETE'``
     and those of ``new`` not matched in ``old`` as ``'INSERT'``, once per
     unmatched copy. Both sides are counted per distinct row with partial
     aggregation, so the shuffle carries one row per distinct row and task.
+    The copies of a row are re-created in chunks of at most ``chunk`` rows
+    that are spread over tasks, so a group of many identical copies is not
+    expanded by a single task.
     """
     signed = (old.select(*cols, F.lit(-1).alias("_d"))
               .unionByName(new.select(*cols, F.lit(1).alias("_d"))))
     net = signed.groupBy(*cols).agg(F.sum("_d").alias("_net")).filter(F.col("_net") != 0)
-    copies = F.explode(F.sequence(F.lit(1), F.abs(F.col("_net")).cast("int")))
-    return (net.withColumn("_action", F.when(F.col("_net") > 0, "INSERT").otherwise("DELETE"))
-            .select(*cols, "_action", copies.alias("_copy"))
-            .drop("_copy"))
+    n = F.abs(F.col("_net"))
+    chunks = (net.select(*cols, F.when(F.col("_net") > 0, "INSERT").otherwise("DELETE").alias("_action"), n.alias("_n"),
+                         F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk"))
+              .withColumn("_size", F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk)))
+    # Hashing on the chunk number too sends the chunks of one row to different tasks.
+    spread = chunks.repartition("_chunk", *cols)
+    return spread.select(*cols, "_action", F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_copy")) \
+        .drop("_copy")

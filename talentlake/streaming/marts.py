@@ -1,13 +1,13 @@
 """Marts maintained continuously while rows arrive as a stream.
 
 Attendance trends: attendance rows stream in, in any order and batches, late
-rows included, and are joined to the static employee table. A streaming
-aggregation keeps per employee row and month the counts and exact sums in
-the state store, which lives in the query checkpoint, so a restart resumes
-without double counting; no watermark is set, because a late row must still
-update the month of its own date. After every batch the updated groups
-replace their old rows in the published snapshot, written as a new version
-per batch id (a replayed batch rewrites its own version).
+rows included. A streaming aggregation keeps per employee id and month the
+counts and exact sums in the state store, which lives in the query
+checkpoint, so a restart resumes without double counting; no watermark is
+set, because a late row must still update the month of its own date. After
+every batch the updated (employee, month) counts are joined to the static
+employee table and replace their rows in the published snapshot, written as
+a new version per batch id (a replayed batch rewrites its own version).
 
 Attrition risk: arriving alerts are joined to the employee table, banded and
 appended to the stored mart by the exactly-once file sink.
@@ -25,8 +25,6 @@ from talentlake.plans import marts
 from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT
 from talentlake.streaming.runtime import file_stream
 
-TREND_KEYS = ["employeeId", "employeeName", "department", "attendanceMonth"]
-
 
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
@@ -48,39 +46,38 @@ def published_trends(spark: SparkSession, base: str) -> DataFrame | None:
 
 def attendance_trends_stream(spark: SparkSession, source: str, employee: DataFrame, base: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the attendance trends mart current over the attendance files landing at ``source``."""
+    """Keep the attendance trends mart current over the attendance files landing at ``source``.
+
+    The stateful aggregation keys on the stream's own columns (employee id
+    and month), with partial aggregation inside each task, so the running
+    counts are exact and a hot badge costs one state row per month. Each
+    batch then joins only the updated (employee, month) counts to the
+    employee rows, outside the stateful part where adaptive execution can
+    broadcast or split the join, and replaces those rows in the snapshot.
+    """
     st, h = F.col("attendanceStatus"), F.col("workingHours")
     rows = file_stream(spark, source, _nullable(ATTENDANCE), max_files_per_trigger)
-    joined = rows.filter(F.col("employeeId").isNotNull()).join(
-        employee.select("employeeId", "employeeName", "department"), "employeeId")
-    counts = joined.groupBy("employeeId", "employeeName", "department",
-                            month_start("attendanceDate").alias("attendanceMonth")).agg(
+    counts = rows.filter(F.col("employeeId").isNotNull()).groupBy(
+        "employeeId", month_start("attendanceDate").alias("attendanceMonth")).agg(
         F.count(F.lit(1)).alias("n"), count_when(st == PRESENT).alias("p"), count_when(st == ABSENT).alias("a"),
         count_when(st == HALF_DAY).alias("hd"), F.sum(h).alias("s"), F.count(h).alias("c"))
 
     def publish(updated: DataFrame, batch_id: int) -> None:
-        fresh = marts.trends_columns(updated)
+        fresh = marts.finish_attendance_trends(updated, employee)
         previous = _previous_snapshot(spark, base, batch_id)
         if previous is not None:
-            cond = None
-            for k in TREND_KEYS:
-                part = previous[k].eqNullSafe(fresh[k])
-                cond = part if cond is None else cond & part
-            fresh = previous.join(fresh.select(*TREND_KEYS), cond, "left_anti").unionByName(fresh)
+            keys = updated.select("employeeId", "attendanceMonth")
+            cond = (previous["employeeId"] == keys["employeeId"]) & \
+                previous["attendanceMonth"].eqNullSafe(keys["attendanceMonth"])
+            fresh = previous.join(keys, cond, "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(_snapshot_path(base, batch_id))
 
-    stream = counts.writeStream.outputMode("update")
-    done: list[int] = []
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, batch_id)
-        done.append(batch_id)
-
-    stream.foreachBatch(body).option("checkpointLocation", f"{base}/checkpoint") \
-        .trigger(availableNow=True).start().awaitTermination()
+    counts.writeStream.outputMode("update").foreachBatch(publish) \
+        .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     result = published_trends(spark, base)
-    return result if result is not None else marts.trends_columns(counts.sparkSession.createDataFrame(
-        [], counts.schema))
+    if result is not None:
+        return result
+    return marts.finish_attendance_trends(spark.createDataFrame([], counts.schema), employee)
 
 
 def _previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:

@@ -66,6 +66,15 @@ def test_feed_marks_updates(spark):
     assert feed == {(2, "DELETE"): False, (3, "DELETE"): True, (3, "INSERT"): True, (4, "INSERT"): False}
 
 
+def test_difference_expands_hot_groups_in_chunks(spark):
+    from talentlake.operators.relational import multiset_difference
+    # Made-up rows: one row copied many times on the new side, one row removed, NULLs equal.
+    old = spark.createDataFrame([(1, "a"), (2, None), (2, None), (3, "c")], "k long, v string")
+    new = spark.createDataFrame([(1, "a")] * 1 + [(2, None)] + [(9, "hot")] * 250, "k long, v string")
+    diff = multiset_difference(old, new, ["k", "v"], chunk=7)
+    assert rows_of(diff) == Counter({(9, "hot", "INSERT"): 250, (2, None, "DELETE"): 1, (3, "c", "DELETE"): 1})
+
+
 def test_inserts_are_delivered_once(spark, scratch):
     root = data_dir("sf0.01")
     t = Tables(spark, root)
