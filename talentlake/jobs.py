@@ -320,9 +320,7 @@ def _warehouse(spark: SparkSession, job: str) -> ingest.Warehouse:
 
 def _bulk_csv(spark: SparkSession, root: str, tables, job: str) -> ingest.Warehouse:
     wh = _warehouse(spark, job)
-    lines = Tables(spark, root).stage_lines
-    for table in tables:
-        ingest.bulk_load(wh, lines, table)
+    ingest.bulk_load_tables(wh, Tables(spark, root).stage_lines, list(tables))
     return wh
 
 

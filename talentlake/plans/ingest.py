@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.columns import parse_day_first_date, parse_iso_date
 from talentlake.schemas import RAW_SCHEMAS, TEXT_LIMITS
-from talentlake.sources.stage import data_lines, select_files, split_line
+from talentlake.sources.stage import data_lines, select_files, split_line, whole_path_match
 
 
 @dataclass(frozen=True)
@@ -115,21 +115,43 @@ def _typed(f: Field, text: Column) -> tuple[Column, list[Column]]:
     return value, checks
 
 
-def parse_lines(lines: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Typed rows of data lines: ``file_path, modified_at, line_no, line``, the columns, ``reject_reason``.
+def typed_values(spec: LoadSpec, fields: Column) -> tuple[list[Column], Column]:
+    """(typed columns, ``reject_reason``) of a row from its positional text ``fields``.
 
-    ``reject_reason`` is NULL for an accepted row.
+    ``reject_reason`` is NULL for an accepted row; fields past the table's
+    own count are ignored (extra fields are dropped).
     """
-    fields = split_line(F.col("line"), len(spec.fields))
-    base = lines.select("file_path", "modified_at", "line_no", "line", fields.alias("_fields"))
     values, errors = [], []
     for i, f in enumerate(spec.fields):
-        value, checks = _typed(f, F.col("_fields")[i])
+        value, checks = _typed(f, fields[i])
         values.append(value.alias(f.name))
         errors.extend(checks)
     reason = F.concat_ws("; ", *errors)
-    return base.select("file_path", "modified_at", "line_no", "line", *values,
-                       F.when(reason != "", reason).alias("reject_reason"))
+    return values, F.when(reason != "", reason).alias("reject_reason")
+
+
+def parse_lines(lines: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Typed rows of data lines: ``file_path, modified_at, line_no, line``, the columns, ``reject_reason``."""
+    base = lines.select("file_path", "modified_at", "line_no", "line",
+                        split_line(F.col("line"), len(spec.fields)).alias("_fields"))
+    values, reason = typed_values(spec, F.col("_fields"))
+    return base.select("file_path", "modified_at", "line_no", "line", *values, reason)
+
+
+# Most fields any load reads; a line split once serves every table it is routed to.
+MAX_FIELDS = max(len(spec.fields) for spec in LOAD_SPECS.values())
+
+
+def route_lines(stage_lines: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+    """Stage lines with ``_table``: one row per line and table whose pattern matches its file.
+
+    Lines of files that no pattern matches drop out; a file matching two
+    patterns is routed to both tables. One scan serves every load.
+    """
+    tags = F.array(*[F.when(whole_path_match(F.col("file_path"), spec.pattern), F.lit(spec.table))
+                     for spec in specs])
+    return stage_lines.select("file_path", "modified_at", "line_no", "line",
+                              F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_table"))
 
 
 def apply_policy(parsed: DataFrame, policy: str) -> DataFrame:
@@ -252,20 +274,39 @@ class Warehouse:
         ledger_rows.write.mode("overwrite").parquet(self.path("ledger", f"load={load_id}-{spec.table}"))
 
 
-def load_files(warehouse: Warehouse, stage_lines: DataFrame, spec: LoadSpec, loader: str, policy: str,
-               load_id: str | None = None) -> DataFrame:
-    """Load the not yet loaded files of ``spec`` from ``stage_lines``; return their ledger rows."""
-    load_id = load_id or warehouse.next_load_id(loader)
-    files = select_files(stage_lines, spec.pattern)
-    new = files.join(warehouse.loaded_paths(spec.audit_name, exclude_load=load_id), "file_path", "left_anti")
-    parsed = apply_policy(parse_lines(data_lines(new), spec), policy).persist()
+def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[LoadSpec, str, str]],
+              policy: str) -> DataFrame:
+    """Load several tables from one scan of ``stage_lines``; return the ledger rows of these loads.
+
+    ``loads`` holds (spec, loader, load id) per table. Lines are routed to
+    the tables whose pattern matches their file, files already in the ledger
+    for a table are skipped (ignoring the rows of the same load id, so a
+    repeated load redoes its own work), each line is split once, and every
+    table writes its RAW rows, quarantine and ledger rows from that pass.
+    """
+    specs = [spec for spec, _, _ in loads]
+    own = [lid for _, _, lid in loads]
+    routed = route_lines(stage_lines, specs).withColumn("table_name", F.upper("_table"))
+    done = (warehouse.ledger().filter(~F.col("load_id").isin(*own))
+            .select("table_name", "file_path").distinct())
+    new = routed.join(done, ["table_name", "file_path"], "left_anti") \
+        .withColumn("_fields", split_line(F.col("line"), MAX_FIELDS)).persist()
     try:
-        outcomes = file_outcomes(new, parsed, policy).persist()
-        warehouse.write_load(spec, loader, load_id, parsed, outcomes)
-        outcomes.unpersist()
+        for spec, loader, lid in loads:
+            mine = new.filter(F.col("_table") == spec.table)
+            values, reason = typed_values(spec, F.col("_fields"))
+            typed = data_lines(mine).select("file_path", "modified_at", "line_no", "line", *values, reason)
+            parsed = apply_policy(typed, policy)
+            warehouse.write_load(spec, loader, lid, parsed, file_outcomes(mine, parsed, policy))
     finally:
-        parsed.unpersist()
-    return warehouse.ledger().filter(F.col("load_id") == load_id)
+        new.unpersist()
+    return warehouse.ledger().filter(F.col("load_id").isin(*own))
+
+
+def load_files(warehouse: Warehouse, stage_lines: DataFrame, spec: LoadSpec, loader: str, policy: str,
+               load_id: str | None = None) -> DataFrame:
+    """Load the not yet loaded files of one ``spec``; return their ledger rows."""
+    return load_many(warehouse, stage_lines, [(spec, loader, load_id or warehouse.next_load_id(loader))], policy)
 
 
 def bulk_load(warehouse: Warehouse, stage_lines: DataFrame, table: str) -> DataFrame:
@@ -273,6 +314,12 @@ def bulk_load(warehouse: Warehouse, stage_lines: DataFrame, table: str) -> DataF
     return load_files(warehouse, stage_lines, LOAD_SPECS[table], f"bulk_{table}", "continue")
 
 
+def bulk_load_tables(warehouse: Warehouse, stage_lines: DataFrame, tables: list[str]) -> DataFrame:
+    """Bulk-load several RAW tables (policy ``continue``) from one scan of the stage."""
+    loads = [(LOAD_SPECS[t], f"bulk_{t}", warehouse.next_load_id(f"bulk_{t}")) for t in tables]
+    return load_many(warehouse, stage_lines, loads, "continue")
+
+
 def typed_stage_rows(stage_lines: DataFrame, spec: LoadSpec, policy: str = "continue") -> DataFrame:
     """All data lines of the files of ``spec`` parsed and checked, with ``accepted``."""
     return apply_policy(parse_lines(data_lines(select_files(stage_lines, spec.pattern)), spec), policy)
@@ -328,8 +375,6 @@ def load_summary(ledger: DataFrame) -> DataFrame:
 def record_json_landing(warehouse: Warehouse, files: DataFrame, pattern: str, documents: DataFrame,
                         loader: str, load_id: str | None = None, failed_status: str = "LOAD_FAILED") -> DataFrame:
     """Record landed JSON files in the ledger: documents per file, unparsable files as ``failed_status``."""
-    from talentlake.sources.stage import whole_path_match
-
     load_id = load_id or warehouse.next_load_id(loader)
     selected = files.filter(whole_path_match(F.col("file_path"), pattern)).select("file_path", "modified_at")
     per_file = documents.groupBy("file_path").agg(F.count(F.lit(1)).alias("docs"))

@@ -108,6 +108,12 @@ def test_load_history_and_rerun(spark, scratch):
         assert ingest.bulk_load(wh, lines, table).count() == 0
     assert rows_of(wh.ledger()) == first
     assert {t: wh.raw(t).count() for t in ingest.LOAD_SPECS} == counts
+    # One scan for all five tables loads the same rows and records the same outcomes.
+    together = ingest.Warehouse(spark, scratch + "-together")
+    ingest.bulk_load_tables(together, lines, list(ingest.LOAD_SPECS))
+    assert {t: rows_of(together.raw(t)) for t in ingest.LOAD_SPECS} == {t: rows_of(wh.raw(t)) for t in ingest.LOAD_SPECS}
+    outcome = ["table_name", "file_path", "rows_parsed", "rows_loaded", "error_count", "status"]
+    assert rows_of(together.ledger().select(*outcome)) == rows_of(wh.ledger().select(*outcome))
     # loaded + rejected = parsed, per table and file
     rejected = Counter((r.table_name, r.file_path) for r in wh.quarantine().collect())
     for r in wh.ledger().collect():
