@@ -127,7 +127,7 @@ def typed_values(spec: LoadSpec, fields: Column) -> tuple[list[Column], Column]:
         values.append(value.alias(f.name))
         errors.extend(checks)
     reason = F.concat_ws("; ", *errors)
-    return values, F.when(reason != "", reason).alias("reject_reason")
+    return values, F.when(reason != "", reason)
 
 
 def parse_lines(lines: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -135,7 +135,7 @@ def parse_lines(lines: DataFrame, spec: LoadSpec) -> DataFrame:
     base = lines.select("file_path", "modified_at", "line_no", "line",
                         split_line(F.col("line"), len(spec.fields)).alias("_fields"))
     values, reason = typed_values(spec, F.col("_fields"))
-    return base.select("file_path", "modified_at", "line_no", "line", *values, reason)
+    return base.select("file_path", "modified_at", "line_no", "line", *values, reason.alias("reject_reason"))
 
 
 # Most fields any load reads; a line split once serves every table it is routed to.
@@ -295,7 +295,8 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
         for spec, loader, lid in loads:
             mine = new.filter(F.col("_table") == spec.table)
             values, reason = typed_values(spec, F.col("_fields"))
-            typed = data_lines(mine).select("file_path", "modified_at", "line_no", "line", *values, reason)
+            typed = data_lines(mine).select("file_path", "modified_at", "line_no", "line", *values,
+                                            reason.alias("reject_reason"))
             parsed = apply_policy(typed, policy)
             warehouse.write_load(spec, loader, lid, parsed, file_outcomes(mine, parsed, policy))
     finally:

@@ -178,9 +178,36 @@ def test_metadata_pipe_equals_merge_of_all_files(spark, scratch):
     assert pipes.merged_employee(wh).count() == t.employee.count()
 
 
-def test_pipe_status_balances(spark):
-    for r in jobs.pipe_status(spark, data_dir("sf0.01")).collect():
-        assert r.files_matched == r.files_loaded + r.files_skipped + r.files_pending
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_pipe_status_matches_plain_rules(spark, scale):
+    import re
+    cutoff = dt.datetime(2025, 10, 1)
+    t = Tables(spark, data_dir(scale))
+    got = {r.pipe_name: tuple(r)[1:] for r in jobs.pipe_status(spark, data_dir(scale)).collect()}
+    files: dict[str, list] = {}
+    modified = {}
+    for r in t.stage_lines.select("file_path", "modified_at", "line_no", "line").collect():
+        files.setdefault(r.file_path, []).append((r.line_no, r.line))
+        modified[r.file_path] = r.modified_at.replace(tzinfo=None)
+    want = {}
+    for name, pipe in pipes.CSV_PIPES.items():
+        outcome = []
+        for path, lines in files.items():
+            if re.fullmatch(pipe.pattern, path):
+                ok = not any(ref.convert(pipe.table, line)[1] for n, line in lines if n > 1)
+                outcome.append((modified[path], ok))
+        want[name] = outcome
+    want[pipes.METADATA_PIPE] = [(r.modified_at.replace(tzinfo=None), ref.documents(r.content) is not None)
+                                 for r in t.metadata_files.collect()
+                                 if re.fullmatch(pipes.METADATA_PIPE_PATTERN, r.file_path)]
+    for name, outcome in want.items():
+        done = [(m, ok) for m, ok in outcome if m <= cutoff]
+        loaded = [m for m, ok in done if ok]
+        expected = (len(outcome), len(loaded), len(done) - len(loaded), len(outcome) - len(done),
+                    max(loaded) if loaded else None)
+        g = got[name]
+        assert g[:4] == expected[:4], name
+        assert (g[4].replace(tzinfo=None) if g[4] else None) == expected[4], name
 
 
 # ---------------------------------------------------------------------------
