@@ -592,8 +592,8 @@ def pipe_refresh_all(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_all_pipes(wh: ingest.Warehouse, root: str, state: str, employee: DataFrame) -> None:
     """Run the four CSV pipes and the metadata pipe over everything landed in ``root``."""
-    for name, pipe in pipes.CSV_PIPES.items():
-        pipes.run_csv_pipe(wh, pipe, single_file_source(root, "stage_lines.parquet"), f"{state}/{name}")
+    pipes.run_csv_pipes(wh, list(pipes.CSV_PIPES), single_file_source(root, "stage_lines.parquet"),
+                        f"{state}/csv_pipes")
     pipes.run_metadata_pipe(wh, employee, single_file_source(root, "metadata_files.parquet"),
                             f"{state}/{pipes.METADATA_PIPE}")
 

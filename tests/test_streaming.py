@@ -159,6 +159,21 @@ def test_pipe_restart_and_replay(spark, scratch, staged, name):
     assert set(statuses.values()) <= {"LOADED", "SKIPPED"}
 
 
+def test_pipes_run_together_equal_pipes_run_alone(spark, scratch, staged):
+    _, lines, arrivals = staged
+    land = f"{scratch}/stage"
+    land_in_parts(lines, land, "file_path", arrivals)
+    together = ingest.Warehouse(spark, f"{scratch}/together")
+    pipes.run_csv_pipes(together, list(pipes.CSV_PIPES), land, f"{scratch}/ck-together", max_files_per_trigger=2)
+    alone = ingest.Warehouse(spark, f"{scratch}/alone")
+    for name, pipe in pipes.CSV_PIPES.items():
+        pipes.run_csv_pipe(alone, pipe, land, f"{scratch}/ck-{name}", max_files_per_trigger=2)
+    for pipe in pipes.CSV_PIPES.values():
+        assert rows_of(together.raw(pipe.table)) == rows_of(alone.raw(pipe.table))
+    outcome = ["loader", "file_path", "rows_parsed", "rows_loaded", "status"]
+    assert rows_of(together.ledger().select(*outcome)) == rows_of(alone.ledger().select(*outcome))
+
+
 def test_metadata_pipe_equals_merge_of_all_files(spark, scratch):
     root = data_dir("sf0.01")
     t = Tables(spark, root)
