@@ -125,6 +125,11 @@ def parse_iso_date(text: ColumnLike) -> Column:
     return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
+def utc_timestamp(text: str) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss`` text read as a UTC instant, whatever the session time zone."""
+    return F.lit(f"{text} UTC").cast("timestamp")
+
+
 PERIOD_PATTERN = r"^Q([1-4])-([0-9]{4})$"
 
 

@@ -77,3 +77,13 @@ def test_scale_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert conf[KEY_PARTITIONS_CONF] == conf["spark.sql.shuffle.partitions"]
     assert int(scale_conf(1024, cores=8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_utc_timestamp_ignores_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.range(1).select(F.unix_timestamp(C.utc_timestamp("2025-10-01 00:00:00")).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == 1759276800
