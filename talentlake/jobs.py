@@ -162,18 +162,6 @@ CORE_KEYS = {
 }
 
 
-def build_core(raw: dict[str, DataFrame], layer: Layer) -> dict[str, DataFrame]:
-    """Write the five CORE tables, dimensions before facts, replacing earlier contents."""
-    dd = layer.write("CORE", "dim_department", star.dim_department(raw["department"]))
-    de = layer.write("CORE", "dim_employee", star.dim_employee(raw["employee"]))
-    dt = layer.write("CORE", "dim_date", star.dim_date(raw["attendance"]))
-    fa = layer.write("CORE", "fact_attendance", star.fact_attendance(raw["attendance"], raw["employee"], de, dd))
-    fp = layer.write("CORE", "fact_performance",
-                     star.fact_performance(raw["performance_review"], raw["employee"], de, dd))
-    return {"dim_department": dd, "dim_employee": de, "dim_date": dt, "fact_attendance": fa,
-            "fact_performance": fp}
-
-
 def core_summary(core: dict[str, DataFrame]) -> DataFrame:
     """``table_name, row_count, max_key`` of written CORE tables."""
     frames = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"),
@@ -185,7 +173,10 @@ def core_summary(core: dict[str, DataFrame]) -> DataFrame:
 
 def full_core_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the star schema from RAW and report rows and largest key per table."""
-    return core_summary(build_core(_raw(spark, root), Layer(spark, job="full_core_build")))
+    raw = _raw(spark, root)
+    schema = core.StarSchema(spark, f"{new_run_dir(spark, 'full_core_build')}/core")
+    schema.build(raw["department"], raw["employee"], raw["attendance"], raw["performance_review"])
+    return core_summary(schema.tables())
 
 
 def dim_department(spark: SparkSession, root: str) -> DataFrame:
