@@ -14,9 +14,9 @@ latest AS (
                              ELSE -1 END DESC,
                         reviewId DESC, performanceScore DESC NULLS LAST, reviewPeriod DESC NULLS LAST) AS rn
         FROM performance_review WHERE employeeId IS NOT NULL) t WHERE rn = 1)
-SELECT a.employeeId, t.attritionScore AS top_alert_score, l.performanceScore AS latest_score,
+SELECT act.employeeId, t.attritionScore AS top_alert_score, l.performanceScore AS latest_score,
        l.reviewPeriod AS latest_period
-FROM active a
-JOIN top_alert t ON a.employeeId = t.employeeId
-JOIN latest l ON a.employeeId = l.employeeId
+FROM active act
+JOIN top_alert t ON act.employeeId = t.employeeId
+JOIN latest l ON act.employeeId = l.employeeId
 WHERE t.attritionScore >= 50 AND l.performanceScore IS NOT NULL AND l.performanceScore < 5.0

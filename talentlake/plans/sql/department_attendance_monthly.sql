@@ -1,14 +1,14 @@
 -- Monthly attendance per department over attendance x employee x department rows.
-SELECT d.departmentName, CAST(date_trunc('month', a.attendanceDate) AS DATE) AS attendanceMonth,
-       COUNT(*) AS n_records, COUNT(DISTINCT a.employeeId) AS n_employees,
-       COUNT(*) FILTER (WHERE a.attendanceStatus = 'PRESENT') AS presentDays,
-       CAST(((CAST(COUNT(*) FILTER (WHERE a.attendanceStatus = 'PRESENT') AS HUGEINT) * 2000 + COUNT(*))
+SELECT dep.departmentName, CAST(date_trunc('month', att.attendanceDate) AS DATE) AS attendanceMonth,
+       COUNT(*) AS n_records, COUNT(DISTINCT att.employeeId) AS n_employees,
+       COUNT(*) FILTER (WHERE att.attendanceStatus = 'PRESENT') AS presentDays,
+       CAST(((CAST(COUNT(*) FILTER (WHERE att.attendanceStatus = 'PRESENT') AS HUGEINT) * 2000 + COUNT(*))
              // (COUNT(*) * 2)) / 10 AS DECIMAL(10,1)) AS attendanceRatePct,
-       CASE WHEN COUNT(a.workingHours) = 0 THEN NULL ELSE
-         CAST(((CAST(SUM(a.workingHours) * 100 AS HUGEINT) * 20 + COUNT(a.workingHours) * 100)
-               // (COUNT(a.workingHours) * 200)) / 10 AS DECIMAL(10,1)) END AS avgWorkingHours
-FROM attendance a
-JOIN employee e ON a.employeeId = e.employeeId
-JOIN department d ON e.department = d.departmentName
-WHERE a.attendanceDate IS NOT NULL
-GROUP BY d.departmentName, CAST(date_trunc('month', a.attendanceDate) AS DATE)
+       CASE WHEN COUNT(att.workingHours) = 0 THEN NULL ELSE
+         CAST(((CAST(SUM(att.workingHours) * 100 AS HUGEINT) * 20 + COUNT(att.workingHours) * 100)
+               // (COUNT(att.workingHours) * 200)) / 10 AS DECIMAL(10,1)) END AS avgWorkingHours
+FROM attendance att
+JOIN employee emp ON att.employeeId = emp.employeeId
+JOIN department dep ON emp.department = dep.departmentName
+WHERE att.attendanceDate IS NOT NULL
+GROUP BY dep.departmentName, CAST(date_trunc('month', att.attendanceDate) AS DATE)

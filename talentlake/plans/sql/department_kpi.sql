@@ -1,14 +1,14 @@
 -- Department KPI over the literal department x employee x review x attendance join.
-SELECT d.departmentName,
-       COUNT(DISTINCT e.employeeId) AS total_employees,
-       CASE WHEN COUNT(pr.performanceScore) = 0 THEN NULL ELSE
-         CAST(((CAST(SUM(pr.performanceScore) * 10 AS HUGEINT) * 20 + COUNT(pr.performanceScore) * 10)
-               // (COUNT(pr.performanceScore) * 20)) / 10 AS DECIMAL(10,1)) END AS avg_department_score,
-       CASE WHEN COUNT(a.workingHours) = 0 THEN NULL ELSE
-         CAST(((CAST(SUM(a.workingHours) * 100 AS HUGEINT) * 20 + COUNT(a.workingHours) * 100)
-               // (COUNT(a.workingHours) * 200)) / 10 AS DECIMAL(10,1)) END AS avg_daily_hours
-FROM department d
-LEFT JOIN employee e ON d.departmentName = e.department
-LEFT JOIN performance_review pr ON e.employeeId = pr.employeeId
-LEFT JOIN attendance a ON e.employeeId = a.employeeId
-GROUP BY d.departmentName
+SELECT dep.departmentName,
+       COUNT(DISTINCT emp.employeeId) AS total_employees,
+       CASE WHEN COUNT(rev.performanceScore) = 0 THEN NULL ELSE
+         CAST(((CAST(SUM(rev.performanceScore) * 10 AS HUGEINT) * 20 + COUNT(rev.performanceScore) * 10)
+               // (COUNT(rev.performanceScore) * 20)) / 10 AS DECIMAL(10,1)) END AS avg_department_score,
+       CASE WHEN COUNT(att.workingHours) = 0 THEN NULL ELSE
+         CAST(((CAST(SUM(att.workingHours) * 100 AS HUGEINT) * 20 + COUNT(att.workingHours) * 100)
+               // (COUNT(att.workingHours) * 200)) / 10 AS DECIMAL(10,1)) END AS avg_daily_hours
+FROM department dep
+LEFT JOIN employee emp ON dep.departmentName = emp.department
+LEFT JOIN performance_review rev ON emp.employeeId = rev.employeeId
+LEFT JOIN attendance att ON emp.employeeId = att.employeeId
+GROUP BY dep.departmentName

@@ -2,19 +2,19 @@
 -- hours over department x employee x attendance rows.
 WITH names AS (SELECT DISTINCT departmentName FROM department),
 heads AS (
-  SELECT d.departmentName, COUNT(DISTINCT e.employeeId) AS total_employees
-  FROM department d LEFT JOIN employee e ON d.departmentName = e.department
-  GROUP BY d.departmentName),
+  SELECT dep.departmentName, COUNT(DISTINCT emp.employeeId) AS total_employees
+  FROM department dep LEFT JOIN employee emp ON dep.departmentName = emp.department
+  GROUP BY dep.departmentName),
 scores AS (
-  SELECT d.departmentName, SUM(pr.performanceScore) AS s, COUNT(pr.performanceScore) AS c
-  FROM department d JOIN employee e ON d.departmentName = e.department
-  JOIN performance_review pr ON e.employeeId = pr.employeeId
-  GROUP BY d.departmentName),
+  SELECT dep.departmentName, SUM(rev.performanceScore) AS s, COUNT(rev.performanceScore) AS c
+  FROM department dep JOIN employee emp ON dep.departmentName = emp.department
+  JOIN performance_review rev ON emp.employeeId = rev.employeeId
+  GROUP BY dep.departmentName),
 hours AS (
-  SELECT d.departmentName, SUM(a.workingHours) AS s, COUNT(a.workingHours) AS c
-  FROM department d JOIN employee e ON d.departmentName = e.department
-  JOIN attendance a ON e.employeeId = a.employeeId
-  GROUP BY d.departmentName)
+  SELECT dep.departmentName, SUM(att.workingHours) AS s, COUNT(att.workingHours) AS c
+  FROM department dep JOIN employee emp ON dep.departmentName = emp.department
+  JOIN attendance att ON emp.employeeId = att.employeeId
+  GROUP BY dep.departmentName)
 SELECT h.departmentName, h.total_employees,
        CASE WHEN COALESCE(sc.c, 0) = 0 THEN NULL ELSE
          CAST(((CAST(sc.s * 10 AS HUGEINT) * 20 + sc.c * 10) // (sc.c * 20)) / 10 AS DECIMAL(10,1)) END

@@ -5,8 +5,8 @@ WITH top_alert AS (
                                      ORDER BY attritionScore DESC, alertId DESC, alertStatus DESC NULLS LAST) AS rn
         FROM attrition_alert) t
   WHERE rn = 1)
-SELECT e.employeeId, e.employeeName, e.designation, e.salary, d.departmentName, d.location,
-       a.attritionScore, a.alertStatus
-FROM employee e
-JOIN department d ON e.department = d.departmentName
-LEFT JOIN top_alert a ON e.employeeId = a.employeeId
+SELECT emp.employeeId, emp.employeeName, emp.designation, emp.salary, dep.departmentName, dep.location,
+       top.attritionScore, top.alertStatus
+FROM employee emp
+JOIN department dep ON emp.department = dep.departmentName
+LEFT JOIN top_alert top ON emp.employeeId = top.employeeId

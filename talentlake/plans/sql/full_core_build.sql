@@ -1,10 +1,10 @@
 -- Rows and largest surrogate key of each CORE table after a full build.
 WITH facts_att AS (
-  SELECT COUNT(*) AS n FROM attendance a JOIN employee e ON a.employeeId = e.employeeId
-  JOIN employee de ON a.employeeId = de.employeeId JOIN department d ON e.department = d.departmentName),
+  SELECT COUNT(*) AS n FROM attendance att JOIN employee emp ON att.employeeId = emp.employeeId
+  JOIN employee emp_key ON att.employeeId = emp_key.employeeId JOIN department dep ON emp.department = dep.departmentName),
 facts_rev AS (
-  SELECT COUNT(*) AS n FROM performance_review pr JOIN employee e ON pr.employeeId = e.employeeId
-  JOIN employee de ON pr.employeeId = de.employeeId JOIN department d ON e.department = d.departmentName),
+  SELECT COUNT(*) AS n FROM performance_review rev JOIN employee emp ON rev.employeeId = emp.employeeId
+  JOIN employee emp_key ON rev.employeeId = emp_key.employeeId JOIN department dep ON emp.department = dep.departmentName),
 span AS (SELECT min(attendanceDate) AS lo, max(attendanceDate) AS hi FROM attendance)
 SELECT 'dim_department' AS table_name, COUNT(*) AS row_count, CAST(NULLIF(COUNT(*), 0) AS BIGINT) AS max_key FROM department
 UNION ALL SELECT 'dim_employee', COUNT(*), CAST(NULLIF(COUNT(*), 0) AS BIGINT) FROM employee

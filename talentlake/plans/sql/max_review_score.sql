@@ -1,5 +1,5 @@
 -- Highest score among performance fact rows.
-SELECT MAX(pr.performanceScore) AS max_score
-FROM performance_review pr
-JOIN employee e ON pr.employeeId = e.employeeId
-JOIN department d ON e.department = d.departmentName
+SELECT MAX(rev.performanceScore) AS max_score
+FROM performance_review rev
+JOIN employee emp ON rev.employeeId = emp.employeeId
+JOIN department dep ON emp.department = dep.departmentName

@@ -1,12 +1,12 @@
 -- The refreshed department performance mart equals a recompute on employee_next.
-SELECT d.departmentName,
-       COUNT(DISTINCT e.employeeId) AS totalEmployees,
-       CASE WHEN COUNT(pr.performanceScore) = 0 THEN NULL ELSE
-         CAST(((CAST(SUM(pr.performanceScore) * 10 AS HUGEINT) * 200 + COUNT(pr.performanceScore) * 10)
-               // (COUNT(pr.performanceScore) * 20)) / 100 AS DECIMAL(10,2)) END AS avgScore,
-       COUNT(*) FILTER (WHERE pr.performanceScore < 5) AS low_Performers,
-       COUNT(*) FILTER (WHERE pr.performanceScore >= 8) AS TOP_PERFORMERS
-FROM department d
-LEFT JOIN employee_next e ON d.departmentName = e.department
-LEFT JOIN performance_review pr ON e.employeeId = pr.employeeId
-GROUP BY d.departmentName
+SELECT dep.departmentName,
+       COUNT(DISTINCT emp.employeeId) AS totalEmployees,
+       CASE WHEN COUNT(rev.performanceScore) = 0 THEN NULL ELSE
+         CAST(((CAST(SUM(rev.performanceScore) * 10 AS HUGEINT) * 200 + COUNT(rev.performanceScore) * 10)
+               // (COUNT(rev.performanceScore) * 20)) / 100 AS DECIMAL(10,2)) END AS avgScore,
+       COUNT(*) FILTER (WHERE rev.performanceScore < 5) AS low_Performers,
+       COUNT(*) FILTER (WHERE rev.performanceScore >= 8) AS TOP_PERFORMERS
+FROM department dep
+LEFT JOIN employee_next emp ON dep.departmentName = emp.department
+LEFT JOIN performance_review rev ON emp.employeeId = rev.employeeId
+GROUP BY dep.departmentName

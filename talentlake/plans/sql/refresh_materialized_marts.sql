@@ -8,5 +8,5 @@ feed AS ((SELECT * FROM old_rows EXCEPT ALL SELECT * FROM new_rows)
 SELECT 'dept_performance' AS mart_name, (SELECT COUNT(DISTINCT departmentName) + MAX(CASE WHEN departmentName IS NULL THEN 1 ELSE 0 END) FROM department) AS row_count,
        (SELECT COUNT(*) FROM (SELECT DISTINCT department FROM feed) t) AS touched_keys
 UNION ALL
-SELECT 'attrition_risk', (SELECT COUNT(*) FROM employee_next e JOIN attrition_alert aa ON e.employeeId = aa.employeeId),
+SELECT 'attrition_risk', (SELECT COUNT(*) FROM employee_next emp JOIN attrition_alert alr ON emp.employeeId = alr.employeeId),
        (SELECT COUNT(DISTINCT employeeId) FROM feed)

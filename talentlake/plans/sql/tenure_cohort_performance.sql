@@ -1,10 +1,10 @@
 -- Review scores per hire-year cohort.
-SELECT CAST(year(e.hireDate) AS INTEGER) AS hire_year, COUNT(DISTINCT e.employeeId) AS n_employees,
-       COUNT(pr.performanceScore) AS n_reviews,
-       CASE WHEN COUNT(pr.performanceScore) = 0 THEN NULL ELSE
-         CAST(((CAST(SUM(pr.performanceScore) * 10 AS HUGEINT) * 200 + COUNT(pr.performanceScore) * 10)
-               // (COUNT(pr.performanceScore) * 20)) / 100 AS DECIMAL(10,2)) END AS avg_score
-FROM employee e
-JOIN performance_review pr ON e.employeeId = pr.employeeId
-WHERE e.hireDate IS NOT NULL
-GROUP BY year(e.hireDate)
+SELECT CAST(year(emp.hireDate) AS INTEGER) AS hire_year, COUNT(DISTINCT emp.employeeId) AS n_employees,
+       COUNT(rev.performanceScore) AS n_reviews,
+       CASE WHEN COUNT(rev.performanceScore) = 0 THEN NULL ELSE
+         CAST(((CAST(SUM(rev.performanceScore) * 10 AS HUGEINT) * 200 + COUNT(rev.performanceScore) * 10)
+               // (COUNT(rev.performanceScore) * 20)) / 100 AS DECIMAL(10,2)) END AS avg_score
+FROM employee emp
+JOIN performance_review rev ON emp.employeeId = rev.employeeId
+WHERE emp.hireDate IS NOT NULL
+GROUP BY year(emp.hireDate)
