@@ -478,12 +478,8 @@ def incremental_core_refresh(spark: SparkSession, root: str) -> DataFrame:
     schema, batches = run_incremental_cycle(spark, root, run)
     tables = {"dim_employee": schema.dim_employee, "fact_attendance": schema.fact_attendance,
               "fact_performance": schema.fact_performance}
-    frames = [tables[name].read().agg(F.max(tables[name].key).cast("long").alias("max_key"))
-              .select(F.lit(name).alias("table_name"),
-                      F.lit(tables[name].appended(batches[name]).count()).cast("long").alias("rows_appended"),
-                      "max_key")
-              for name in tables]
-    return reduce(DataFrame.unionByName, frames)
+    rows = [(name, tables[name].appended(batches[name]).count(), tables[name].max_key() or None) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_appended long, max_key long")
 
 
 def _stored_marts(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
