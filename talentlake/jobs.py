@@ -564,9 +564,10 @@ def pipe_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Employee rows with the metadata of every JSON file the metadata pipe landed."""
     run = new_run_dir(spark, "pipe_employee_metadata")
     wh = ingest.Warehouse(spark, f"{run}/warehouse")
-    pipes.run_metadata_pipe(wh, Tables(spark, root).employee, single_file_source(root, "metadata_files.parquet"),
-                            f"{run}/state/pipe_employee_metadata")
-    return pipes.merged_employee(wh)
+    batches = pipes.run_metadata_pipe(wh, Tables(spark, root).employee,
+                                      single_file_source(root, "metadata_files.parquet"),
+                                      f"{run}/state/pipe_employee_metadata")
+    return pipes.merged_employee(wh, max(batches) if batches else None)
 
 
 def pipe_refresh_all(spark: SparkSession, root: str) -> DataFrame:

@@ -34,8 +34,10 @@ def _snapshot_path(base: str, batch_id: int) -> str:
     return f"{base}/snapshot/batch={batch_id}"
 
 
-def published_trends(spark: SparkSession, base: str) -> DataFrame | None:
-    """The latest published attendance trends snapshot, or None before the first batch."""
+def published_trends(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame | None:
+    """The published attendance trends of ``batch_id`` (default: the latest), or None before any batch."""
+    if batch_id is not None:
+        return spark.read.parquet(_snapshot_path(base, batch_id))
     try:
         df = spark.read.parquet(f"{base}/snapshot")
     except AnalysisException:
@@ -72,15 +74,26 @@ def attendance_trends_stream(spark: SparkSession, source: str, employee: DataFra
             fresh = previous.join(keys, cond, "left_anti").unionByName(fresh)
         fresh.write.mode("overwrite").parquet(_snapshot_path(base, batch_id))
 
-    counts.writeStream.outputMode("update").foreachBatch(publish) \
+    done: list[int] = []
+
+    def body(updated: DataFrame, batch_id: int) -> None:
+        publish(updated, batch_id)
+        done.append(batch_id)
+
+    counts.writeStream.outputMode("update").foreachBatch(body) \
         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    result = published_trends(spark, base)
+    result = published_trends(spark, base, max(done) if done else None)
     if result is not None:
         return result
     return marts.finish_attendance_trends(spark.createDataFrame([], counts.schema), employee)
 
 
 def _previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """The snapshot published before ``batch_id``: normally that of the batch just before it."""
+    try:
+        return spark.read.parquet(_snapshot_path(base, batch_id - 1))
+    except AnalysisException:
+        pass
     try:
         df = spark.read.parquet(f"{base}/snapshot")
     except AnalysisException:
