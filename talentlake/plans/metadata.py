@@ -53,17 +53,37 @@ def metadata_elements(documents: DataFrame) -> DataFrame:
         .filter(F.col("employeeId").isNotNull())
 
 
+def newest_elements(documents: DataFrame) -> DataFrame:
+    """Per employeeId the winning element and its ordering key ``_order`` (newest file, last position)."""
+    elems = metadata_elements(documents).select(
+        "employeeId", F.struct("modified_at", "file_path", "doc_index", "pos").alias("_order"), "element")
+    return merge_newest(elems)
+
+
+def merge_newest(candidates: DataFrame) -> DataFrame:
+    """Reduce ``employeeId, _order, element`` rows to the greatest ``_order`` per id.
+
+    Winners of earlier files and elements of new files can be merged this way,
+    so an incremental load only reduces what it adds.
+    """
+    return candidates.groupBy("employeeId").agg(F.max_by("element", "_order").alias("element"),
+                                                F.max("_order").alias("_order"))
+
+
 def newest_metadata(documents: DataFrame) -> DataFrame:
     """Per employeeId the winning element: newest file, then last position."""
-    order = F.struct("modified_at", "file_path", "doc_index", "pos")
-    return metadata_elements(documents).groupBy("employeeId") \
-        .agg(F.max_by("element", order).alias("employeeMetadata"))
+    return newest_elements(documents).select("employeeId", F.col("element").alias("employeeMetadata"))
+
+
+def attach_metadata(employee: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every employee row with ``employeeMetadata`` from per-id winners (``employeeId, element``)."""
+    meta = winners.select("employeeId", F.col("element").alias("employeeMetadata"))
+    return employee.join(meta, "employeeId", "left").select(*employee.columns, "employeeMetadata")
 
 
 def enrich_employee_metadata(employee: DataFrame, documents: DataFrame) -> DataFrame:
     """Every employee row with ``employeeMetadata``: its id's winning element or NULL."""
-    return employee.join(newest_metadata(documents), "employeeId", "left") \
-        .select(*employee.columns, "employeeMetadata")
+    return attach_metadata(employee, newest_elements(documents))
 
 
 def _skills(meta: Column) -> Column:

@@ -191,6 +191,15 @@ def test_metadata_pipe_equals_merge_of_all_files(spark, scratch):
     winners = ref.newest_metadata(raw, pipes.METADATA_PIPE_PATTERN)
     assert {e for e, j in merged if j is not None} == {r.employeeId for r in t.employee.collect()} & set(winners)
     assert pipes.merged_employee(wh).count() == t.employee.count()
+    # Equal, value for value, to one merge over all matching files at once.
+    from talentlake.plans.metadata import enrich_employee_metadata
+    from talentlake.sources.json_stage import land_documents
+    docs, _ = land_documents(files, pipes.METADATA_PIPE_PATTERN)
+    at_once = enrich_employee_metadata(t.employee, docs)
+    def as_text(df):
+        return rows_of(df.withColumn("employeeMetadata", F.to_json("employeeMetadata")))
+
+    assert as_text(pipes.merged_employee(wh)) == as_text(at_once)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
