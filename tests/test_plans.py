@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentlake import jobs
 
@@ -49,3 +50,43 @@ def test_scans_read_only_used_columns(spark):
     assert "ReadSchema: struct<employeeId:bigint,attendanceDate:date,attendanceStatus:string,workingHours:decimal(4,2)>" \
         in text
     assert "attendanceId" not in text.split("attendance.parquet")[1].split("\n")[0]
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("name", REPORTS + ["department_ranking", "review_trend_by_period", "absence_streaks",
+                                            "review_score_change", "unmatched_fact_rows_plan"])
+def test_joins_stay_equi_joins_when_nothing_is_small(no_broadcast, name):
+    spark = no_broadcast
+    root = data_dir("sf0.01")
+    if name == "unmatched_fact_rows_plan":
+        from talentlake.plans import star
+        from talentlake.sources.tables import Tables
+        t = Tables(spark, root)
+        df = star.unmatched_fact_rows(t.attendance, t.performance_review, t.employee,
+                                      t.employee.select("employeeId", F.lit(1).cast("long").alias("employeeKey")),
+                                      t.department.select("departmentName", F.lit(1).cast("long").alias("departmentKey")))
+    else:
+        df = getattr(jobs, name)(spark, root)
+    text = plan_text(df)
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "BroadcastExchange" not in text
+
+
+def test_refresh_plans_use_equi_joins(no_broadcast):
+    from talentlake.plans import changes, marts
+    from talentlake.sources.tables import Tables
+    t = Tables(no_broadcast, data_dir("sf0.01"))
+    feed = changes.employee_change_feed(t.employee, t.employee_next)
+    stored = marts.dept_performance(t.department, t.employee, t.performance_review)
+    for df in (changes.refresh_dept_performance(stored, feed, t.department, t.employee_next, t.performance_review),
+               changes.refresh_attrition_risk(marts.attrition_risk(t.employee, t.attrition_alert), feed,
+                                              t.employee_next, t.attrition_alert)):
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
