@@ -66,6 +66,23 @@ def rate_pct(hits: ColumnLike, rows: ColumnLike, out_scale: int = 1) -> Column:
     return exact_ratio(_col(hits).cast("decimal(38,0)") * F.lit(100), rows, 0, out_scale)
 
 
+def exact_sum(value: ColumnLike, scale: int, wide: bool = False) -> Column:
+    """Exact sum of a decimal measure with ``scale`` fraction digits, as ``decimal(38, scale)``.
+
+    Spark sums a ``decimal(p, s)`` into ``decimal(p + 10, s)``, which a large
+    enough table overflows (an error under ANSI mode). By default the unscaled
+    values are summed as longs, which is as fast as Spark's own small-decimal
+    sum and holds about 9.2e18 units, and the total is scaled back once per
+    group. ``wide=True`` sums in ``decimal(38, scale)`` instead, for measures
+    whose unscaled total could pass the long range (at a per-row cost).
+    """
+    v = _col(value)
+    if wide:
+        return F.sum(v.cast(f"decimal(38,{scale})"))
+    units = F.sum((v * F.lit(10 ** scale)).cast("long"))
+    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal(38,{scale})")
+
+
 def count_when(predicate: Column) -> Column:
     """``COUNT(CASE WHEN p THEN 1 END)``: rows where ``p`` is true, 0 if none."""
     return F.count(F.when(predicate, F.lit(1)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.columns import (
-    ABSENT, HALF_DAY, PRESENT, count_when, exact_mean, month_start, performance_category,
+    ABSENT, HALF_DAY, PRESENT, count_when, exact_mean, exact_sum, month_start, performance_category,
     rate_pct, risk_level, risk_level_mart,
 )
 from talentlake.operators.relational import top1_per_key
@@ -36,7 +36,7 @@ def review_stats(review: DataFrame) -> DataFrame:
     s = F.col("performanceScore")
     return (review.filter(F.col("employeeId").isNotNull())
             .groupBy("employeeId")
-            .agg(F.count(F.lit(1)).alias("n_r"), F.count(s).alias("c_r"), F.sum(s).alias("s_r"),
+            .agg(F.count(F.lit(1)).alias("n_r"), F.count(s).alias("c_r"), exact_sum(s, 1).alias("s_r"),
                  count_when(s < 5).alias("low_r"), count_when(s >= 8).alias("top_r")))
 
 
@@ -45,7 +45,7 @@ def attendance_stats(attendance: DataFrame) -> DataFrame:
     h = F.col("workingHours")
     return (attendance.filter(F.col("employeeId").isNotNull())
             .groupBy("employeeId")
-            .agg(F.count(F.lit(1)).alias("n_a"), F.count(h).alias("c_a"), F.sum(h).alias("s_a")))
+            .agg(F.count(F.lit(1)).alias("n_a"), F.count(h).alias("c_a"), exact_sum(h, 2).alias("s_a")))
 
 
 def department_names(department: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def department_attendance_monthly(attendance: DataFrame, employee: DataFrame, de
     per_month = (attendance.filter(F.col("attendanceDate").isNotNull() & F.col("employeeId").isNotNull())
                  .groupBy("employeeId", month_start("attendanceDate").alias("attendanceMonth"))
                  .agg(F.count(F.lit(1)).alias("n"), count_when(F.col("attendanceStatus") == PRESENT).alias("p"),
-                      F.sum(h).alias("s"), F.count(h).alias("c")))
+                      exact_sum(h, 2).alias("s"), F.count(h).alias("c")))
     names = department_names(department).filter(F.col("departmentName").isNotNull())
     j = (per_month.join(employee.select("employeeId", "department"), "employeeId")
          .join(names, F.col("department") == F.col("departmentName")))
@@ -201,7 +201,7 @@ def attendance_month_counts(attendance: DataFrame) -> DataFrame:
             .groupBy("employeeId", month_start("attendanceDate").alias("attendanceMonth"))
             .agg(F.count(F.lit(1)).alias("n"), count_when(st == PRESENT).alias("p"),
                  count_when(st == ABSENT).alias("a"), count_when(st == HALF_DAY).alias("hd"),
-                 F.sum(h).alias("s"), F.count(h).alias("c")))
+                 exact_sum(h, 2).alias("s"), F.count(h).alias("c")))
 
 
 def finish_attendance_trends(counts: DataFrame, employee: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def attrition_by_department(employee: DataFrame, alert: DataFrame) -> DataFrame:
     g = a.groupBy("department", "riskLevel").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.countDistinct("employeeId").alias("n_employees"),
         count_when(F.col("alertStatus") == "OPEN").alias("open_alerts"),
-        F.sum("attritionScore").alias("s"), F.count("attritionScore").alias("c"))
+        exact_sum("attritionScore", 2).alias("s"), F.count("attritionScore").alias("c"))
     return g.select("department", "riskLevel", F.col("n_alerts").cast("long"), F.col("n_employees").cast("long"),
                     F.col("open_alerts").cast("long"), exact_mean("s", "c", 2, 2).alias("avg_score"))
 
@@ -259,7 +259,7 @@ def alert_reason_summary(alert: DataFrame) -> DataFrame:
     g = alert.groupBy("alertReason").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.countDistinct("employeeId").alias("n_employees"),
         count_when(F.col("alertStatus") == "OPEN").alias("open_alerts"),
-        F.sum("attritionScore").alias("s"), F.count("attritionScore").alias("c"),
+        exact_sum("attritionScore", 2).alias("s"), F.count("attritionScore").alias("c"),
         F.max("attritionScore").alias("max_score"))
     return g.select("alertReason", F.col("n_alerts").cast("long"), F.col("n_employees").cast("long"),
                     F.col("open_alerts").cast("long"), exact_mean("s", "c", 2, 2).alias("avg_score"),
@@ -281,7 +281,7 @@ def salary_by_department(employee: DataFrame, role: str | None = "HR_ADMIN") ->
     emp = mask_salary(employee, role).filter(F.col("employeeStatus") == "ACTIVE")
     sal = F.col("salary")
     g = emp.groupBy("department").agg(F.countDistinct("employeeId").alias("headcount"),
-                                      F.sum(sal).alias("s"), F.count(sal).alias("c"),
+                                      exact_sum(sal, 2, wide=True).alias("s"), F.count(sal).alias("c"),
                                       F.min(sal).alias("min_salary"), F.max(sal).alias("max_salary"))
     return g.select("department", F.col("headcount").cast("long"),
                     exact_mean("s", "c", 2, 2, precision=12).alias("avg_salary"),

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentlake.functions.columns import PERIOD_PATTERN, exact_mean, period_quarter, period_rank, period_year
+from talentlake.functions.columns import (
+    PERIOD_PATTERN, exact_mean, exact_sum, period_quarter, period_rank, period_year,
+)
 from talentlake.operators.relational import top1_per_key
 from talentlake.plans.marts import top_alert
 
@@ -19,7 +21,7 @@ def review_trend_by_period(review: DataFrame) -> DataFrame:
     valid = review.filter(F.col("reviewPeriod").rlike(PERIOD_PATTERN))
     s = F.col("performanceScore")
     g = valid.groupBy("reviewPeriod").agg(F.count(F.lit(1)).alias("n_reviews"), F.count(s).alias("n_scored"),
-                                          F.sum(s).alias("s"))
+                                          exact_sum(s, 1).alias("s"))
     g = g.select("reviewPeriod", period_year("reviewPeriod").alias("period_year"),
                  period_quarter("reviewPeriod").alias("period_quarter"),
                  F.col("n_reviews").cast("long"), F.col("n_scored").cast("long"),
@@ -64,7 +66,7 @@ def review_score_change(review: DataFrame) -> DataFrame:
     """
     s = F.col("performanceScore")
     per = (review.filter(F.col("employeeId").isNotNull() & F.col("reviewPeriod").rlike(PERIOD_PATTERN) & s.isNotNull())
-           .groupBy("employeeId", "reviewPeriod").agg(F.count(s).alias("n"), F.sum(s).alias("s")))
+           .groupBy("employeeId", "reviewPeriod").agg(F.count(s).alias("n"), exact_sum(s, 1).alias("s")))
     per = per.select("employeeId", "reviewPeriod", period_rank("reviewPeriod").alias("_rank"),
                      F.col("n").cast("long").alias("n_reviews"), exact_mean("s", "n", 1, 2).alias("avg_score"))
     w = Window.partitionBy("employeeId").orderBy("_rank")

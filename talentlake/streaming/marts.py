@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from talentlake.functions.columns import ABSENT, HALF_DAY, PRESENT, count_when, month_start
+from talentlake.functions.columns import ABSENT, HALF_DAY, PRESENT, count_when, exact_sum, month_start
 from talentlake.plans import marts
 from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT
 from talentlake.streaming.runtime import file_stream
@@ -62,7 +62,7 @@ def attendance_trends_stream(spark: SparkSession, source: str, employee: DataFra
     counts = rows.filter(F.col("employeeId").isNotNull()).groupBy(
         "employeeId", month_start("attendanceDate").alias("attendanceMonth")).agg(
         F.count(F.lit(1)).alias("n"), count_when(st == PRESENT).alias("p"), count_when(st == ABSENT).alias("a"),
-        count_when(st == HALF_DAY).alias("hd"), F.sum(h).alias("s"), F.count(h).alias("c"))
+        count_when(st == HALF_DAY).alias("hd"), exact_sum(h, 2).alias("s"), F.count(h).alias("c"))
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         fresh = marts.finish_attendance_trends(updated, employee)
