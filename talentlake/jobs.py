@@ -46,30 +46,36 @@ def attrition_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def department_kpi(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: headcount, average review score and daily hours over review x attendance pairs."""
     t = Tables(spark, root)
     return marts.department_kpi(t.department, t.employee, t.performance_review, t.attendance)
 
 
 def department_kpi_unweighted(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: headcount and plain average review score and daily hours."""
     t = Tables(spark, root)
     return marts.department_kpi(t.department, t.employee, t.performance_review, t.attendance, weighted=False)
 
 
 def department_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Department KPI rows ranked by average score, departments without a score first."""
     return marts.department_ranking(department_kpi(spark, root))
 
 
 def employee_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Employees in a known department with location and their top attrition alert (salary visible)."""
     t = Tables(spark, root)
     return marts.employee_profile(t.employee, t.department, t.attrition_alert, role="HR_ADMIN")
 
 
 def employee_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews of active employees with a performance category."""
     t = Tables(spark, root)
     return marts.employee_performance(t.employee, t.performance_review)
 
 
 def attendance_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly present, absent and half days, mean hours and attendance rate per employee."""
     t = Tables(spark, root)
     return marts.attendance_trends(t.attendance, t.employee)
 
@@ -80,38 +86,46 @@ def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attrition_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert of a known employee with a four-level risk band."""
     t = Tables(spark, root)
     return marts.attrition_analysis(t.employee, t.attrition_alert)
 
 
 def department_attendance_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly records, people, present days, rate and mean hours per department."""
     t = Tables(spark, root)
     return marts.department_attendance_monthly(t.attendance, t.employee, t.department)
 
 
 def attrition_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, people, open alerts and mean score per department and risk band."""
     t = Tables(spark, root)
     return marts.attrition_by_department(t.employee, t.attrition_alert)
 
 
 def alert_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, people, open alerts, mean and top score per stated reason."""
     return marts.alert_reason_summary(Tables(spark, root).attrition_alert)
 
 
 def tenure_cohort_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Review scores per hire-year cohort."""
     t = Tables(spark, root)
     return marts.tenure_cohort_performance(t.employee, t.performance_review)
 
 
 def salary_by_department(spark: SparkSession, root: str, role: str | None = "HR_ADMIN") -> DataFrame:
+    """Salary statistics of active staff per department, as ``role`` sees salaries."""
     return marts.salary_by_department(Tables(spark, root).employee, role)
 
 
 def review_trend_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Company-wide review volume and mean score per quarter, in time order."""
     return reviews.review_trend_by_period(Tables(spark, root).performance_review)
 
 
 def latest_review_per_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's most recent review by period."""
     return reviews.latest_review_per_employee(Tables(spark, root).performance_review)
 
 
@@ -121,6 +135,7 @@ def review_score_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def at_risk_low_performers(spark: SparkSession, root: str) -> DataFrame:
+    """Active employees with a high top alert and a low latest review."""
     t = Tables(spark, root)
     return reviews.at_risk_low_performers(t.employee, t.attrition_alert, t.performance_review)
 
@@ -135,6 +150,7 @@ def mask_salary(spark: SparkSession, root: str, role: str | None = "HR_ANALYST")
 
 
 def masked_employee_profile(spark: SparkSession, root: str, role: str | None = "HR_ANALYST") -> DataFrame:
+    """The employee profile as ``role`` sees salaries."""
     t = Tables(spark, root)
     return marts.employee_profile(t.employee, t.department, t.attrition_alert, role=role)
 
@@ -149,6 +165,7 @@ def masked_dim_employee(spark: SparkSession, root: str, role: str | None = "HR_A
 # ---------------------------------------------------------------------------
 
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The five RAW tables of a tables folder."""
     t = Tables(spark, root)
     return {name: t.get(name) for name in RAW_TABLES}
 
@@ -180,14 +197,17 @@ def full_core_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_department(spark: SparkSession, root: str) -> DataFrame:
+    """Department dimension with gap-free keys, written to CORE."""
     return store(spark, "dim_department", "CORE", "dim_department", star.dim_department(Tables(spark, root).department))
 
 
 def dim_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Employee dimension with gap-free keys, written to CORE."""
     return store(spark, "dim_employee", "CORE", "dim_employee", star.dim_employee(Tables(spark, root).employee))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension over the attendance span, written to CORE."""
     return store(spark, "dim_date", "CORE", "dim_date", star.dim_date(Tables(spark, root).attendance))
 
 
@@ -197,6 +217,7 @@ def dim_date_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, root: str, layer: Layer) -> tuple[DataFrame, DataFrame]:
+    """Write both keyed dimensions of a tables folder and return (employee, department) dimensions."""
     t = Tables(spark, root)
     dd = layer.write("CORE", "dim_department", star.dim_department(t.department))
     de = layer.write("CORE", "dim_employee", star.dim_employee(t.employee))
@@ -204,6 +225,7 @@ def _dims(spark: SparkSession, root: str, layer: Layer) -> tuple[DataFrame, Data
 
 
 def fact_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance fact with resolved keys, written to CORE after both dimensions."""
     layer = Layer(spark, job="fact_attendance")
     de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
@@ -211,6 +233,7 @@ def fact_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Performance fact with resolved keys, written to CORE after both dimensions."""
     layer = Layer(spark, job="fact_performance")
     de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
@@ -218,6 +241,7 @@ def fact_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_review_score(spark: SparkSession, root: str) -> DataFrame:
+    """Highest review score among performance fact rows."""
     layer = Layer(spark, job="max_review_score")
     de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
@@ -225,6 +249,7 @@ def max_review_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance and review rows the star lookup drops, with the reason."""
     layer = Layer(spark, job="unmatched_fact_rows")
     de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
@@ -236,20 +261,24 @@ def unmatched_fact_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the five RAW tables."""
     return audit.row_count_audit(_raw(spark, root))
 
 
 def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated natural ids and orphan references in the RAW tables."""
     r = _raw(spark, root)
     return audit.key_audit(r["department"], r["employee"], r["attendance"], r["performance_review"],
                            r["attrition_alert"])
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows and repeated or conflicting ids per RAW table."""
     return audit.duplicate_rows_report(_raw(spark, root))
 
 
 def attendance_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance rows with each defect the marts absorb."""
     t = Tables(spark, root)
     return audit.attendance_quality_report(t.attendance, t.employee)
 
@@ -259,16 +288,19 @@ def attendance_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def approx_department_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct headcount per department."""
     t = Tables(spark, root)
     return approximate.approx_department_headcount(t.department, t.employee)
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile review score per department."""
     t = Tables(spark, root)
     return approximate.approx_score_quantiles(t.department, t.employee, t.performance_review)
 
 
 def approx_monthly_attendees(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct people with attendance per month."""
     return approximate.approx_monthly_attendees(Tables(spark, root).attendance)
 
 
@@ -290,11 +322,13 @@ JSON_LOADERS = [("bulk_employee_metadata", METADATA_PATTERN), ("pipe_employee_me
 
 
 def stage_file_list(spark: SparkSession, root: str) -> DataFrame:
+    """Inventory of the CSV and JSON stages with landing times and line counts."""
     t = Tables(spark, root)
     return stage.stage_file_list(t.stage_lines, t.metadata_files)
 
 
 def stage_file_match(spark: SparkSession, root: str) -> DataFrame:
+    """Stage files that each bulk load and pipe selects by its whole-path pattern."""
     t = Tables(spark, root)
     csv_paths = t.stage_lines.select("file_path").distinct()
     json_paths = t.metadata_files.select("file_path").distinct()
@@ -302,36 +336,44 @@ def stage_file_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_staged_csv(spark: SparkSession, root: str, n_fields: int = 8) -> DataFrame:
+    """Every CSV data line on the stage as positional text fields."""
     return stage.parse_staged_csv(Tables(spark, root).stage_lines, n_fields)
 
 
 def _warehouse(spark: SparkSession, job: str) -> ingest.Warehouse:
+    """A warehouse (RAW tables, ledger, quarantine) in a fresh run folder."""
     return ingest.Warehouse(spark, new_run_dir(spark, job))
 
 
 def _bulk_csv(spark: SparkSession, root: str, tables, job: str) -> ingest.Warehouse:
+    """Bulk-load some RAW tables from the stage in one scan; returns the warehouse."""
     wh = _warehouse(spark, job)
     ingest.bulk_load_tables(wh, Tables(spark, root).stage_lines, list(tables))
     return wh
 
 
 def load_department(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load department CSV files into RAW department, skipping bad rows."""
     return _bulk_csv(spark, root, ["department"], "load_department").raw("department")
 
 
 def load_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load employee CSV files into RAW employee, skipping bad rows."""
     return _bulk_csv(spark, root, ["employee"], "load_employee").raw("employee")
 
 
 def load_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load attendance CSV files into RAW attendance, skipping bad rows."""
     return _bulk_csv(spark, root, ["attendance"], "load_attendance").raw("attendance")
 
 
 def load_performance_review(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load review CSV files into RAW performance_review, skipping bad rows."""
     return _bulk_csv(spark, root, ["performance_review"], "load_performance_review").raw("performance_review")
 
 
 def load_attrition_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-load alert CSV files into RAW attrition_alert, skipping bad rows."""
     return _bulk_csv(spark, root, ["attrition_alert"], "load_attrition_alert").raw("attrition_alert")
 
 
@@ -372,6 +414,7 @@ def land_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
+    """RAW employee rows with merged metadata, computed without storing."""
     return metadata.enrich_employee_metadata(Tables(spark, root).employee, landed_metadata(spark, root))
 
 
@@ -381,26 +424,32 @@ def enrich_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_skills(spark: SparkSession, root: str) -> DataFrame:
+    """One row per skill in each employee's metadata."""
     return metadata.employee_skills(_enriched(spark, root))
 
 
 def skill_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Employees and rows per skill text."""
     return metadata.skill_headcount(metadata.employee_skills(_enriched(spark, root)))
 
 
 def department_skill_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct employees per employee department and skill."""
     return metadata.department_skill_matrix(_enriched(spark, root))
 
 
 def metadata_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Skills, certifications and years of experience of employees with metadata."""
     return metadata.metadata_extract(_enriched(spark, root))
 
 
 def metadata_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Five rows of the metadata extract."""
     return metadata.metadata_sample(metadata.metadata_extract(_enriched(spark, root)))
 
 
 def remote_eligible_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance rate of remote-eligible staff against the others."""
     return metadata.remote_eligible_attendance(_enriched(spark, root), Tables(spark, root).attendance)
 
 
@@ -415,6 +464,7 @@ def employee_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _captured_log(spark: SparkSession, root: str, run: str) -> changelog.ChangeLog:
+    """A change log holding the employee change feed as one capture."""
     log = changelog.ChangeLog(spark, f"{run}/changelog")
     log.capture(employee_change_feed(spark, root), "employee_next")
     return log
@@ -438,6 +488,7 @@ def incremental_dim_employee(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _incremental_fact(spark: SparkSession, root: str, fact: str, pipe: str) -> DataFrame:
+    """Build the star schema, append inserted employees, then pipe new rows into one fact."""
     t = Tables(spark, root)
     run = new_run_dir(spark, fact)
     schema = core.StarSchema(spark, f"{run}/core")
@@ -483,6 +534,7 @@ def incremental_core_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored_marts(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
+    """Store both materialized marts computed on the given tables."""
     t = Tables(spark, root)
     raw = {"department": t.department, "employee": t.employee, "performance_review": t.performance_review,
            "attrition_alert": t.attrition_alert}
@@ -498,13 +550,15 @@ def _refresh_marts(spark: SparkSession, root: str, job: str, marts_wanted: tuple
     run = new_run_dir(spark, job)
     stored = _stored_marts(spark, root, run)
     feed = store(spark, job, "CHANGES", "employee_feed", employee_change_feed(spark, root))
+    refreshed = Layer(spark, f"{run}/v2")
     out = {}
     if "dept_performance" in marts_wanted:
-        out["dept_performance"] = Layer(spark, f"{run}/v2").write("MART", "dept_performance", changes.refresh_dept_performance(
-            stored["dept_performance"], feed, t.department, t.employee_next, t.performance_review))
+        dept = changes.refresh_dept_performance(stored["dept_performance"], feed, t.department, t.employee_next,
+                                                t.performance_review)
+        out["dept_performance"] = refreshed.write("MART", "dept_performance", dept)
     if "attrition_risk" in marts_wanted:
-        out["attrition_risk"] = Layer(spark, f"{run}/v2").write("MART", "attrition_risk", changes.refresh_attrition_risk(
-            stored["attrition_risk"], feed, t.employee_next, t.attrition_alert))
+        risk = changes.refresh_attrition_risk(stored["attrition_risk"], feed, t.employee_next, t.attrition_alert)
+        out["attrition_risk"] = refreshed.write("MART", "attrition_risk", risk)
     return out, feed
 
 
@@ -537,6 +591,7 @@ def refresh_materialized_marts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _csv_pipe(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Run one CSV pipe over the stage of a tables folder; return its RAW table."""
     run = new_run_dir(spark, name)
     wh = ingest.Warehouse(spark, f"{run}/warehouse")
     pipe = pipes.CSV_PIPES[name]
@@ -545,18 +600,22 @@ def _csv_pipe(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pipe_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Employee CSV files loaded incrementally, each path once, skipping files with bad rows."""
     return _csv_pipe(spark, root, "pipe_employee")
 
 
 def pipe_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance CSV files loaded incrementally, each path once, skipping files with bad rows."""
     return _csv_pipe(spark, root, "pipe_attendance")
 
 
 def pipe_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Review CSV files loaded incrementally, each path once, skipping files with bad rows."""
     return _csv_pipe(spark, root, "pipe_performance")
 
 
 def pipe_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Alert CSV files loaded incrementally, each path once, skipping files with bad rows."""
     return _csv_pipe(spark, root, "pipe_attrition")
 
 
