@@ -396,7 +396,7 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 LANDING_VIEW = "employee_metadata_landing"
 
 
-def landed_metadata(spark: SparkSession, root: str, pattern: str = METADATA_PATTERN) -> DataFrame:
+def _landed_metadata(spark: SparkSession, root: str, pattern: str = METADATA_PATTERN) -> DataFrame:
     """Documents of the metadata files, registered as a session-scoped view."""
     docs, _ = json_stage.land_documents(Tables(spark, root).metadata_files, pattern)
     docs.createOrReplaceTempView(LANDING_VIEW)
@@ -415,7 +415,7 @@ def land_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
     """RAW employee rows with merged metadata, computed without storing."""
-    return metadata.enrich_employee_metadata(Tables(spark, root).employee, landed_metadata(spark, root))
+    return metadata.enrich_employee_metadata(Tables(spark, root).employee, _landed_metadata(spark, root))
 
 
 def enrich_employee_metadata(spark: SparkSession, root: str) -> DataFrame:
