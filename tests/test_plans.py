@@ -90,3 +90,16 @@ def test_refresh_plans_use_equi_joins(no_broadcast):
                                               t.employee_next, t.attrition_alert)):
         text = plan_text(df)
         assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_key_numbering_gathers_only_partition_counts(spark):
+    from talentlake.plans import star
+    from talentlake.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    dd, de = star.dim_department(t.department), star.dim_employee(t.employee)
+    text = plan_text(star.fact_attendance(t.attendance, t.employee, de, dd))
+    blocks = text.split("Exchange SinglePartition")[1:]
+    assert blocks
+    for block in blocks:
+        # The next operator below a single-partition exchange counts rows per range partition.
+        assert "_tl_part" in block.split("\n")[1] and "count(1)" in block.split("\n")[1]
