@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from talentlake.llm import lines, quality, simhash, tokens, urls
+from talentlake.session import new_run_dir
 
-from talentlake.llm import quality, simhash
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +27,25 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failure bits and verdict of every document."""
     return quality.judge(_table(spark, tables_dir, "documents"))
+
+
+def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by the model."""
+    return urls.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files, read them back and return each document's place and checksum.
+
+    ``tokenizer_file`` defaults to the word-level BPE in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = f"{new_run_dir(spark, 'corpus')}/token_files"
+    tokens.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file, END_OF_DOCUMENT)
+    return tokens.read_token_files(spark, path)
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines before and dropped, and the hash of the remaining text, for every document."""
+    return lines.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
