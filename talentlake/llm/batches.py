@@ -37,3 +37,21 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         kept = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False), dtype=np.int64)))
         words, ends = words.filter(full), kept[ends]
     return words, ends
+
+
+def byte_grams(texts: pa.Array, sizes: tuple[int, ...], buckets: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed byte n-grams of every text: bucket numbers (``buckets`` is a power of two), and the text of each."""
+    row = np.repeat(np.arange(len(texts)), pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    flat = np.frombuffer("".join(texts.to_pylist()).encode("utf-8"), np.uint8).astype(np.uint64)
+    shift = np.uint64(64 - (buckets.bit_length() - 1))
+    found, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for n in sizes:
+        if len(flat) >= n:
+            value = np.full(len(flat) - n + 1, salt * 31 + n, np.uint64)
+            for i in range(n):
+                value = value * np.uint64(0x100000001B3) + flat[i:len(flat) - n + 1 + i]
+            inside = row[:len(value)] == row[n - 1:]
+            value = value[inside]
+            found.append(((value ^ value >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64))
+            rows.append(row[:len(row) - n + 1][inside])
+    return np.concatenate(found), np.concatenate(rows)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import lines, quality, simhash, tokens, urls
+from talentlake.llm import html, language, lines, quality, simhash, tokens, urls
 from talentlake.session import new_run_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -49,3 +49,14 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines before and dropped, and the hash of the remaining text, for every document."""
     return lines.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html.extract(_table(spark, tables_dir, "pages"))
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled two thirds."""
+    return language.identify(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "held_out", "lang_pred", "score", "spans")

@@ -16,6 +16,9 @@ from talentlake.llm.batches import split_words, text_slices
 
 SEGMENT_IDS = 1 << 20
 SAMPLE = 256
+# Text that is encoded at once, so that its repeated words are encoded once, and words kept from one such text to the next.
+ENCODED_BYTES = 16 << 20
+KNOWN_WORDS = 500_000
 SEGMENT = ("part int, segment int, doc_ids array<bigint>, n_ids long, id_bytes int, ids binary, "
            "low_bits int, low binary, high binary, samples binary")
 
@@ -73,17 +76,41 @@ def word_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
     """Encodes an array of texts: all ids in a row, and each text's count.
 
     For tokenizers that drop white space (their ids for a text are those of
-    its words in turn): every distinct word of a batch is encoded once.
+    its words in turn): every distinct word of a batch is encoded once. Where the
+    tokenizer also leaves a run of letters as one lower-case piece, plain words
+    go straight to its vocabulary model, apart from a full stop or comma.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     model = Tokenizer.from_str(tokenizer)
+    lowers = model.normalizer is not None and model.normalizer.normalize_str("Ab") == "ab"
+    plain = lowers and [p for p, _ in model.pre_tokenizer.pre_tokenize_str("ab.")] == ["ab", "."]
+    ends_of = {mark: model.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
+    known: dict[str, list[int]] = {}
+
+    def encode_words(found: list[str]) -> list[list[int]]:
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        pieces: list = [None] * len(found)
+        for i, word in enumerate(found if plain else ()):
+            mark = word[-1] if word[-1] in ".," else ""
+            core = word[:-1].lower() if mark else word.lower()
+            if core.isascii() and core.isalpha():
+                ids = known.get(core)
+                if ids is None:
+                    ids = known[core] = [token.id for token in model.model.tokenize(core)]
+                pieces[i] = ids + ends_of[mark]
+        rest = [i for i, piece in enumerate(pieces) if piece is None]
+        coded = model.encode_batch([found[i] for i in rest], add_special_tokens=False)
+        for i, piece in zip(rest, coded):
+            pieces[i] = piece.ids
+        return pieces
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, ends = split_words(texts)
         coded = words.dictionary_encode()
-        pieces = [x.ids for x in model.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        pieces = encode_words(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         flat = np.fromiter((i for piece in pieces for i in piece), np.int32, int(sizes.sum()))
         starts, index = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
@@ -141,7 +168,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], pa.schema(list(zip(row, kinds))))
 
         for batch in batches:
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "text", ENCODED_BYTES):
                 flat, sizes = encode(rows.column("text"))
                 closed = np.insert(flat, np.cumsum(sizes), end_id)
                 ids.append(closed)

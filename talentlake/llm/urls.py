@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.batches import byte_grams
+
 FEATURES = 1 << 16
 GRAMS = (2, 3, 4, 5)
 # Labelled URLs that training reads at most, those with the smallest hashes.
@@ -53,22 +55,9 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 def gram_features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of host and path: feature numbers, and the row of each. Digits count as one."""
     marked = [pc.binary_join_element_wise("^", hosts, "$", ""), pc.binary_join_element_wise("/", paths, "$", "")]
-    features, rows = [], []
-    for kind, texts in enumerate(marked):
-        lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-        row = np.repeat(np.arange(len(texts)), lengths)
-        flat = np.frombuffer("".join(texts.to_pylist()).encode("utf-8"), np.uint8).astype(np.uint64)
-        flat = np.where((flat >= 48) & (flat <= 57), np.uint64(48), flat)
-        for n in GRAMS:
-            if len(flat) >= n:
-                value = np.full(len(flat) - n + 1, kind + 1, np.uint64)
-                for i in range(n):
-                    value = value * np.uint64(0x100000001B3) + flat[i:len(flat) - n + 1 + i]
-                inside = row[:len(value)] == row[n - 1:]
-                mixed = (value ^ value >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)
-                features.append((mixed[inside] % np.uint64(FEATURES)).astype(np.int64))
-                rows.append(row[:len(value)][inside])
-    return np.concatenate(features), np.concatenate(rows)
+    found = [byte_grams(pc.replace_substring_regex(texts, "[0-9]", "0"), GRAMS, FEATURES, kind)
+             for kind, texts in enumerate(marked)]
+    return np.concatenate([f for f, _ in found]), np.concatenate([r for _, r in found])
 
 
 def fit(hosts: pa.Array, paths: pa.Array, blocked: np.ndarray, rounds: int = 200) -> np.ndarray:
