@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import html, language, lines, quality, simhash, tokens, urls
+from talentlake.llm import benchmarks, html, language, lines, packing, quality, simhash, tokens, urls
 from talentlake.session import new_run_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -60,3 +60,13 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled two thirds."""
     return language.identify(_table(spark, tables_dir, "documents")).select(
         "doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its alignment score."""
+    return benchmarks.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 words."""
+    return packing.pack(_table(spark, tables_dir, "documents"))
