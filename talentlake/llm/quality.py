@@ -149,4 +149,6 @@ def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` that pass the policy, with their own columns."""
     # The text is judged in the row's own pass: no join back on an id that may repeat or be null.
     judged = judge(docs.select(F.struct("*").alias("doc_id"), F.col("text")), policy)
-    return judged.where("kept").select("doc_id.*")
+    # The row number keeps Spark from moving the filter below the measurements, which would repeat them in it.
+    numbered = judged.withColumn("row", F.monotonically_increasing_id())
+    return numbered.where("kept AND row >= 0").select("doc_id.*")

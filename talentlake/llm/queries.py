@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import benchmarks, html, language, lines, packing, quality, simhash, tokens, urls
+from talentlake.llm import benchmarks, html, language, lines, packing, quality, simhash, tokens, toxicity, urls
 from talentlake.session import new_run_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -70,3 +70,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2048 words."""
     return packing.pack(_table(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled two thirds."""
+    return toxicity.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")).select(
+        "doc_id", "held_out", "score", "predicted")

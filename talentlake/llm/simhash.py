@@ -222,3 +222,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
         "fingerprint", F.when(F.col("linked"), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id"))
     return prints.join(ids, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the document with the smallest ``doc_id``.
+
+    Of several rows with that id one stays. Rows without a ``doc_id`` stay.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    found = near_duplicates(docs, shingle_words, radius).where("doc_id IS NOT NULL")
+    ids = stored(found.groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.min("component_id").alias("component_id")).where("component_id = doc_id"), "kept_ids")
+    once = docs.join(ids.where("rows = 1").select("doc_id"), "doc_id", "left_semi").select(*columns)
+    repeated = docs.join(ids.where("rows > 1").select("doc_id"), "doc_id", "left_semi").select(*columns)
+    return once.unionAll(repeated.dropDuplicates(["doc_id"])).unionAll(docs.where("doc_id IS NULL"))
