@@ -18,7 +18,7 @@ GRAMS, GRAM_BUCKETS, WORD_BUCKETS = (3, 4, 5), 1 << 15, 1 << 14
 WIDTH, HIDDEN = 8, 8
 WINDOW, STRIDE = 24, 12
 # Labelled documents of each kind, and bytes of each, that training reads at most.
-TRAINING_DOCS, TRAINING_BYTES = 3_000, 20_000
+TRAINING_DOCS, TRAINING_BYTES = 2_000, 10_000
 STEPS, BATCH, RATE = 400, 256, 0.01
 WINDOWS_AT_ONCE = 8192
 TOXIC_FROM = 0.7
