@@ -147,7 +147,7 @@ def utc_timestamp(text: str) -> Column:
     return F.lit(f"{text} UTC").cast("timestamp")
 
 
-PERIOD_PATTERN = r"^Q([1-4])-([0-9]{4})$"
+PERIOD_PATTERN = r"^Q([1-4])-([0-9]{4})\z"
 
 
 def period_year(period: ColumnLike) -> Column:

@@ -384,9 +384,9 @@ def load_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per-file ledger of the five bulk loads."""
+    """Per-file ledger of the five bulk loads; the warehouse folder is new, so it holds this run only."""
     wh = _bulk_csv(spark, root, list(ingest.LOAD_SPECS), "load_history")
-    return ingest.load_history(wh.ledger(), since=ingest.hours_ago(1))
+    return ingest.load_history(wh.ledger())
 
 
 # ---------------------------------------------------------------------------

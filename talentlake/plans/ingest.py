@@ -363,14 +363,16 @@ def load_history(ledger: DataFrame, loaders: list[str] | None = None, table_name
     return led.select("table_name", "file_path", "rows_parsed", "rows_loaded", "error_count", "status")
 
 
-def load_summary(ledger: DataFrame) -> DataFrame:
-    """Per RAW table: files loaded, rows parsed, loaded and rejected, from ledger rows."""
-    g = ledger.groupBy("table_name").agg(F.count(F.lit(1)).alias("files_loaded"),
-                                         F.sum("rows_parsed").alias("rows_parsed"),
-                                         F.sum("rows_loaded").alias("rows_loaded"))
-    return g.select("table_name", F.col("files_loaded").cast("long"), F.col("rows_parsed").cast("long"),
-                    F.col("rows_loaded").cast("long"),
-                    (F.col("rows_parsed") - F.col("rows_loaded")).cast("long").alias("rows_rejected"))
+def load_summary(ledger: DataFrame, tables: list[str]) -> DataFrame:
+    """One row per RAW table of ``tables``, also without files: files loaded, rows parsed, loaded and rejected."""
+    loads = ledger.groupBy("table_name").agg(F.count(F.lit(1)).alias("files_loaded"),
+                                             F.sum("rows_parsed").alias("rows_parsed"),
+                                             F.sum("rows_loaded").alias("rows_loaded"))
+    names = ledger.sparkSession.createDataFrame([(name,) for name in tables], "table_name string")
+    counts = names.join(loads, "table_name", "left").select(
+        "table_name", *(F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("files_loaded", "rows_parsed", "rows_loaded")))
+    return counts.withColumn("rows_rejected", F.col("rows_parsed") - F.col("rows_loaded"))
 
 
 def record_json_landing(warehouse: Warehouse, files: DataFrame, pattern: str, documents: DataFrame,

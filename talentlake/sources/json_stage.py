@@ -35,7 +35,9 @@ def _single_value(text: Column) -> Column:
     """The JSON value of ``text`` when it is exactly one value, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     one = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+    # A surplus bracket could close the array early; it cannot also close the object.
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(one & whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def documents_of(content: Column) -> Column:
@@ -44,7 +46,7 @@ def documents_of(content: Column) -> Column:
     whole = _single_value(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     parsed = F.transform(lines, _single_value)
-    every_line = F.forall(parsed, lambda v: v.isNotNull())
+    every_line = (F.size(parsed) > 0) & F.forall(parsed, lambda v: v.isNotNull())
     return (F.when(whole.isNotNull(), F.array(whole))
             .when(every_line, parsed))
 

@@ -29,8 +29,9 @@ NULL_TOKENS = ("NULL", "null", "N/A", "")
 # One field after its separating comma: runs of characters other than comma
 # and quote, or quoted segments (an unterminated quote runs to the end of the
 # line). Lines get a leading comma, so every match is non-empty and an empty
-# first field is not skipped.
-FIELD_PATTERN = r',((?:[^,"]|"[^"]*"?)*)'
+# first field is not skipped. The quantifiers never backtrack, so a field may
+# have any length.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"?+)*+)'
 
 
 def whole_path_match(path: Column, pattern: str) -> Column:

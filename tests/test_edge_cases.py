@@ -91,3 +91,30 @@ def test_latest_review_orders_periods_by_time(spark):
                                  PERFORMANCE_REVIEW)
     latest = {r.employeeId: (r.reviewId, r.reviewPeriod) for r in reviews.latest_review_per_employee(rows).collect()}
     assert latest == {9: (2, "Q1-2024"), 8: (5, "x")}
+
+
+def test_risk_marts_keep_alerts_of_known_employees(spark, frames):
+    # Made-up alerts: repeats multiply and unknown employees vanish.
+    alert = spark.createDataFrame([(1, 1, D("80.00"), "r", "OPEN"), (1, 1, D("80.00"), "r", "OPEN"),
+                                   (2, 2, D("10.00"), None, "RESOLVED"), (3, 99, D("90.00"), "r", "OPEN")],
+                                  ATTRITION_ALERT)
+    employee = spark.createDataFrame([(1, "Ann", None, "A", "Clerk", "ACTIVE", D("100.00"), DAY),
+                                      (2, "Bo", None, "B", "Clerk", "ACTIVE", D("200.00"), DAY)], EMPLOYEE)
+    for mart in (marts.attrition_analysis, marts.attrition_risk):
+        found = mart(employee, alert).select("employeeId", "department", "attritionScore").collect()
+        assert sorted(map(tuple, found)) == [(1, "A", D("80.00")), (1, "A", D("80.00")), (2, "B", D("10.00"))]
+
+
+def test_long_fields_and_invalid_json(spark):
+    # Made-up stage content: a very long field, quotes, surplus brackets and blank files.
+    from pyspark.sql import functions as F
+
+    from talentlake.sources.json_stage import documents_of
+    from talentlake.sources.stage import split_line
+
+    text = "x" * 20_000
+    line = spark.createDataFrame([(f'1,{text},"a, ""b""",',)], "line string").select(split_line(F.col("line"))).first()[0]
+    assert line == ["1", text, 'a, "b"', None]
+    files = ['[{"employeeId":1}]', '[{"employeeId":1}]]', '{"a":1}] trailing', " \n", '{"a":1}\n{"a":2}']
+    found = spark.createDataFrame([(f,) for f in files], "content string").select(F.size(documents_of(F.col("content"))))
+    assert [r[0] is not None and r[0] > 0 for r in found.collect()] == [True, False, False, False, True]
