@@ -166,6 +166,12 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict[str, np.nda
         model[f"bias_{way}"] = np.zeros(3 * HIDDEN, np.float32)
     model |= {k: random.normal(0, 0.3, 2 * HIDDEN).astype(np.float32) for k in ("attention", "out")}
     model |= {"out_bias": np.zeros(1, np.float32), "scale": np.array([0.0, -SHUT if not toxic.any() else SHUT])}
+    # A quarter of the texts stays out of the network's training and sets the scale.
+    tested, truly = texts, toxic
+    apart = np.arange(len(texts)) % 4 == 3
+    if all(0 < toxic[part].sum() < part.sum() for part in (apart, ~apart)):
+        tested, truly = texts.filter(pa.array(apart)), toxic[apart]
+        texts, toxic = texts.filter(pa.array(~apart)), toxic[~apart]
     words, ends = split_words(texts)
     if toxic.all() or not toxic.any() or not len(words):
         return model
@@ -237,7 +243,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict[str, np.nda
                 touched, inverse = np.unique(at_rows, return_inverse=True)
                 total = np.stack([np.bincount(inverse, values[:, d], len(touched)) for d in range(WIDTH)], axis=1)
                 update(name, total, touched)
-    model["scale"] = _scale(text_odds(texts, model), toxic)
+    model["scale"] = _scale(text_odds(tested, model), truly)
     return model
 
 
