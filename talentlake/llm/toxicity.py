@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from talentlake.llm.batches import byte_grams, split_words, text_slices
 from talentlake.llm.samples import bounded_sample, held_out
 
-GRAMS, GRAM_BUCKETS, WORD_BUCKETS = (3, 4, 5), 1 << 15, 1 << 14
+# The longer n-grams tell an insult from harmless words with the same stem.
+GRAMS, GRAM_BUCKETS, WORD_BUCKETS = (3, 4, 5, 7, 9), 1 << 15, 1 << 14
 WIDTH, HIDDEN = 8, 8
 WINDOW, STRIDE = 24, 12
 # Labelled documents of each kind, and bytes of each, that training reads at most.
