@@ -26,10 +26,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.columns import parse_day_first_date, parse_iso_date
+from talentlake.plans.storage import read_if_written
 from talentlake.schemas import RAW_SCHEMAS, TEXT_LIMITS
+from talentlake.session import new_run_dir
 from talentlake.sources.stage import data_lines, select_files, split_line, whole_path_match
 
 
@@ -227,9 +228,8 @@ class Warehouse:
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         """A table of this warehouse without its ``load`` partition column; empty if never written."""
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException:
+        df = read_if_written(self.spark, path)
+        if df is None:
             return self.spark.createDataFrame([], schema)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -258,15 +258,18 @@ class Warehouse:
         done = self.ledger().filter(F.col("loader") == loader).select("load_id").distinct().count()
         return f"{loader}-{done + 1:06d}"
 
+    def write_quarantine(self, spec: LoadSpec, loader: str, part: str, lines: DataFrame, reason: Column) -> None:
+        """Write lines that were not loaded, with the reason."""
+        lines.select(F.lit(spec.audit_name).alias("table_name"), F.lit(loader).alias("loader"), "file_path", "line_no",
+                     "line", reason.alias("reason")).write.mode("overwrite").parquet(self.path("quarantine", f"load={part}"))
+
     def write_load(self, spec: LoadSpec, loader: str, load_id: str, parsed: DataFrame,
                    outcomes: DataFrame) -> None:
         """Write accepted rows, quarantined lines and ledger rows of one load (ledger last)."""
         accepted = parsed.filter(F.col("accepted")).select(*spec.columns)
         accepted.write.mode("overwrite").parquet(self.path("raw", spec.table, f"load={load_id}"))
-        rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
-            F.lit(spec.audit_name).alias("table_name"), F.lit(loader).alias("loader"), "file_path", "line_no",
-            "line", F.col("reject_reason").alias("reason"))
-        rejected.write.mode("overwrite").parquet(self.path("quarantine", f"load={load_id}-{spec.table}"))
+        self.write_quarantine(spec, loader, f"{load_id}-{spec.table}", parsed.filter(F.col("reject_reason").isNotNull()),
+                              F.col("reject_reason"))
         ledger_rows = outcomes.select(F.lit(spec.audit_name).alias("table_name"), F.lit(loader).alias("loader"),
                                       F.lit(load_id).alias("load_id"), "file_path", "modified_at", "rows_parsed",
                                       "rows_loaded", "error_count", "status",
@@ -275,32 +278,43 @@ class Warehouse:
 
 
 def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[LoadSpec, str, str]],
-              policy: str) -> DataFrame:
+              policy: str, late_reason: str | None = None) -> DataFrame:
     """Load several tables from one scan of ``stage_lines``; return the ledger rows of these loads.
 
     ``loads`` holds (spec, loader, load id) per table. Lines are routed to
     the tables whose pattern matches their file, files already in the ledger
     for a table are skipped (ignoring the rows of the same load id, so a
     repeated load redoes its own work), each line is split once, and every
-    table writes its RAW rows, quarantine and ledger rows from that pass.
+    table writes its RAW rows, quarantine and ledger rows from that pass. The
+    split lines lie in shared storage by table, so each table reads its own.
+
+    With ``late_reason``, data lines of files already in the ledger go to the
+    quarantine under that reason; without it they are passed over.
     """
     specs = [spec for spec, _, _ in loads]
     own = [lid for _, _, lid in loads]
     routed = route_lines(stage_lines, specs).withColumn("table_name", F.upper("_table"))
     done = (warehouse.ledger().filter(~F.col("load_id").isin(*own))
-            .select("table_name", "file_path").distinct())
-    new = routed.join(done, ["table_name", "file_path"], "left_anti") \
-        .withColumn("_fields", split_line(F.col("line"), MAX_FIELDS)).persist()
-    try:
-        for spec, loader, lid in loads:
-            mine = new.filter(F.col("_table") == spec.table)
-            values, reason = typed_values(spec, F.col("_fields"))
-            typed = data_lines(mine).select("file_path", "modified_at", "line_no", "line", *values,
-                                            reason.alias("reject_reason"))
-            parsed = apply_policy(typed, policy)
-            warehouse.write_load(spec, loader, lid, parsed, file_outcomes(mine, parsed, policy))
-    finally:
-        new.unpersist()
+            .select("table_name", "file_path", F.lit(True).alias("_seen")).distinct())
+    split = routed.join(done, ["table_name", "file_path"], "left").select(
+        "file_path", "modified_at", "line_no", "line", split_line(F.col("line"), MAX_FIELDS).alias("_fields"),
+        F.coalesce("_seen", F.lit(False)).alias("_seen"), "_table")
+    if late_reason is None:
+        split = split.filter(~F.col("_seen"))
+    path = f"{new_run_dir(warehouse.spark, 'split_lines')}/lines"
+    split.write.partitionBy("_seen", "_table").parquet(path)
+    stored = warehouse.spark.read.schema(split.schema).parquet(path)
+    for spec, loader, lid in loads:
+        lines = stored.filter(F.col("_table") == spec.table)
+        mine = lines.filter(~F.col("_seen"))
+        values, reason = typed_values(spec, F.col("_fields"))
+        typed = data_lines(mine).select("file_path", "modified_at", "line_no", "line", *values,
+                                        reason.alias("reject_reason"))
+        parsed = apply_policy(typed, policy)
+        if late_reason is not None:
+            warehouse.write_quarantine(spec, loader, f"{lid}-{spec.table}-late", data_lines(lines).filter("_seen"),
+                                       F.lit(late_reason))
+        warehouse.write_load(spec, loader, lid, parsed, file_outcomes(mine, parsed, policy))
     return warehouse.ledger().filter(F.col("load_id").isin(*own))
 
 

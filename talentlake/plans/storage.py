@@ -7,11 +7,22 @@ lineage: later stages start from stored files, not from a recomputation.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.session import new_run_dir
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if no write to it has finished; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table."""
     df.write.mode(mode).parquet(path)

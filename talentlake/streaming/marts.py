@@ -10,7 +10,7 @@ employee table and replace their rows in the published snapshot, written as
 a new version per batch id (a replayed batch rewrites its own version).
 
 Attrition risk: arriving alerts are joined to the employee table, banded and
-appended to the stored mart by the exactly-once file sink.
+appended to the stored mart, one folder per batch.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.columns import ABSENT, HALF_DAY, PRESENT, count_when, exact_sum, month_start
 from talentlake.plans import marts
+from talentlake.plans.storage import read_if_written
 from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT
-from talentlake.streaming.runtime import file_stream
+from talentlake.streaming.runtime import file_stream, run_batches
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -38,9 +38,8 @@ def published_trends(spark: SparkSession, base: str, batch_id: int | None = None
     """The published attendance trends of ``batch_id`` (default: the latest), or None before any batch."""
     if batch_id is not None:
         return spark.read.parquet(_snapshot_path(base, batch_id))
-    try:
-        df = spark.read.parquet(f"{base}/snapshot")
-    except AnalysisException:
+    df = read_if_written(spark, f"{base}/snapshot")
+    if df is None:
         return None
     latest = df.agg(F.max("batch")).first()[0]
     return df.filter(F.col("batch") == latest).drop("batch")
@@ -90,13 +89,11 @@ def attendance_trends_stream(spark: SparkSession, source: str, employee: DataFra
 
 def _previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
     """The snapshot published before ``batch_id``: normally that of the batch just before it."""
-    try:
-        return spark.read.parquet(_snapshot_path(base, batch_id - 1))
-    except AnalysisException:
-        pass
-    try:
-        df = spark.read.parquet(f"{base}/snapshot")
-    except AnalysisException:
+    previous = read_if_written(spark, _snapshot_path(base, batch_id - 1))
+    if previous is not None:
+        return previous
+    df = read_if_written(spark, f"{base}/snapshot")
+    if df is None:
         return None
     earlier = df.filter(F.col("batch") < batch_id)
     latest = earlier.agg(F.max("batch")).first()[0]
@@ -107,10 +104,20 @@ def _previous_snapshot(spark: SparkSession, base: str, batch_id: int) -> DataFra
 
 def attrition_risk_stream(spark: SparkSession, source: str, employee: DataFrame, mart_path: str,
                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append risk-banded rows for alerts landing at ``source`` to the stored mart at ``mart_path``."""
+    """Append risk-banded rows for alerts landing at ``source`` to the stored mart at ``mart_path``.
+
+    Rows that the mart holds already stay. Each batch has a folder of its own
+    inside the mart, which a replayed batch rewrites; one stream feeds a mart.
+    """
     alerts = file_stream(spark, source, _nullable(ATTRITION_ALERT), max_files_per_trigger)
-    rows = marts.attrition_risk(employee, alerts)
-    rows.writeStream.format("parquet").option("path", mart_path).option("checkpointLocation", checkpoint) \
-        .outputMode("append").trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(mart_path)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        marts.attrition_risk(employee, batch).write.mode("overwrite").parquet(f"{mart_path}/appended-{batch_id:06d}")
+
+    run_batches(alerts, checkpoint, append)
+    return stored_attrition_risk(spark, mart_path)
+
+
+def stored_attrition_risk(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The stored risk mart with all rows appended to it."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(mart_path)

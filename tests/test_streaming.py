@@ -174,6 +174,31 @@ def test_pipes_run_together_equal_pipes_run_alone(spark, scratch, staged):
     assert rows_of(together.ledger().select(*outcome)) == rows_of(alone.ledger().select(*outcome))
 
 
+@pytest.mark.parametrize("per_trigger", [1, None])
+def test_files_split_over_parts_load_whole(spark, scratch, per_trigger):
+    # Made-up alert files: one good, one whose only bad row is in its second part.
+    at = dt.datetime(2025, 1, 1)
+    def lines(path, first, rows):
+        return [(path, at, first + i, line) for i, line in enumerate(rows)]
+    good, bad, land = "hr/attrition_a.csv", "hr/attrition_b.csv", f"{scratch}/stage"
+    parts = [lines(good, 1, ["header", "1,7,50.00,pay,OPEN"]) + lines(bad, 1, ["header", "3,7,50.00,pay,OPEN"]),
+             lines(good, 3, ["2,8,75.00,,OPEN"]) + lines(bad, 3, ["x,7,50.00,pay,OPEN"])]
+    schema = "file_path string, modified_at timestamp, line_no long, line string"
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(land)
+    wh, pipe = ingest.Warehouse(spark, f"{scratch}/wh"), pipes.CSV_PIPES["pipe_attrition"]
+    assert pipes.run_csv_pipe(wh, pipe, land, f"{scratch}/ck", per_trigger) == [0]
+    assert sorted(r.alertId for r in wh.raw("attrition_alert").collect()) == [1, 2]
+    outcome = {(r.file_path, r.rows_parsed, r.rows_loaded, r.status) for r in wh.ledger().collect()}
+    assert outcome == {(good, 2, 2, "LOADED"), (bad, 2, 0, "SKIPPED")}
+    # A line that comes after its file was loaded is kept in the quarantine.
+    spark.createDataFrame(lines(good, 4, ["9,9,10.00,,OPEN"]), schema).write.mode("append").parquet(land)
+    assert pipes.run_csv_pipe(wh, pipe, land, f"{scratch}/ck", per_trigger) == [1]
+    assert wh.raw("attrition_alert").count() == 2
+    late = [(r.line_no, r.reason) for r in wh.quarantine().collect() if r.file_path == good]
+    assert late == [(4, pipes.LATE_LINE)]
+
+
 def test_metadata_pipe_equals_merge_of_all_files(spark, scratch):
     root = data_dir("sf0.01")
     t = Tables(spark, root)
@@ -268,6 +293,18 @@ def test_attrition_risk_stream_appends_once(spark, scratch):
     assert rows_of(got) == rows_of(marts.attrition_risk(t.employee, t.attrition_alert))
 
 
+def test_attrition_risk_stream_keeps_stored_rows(spark, scratch):
+    t = Tables(spark, data_dir("odd"))
+    want = marts.attrition_risk(t.employee, t.attrition_alert)
+    want.write.parquet(f"{scratch}/mart")
+    t.attrition_alert.write.parquet(f"{scratch}/alerts")
+    for _ in range(2):
+        got = streaming_marts.attrition_risk_stream(spark, f"{scratch}/alerts", t.employee, f"{scratch}/mart",
+                                                    f"{scratch}/ck")
+        assert rows_of(got) == rows_of(want.unionAll(want))
+        forget_last_commit(f"{scratch}/ck")
+
+
 # ---------------------------------------------------------------------------
 # Stored marts and the incremental star schema
 # ---------------------------------------------------------------------------
