@@ -242,18 +242,14 @@ def fact_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def max_review_score(spark: SparkSession, root: str) -> DataFrame:
     """Highest review score among performance fact rows."""
-    layer = Layer(spark, job="max_review_score")
-    de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
-    return star.max_review_score(t.performance_review, t.employee, de, dd)
+    return star.max_review_score(t.performance_review, t.employee, t.department)
 
 
 def unmatched_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Attendance and review rows the star lookup drops, with the reason."""
-    layer = Layer(spark, job="unmatched_fact_rows")
-    de, dd = _dims(spark, root, layer)
     t = Tables(spark, root)
-    return star.unmatched_fact_rows(t.attendance, t.performance_review, t.employee, de, dd)
+    return star.unmatched_fact_rows(t.attendance, t.performance_review, t.employee, t.department)
 
 
 # ---------------------------------------------------------------------------
@@ -533,22 +529,23 @@ def incremental_core_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_appended long, max_key long")
 
 
-def _stored_marts(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
-    """Store both materialized marts computed on the given tables."""
+def _stored_marts(spark: SparkSession, root: str, run: str,
+                  wanted: tuple[str, ...] = ("dept_performance", "attrition_risk")) -> dict[str, DataFrame]:
+    """Store the wanted materialized marts computed on the given tables."""
     t = Tables(spark, root)
     raw = {"department": t.department, "employee": t.employee, "performance_review": t.performance_review,
            "attrition_alert": t.attrition_alert}
-    return warehouse_jobs.build_marts(raw, f"{run}/mart/v1")
+    return warehouse_jobs.build_marts(raw, f"{run}/mart/v1", wanted)
 
 
 def _refresh_marts(spark: SparkSession, root: str, job: str, marts_wanted: tuple[str, ...]):
-    """Store both marts on the old state, then refresh the wanted ones for the employee changes.
+    """Store the wanted marts on the old state, then refresh them for the employee changes.
 
     The change feed is computed once and shared by both refreshes.
     """
     t = Tables(spark, root)
     run = new_run_dir(spark, job)
-    stored = _stored_marts(spark, root, run)
+    stored = _stored_marts(spark, root, run, marts_wanted)
     feed = store(spark, job, "CHANGES", "employee_feed", employee_change_feed(spark, root))
     refreshed = Layer(spark, f"{run}/v2")
     out = {}

@@ -95,23 +95,33 @@ def fact_performance(review: DataFrame, employee: DataFrame, dim_emp: DataFrame,
     return surrogate_key(rows, FACT_PERFORMANCE_ORDER, "reviewKey", start=start).select(*FACT_PERFORMANCE_COLUMNS)
 
 
-def max_review_score(review: DataFrame, employee: DataFrame, dim_emp: DataFrame, dim_dept: DataFrame) -> DataFrame:
-    """The highest non-NULL score among performance fact rows (keys are not needed for it)."""
-    rows = performance_fact_rows(review, employee_key_lookup(employee, dim_emp, dim_dept))
+def _in_known_department(employee: DataFrame, department: DataFrame) -> DataFrame:
+    """Per employee id, ``matched``: whether one of its rows names a known department, so that the star lookup finds keys."""
+    names = department.select("departmentName").distinct()
+    return employee.join(names, F.col("department") == F.col("departmentName"), "left").groupBy("employeeId").agg(
+        F.max(F.col("departmentName").isNotNull()).alias("matched"))
+
+
+def max_review_score(review: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
+    """The highest non-NULL score among the reviews that reach the performance fact."""
+    found = _in_known_department(employee, department).filter("matched")
+    rows = review.join(found, "employeeId", "left_semi")
     return rows.agg(F.max("performanceScore").cast("decimal(3,1)").alias("max_score"))
 
 
 def unmatched_fact_rows(attendance: DataFrame, review: DataFrame, employee: DataFrame,
-                        dim_emp: DataFrame, dim_dept: DataFrame) -> DataFrame:
+                        department: DataFrame) -> DataFrame:
     """Source rows the star lookup drops, with the reason NO_EMPLOYEE or NO_DEPARTMENT."""
-    lookup_ids = employee_key_lookup(employee, dim_emp, dim_dept).select("employeeId").distinct()
-    known = employee.select("employeeId").distinct().withColumn("_known", F.lit(True))
+    found = _in_known_department(employee, department)
 
     def dropped(src: DataFrame, fact: str, id_col: str) -> DataFrame:
-        lost = src.select(id_col, "employeeId").join(lookup_ids, "employeeId", "left_anti")
-        lost = lost.join(known, "employeeId", "left")
+        # Rows without an employee id need no join; together they would be one hot key.
+        named = src.filter(F.col("employeeId").isNotNull()).join(found, "employeeId", "left") \
+            .filter(~F.coalesce("matched", F.lit(False)))
+        lost = named.select(id_col, "employeeId", "matched").unionByName(
+            src.filter(F.col("employeeId").isNull()).select(id_col, "employeeId", F.lit(None).cast("boolean").alias("matched")))
         return lost.select(F.lit(fact).alias("fact_name"), F.col(id_col).alias("source_id"), "employeeId",
-                           F.when(F.col("_known"), "NO_DEPARTMENT").otherwise("NO_EMPLOYEE").alias("reason"))
+                           F.when(F.col("matched").isNull(), "NO_EMPLOYEE").otherwise("NO_DEPARTMENT").alias("reason"))
 
     return dropped(attendance, "fact_attendance", "attendanceId") \
         .unionByName(dropped(review, "fact_performance", "reviewId"))

@@ -93,11 +93,9 @@ def stage_file_match(csv_paths: DataFrame, json_paths: DataFrame,
     ``csv_paths`` and ``json_paths`` hold one ``file_path`` column of distinct
     paths; each loader is a (name, pattern) pair.
     """
-    frames = [paths.filter(whole_path_match(F.col("file_path"), pattern))
-              .select(F.lit(name).alias("loader"), "file_path")
-              for paths, loaders in ((csv_paths, csv_loaders), (json_paths, json_loaders))
-              for name, pattern in loaders]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    def matches(paths: DataFrame, loaders: Sequence[tuple[str, str]]) -> DataFrame:
+        names = F.array_compact(F.array(*(F.when(whole_path_match(F.col("file_path"), pattern), F.lit(name))
+                                          for name, pattern in loaders)))
+        return paths.select(F.explode(names).alias("loader"), "file_path")
+
+    return matches(csv_paths, csv_loaders).unionByName(matches(json_paths, json_loaders))

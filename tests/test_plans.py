@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from talentlake import jobs
 
@@ -61,19 +60,11 @@ def no_broadcast(spark):
 
 
 @pytest.mark.parametrize("name", REPORTS + ["department_ranking", "review_trend_by_period", "absence_streaks",
-                                            "review_score_change", "unmatched_fact_rows_plan"])
+                                            "review_score_change", "unmatched_fact_rows"])
 def test_joins_stay_equi_joins_when_nothing_is_small(no_broadcast, name):
     spark = no_broadcast
     root = data_dir("sf0.01")
-    if name == "unmatched_fact_rows_plan":
-        from talentlake.plans import star
-        from talentlake.sources.tables import Tables
-        t = Tables(spark, root)
-        df = star.unmatched_fact_rows(t.attendance, t.performance_review, t.employee,
-                                      t.employee.select("employeeId", F.lit(1).cast("long").alias("employeeKey")),
-                                      t.department.select("departmentName", F.lit(1).cast("long").alias("departmentKey")))
-    else:
-        df = getattr(jobs, name)(spark, root)
+    df = getattr(jobs, name)(spark, root)
     text = plan_text(df)
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "BroadcastExchange" not in text
