@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, changes, ingest, marts, metadata, reviews, star
+from talentlake.plans import approximate, audit, changes, history, ingest, marts, metadata, reviews, staff, star
 from talentlake.plans import warehouse as warehouse_jobs
 from talentlake.plans.masking import mask_salary as _mask_salary
 from talentlake.plans.storage import Layer, store
@@ -279,6 +279,50 @@ def attendance_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.attendance_quality_report(t.attendance, t.employee)
 
 
+def clean_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct attendance rows, usable ones and quarantined ones with their reason, stored apart."""
+    t = Tables(spark, root)
+    rows = audit.clean_attendance(t.attendance, t.employee)
+    path = Layer(spark, job="clean_attendance").path("RAW", "clean_attendance")
+    outcome = F.when(F.col("reason").isNull(), "usable").otherwise("quarantined")
+    rows.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+# ---------------------------------------------------------------------------
+# Staff over time
+# ---------------------------------------------------------------------------
+
+def department_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Active headcount per department and month of the attendance span."""
+    t = Tables(spark, root)
+    return staff.department_headcount_monthly(t.department, t.employee, t.attendance)
+
+
+def employee_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance, reviews, alerts and skills of every employee side by side."""
+    t = Tables(spark, root)
+    return staff.employee_scorecard(t.employee, t.attendance, t.performance_review, t.attrition_alert,
+                                    employee_skills(spark, root))
+
+
+def department_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Joiners, leavers and transfers per department between successive employee snapshots."""
+    return staff.department_turnover(Tables(spark, root).employee_snapshots)
+
+
+def employee_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of RAW employee: started from the earlier snapshots, then extended by the newest."""
+    snapshots = Tables(spark, root).employee_snapshots
+    stored = history.EmployeeHistory(spark, f"{new_run_dir(spark, 'employee_history')}/versions")
+    newest = snapshots.agg(F.unix_micros(F.max("snapshotAt"))).first()[0]
+    is_newest = F.unix_micros("snapshotAt") == F.lit(newest)
+    stored.create(snapshots.filter(~is_newest))
+    if newest is not None:
+        stored.add(snapshots.filter(is_newest), newest)
+    return stored.read()
+
+
 # ---------------------------------------------------------------------------
 # Approximate reports
 # ---------------------------------------------------------------------------

@@ -29,7 +29,7 @@ def rows_of(df) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in df.collect())
 
 
-def duck_rows(root: str, sql: str, tables=RAW_TABLES + STAGE_TABLES + ("employee_next",)) -> Counter:
+def duck_rows(root: str, sql: str, tables=RAW_TABLES + STAGE_TABLES + ("employee_next", "employee_snapshots")) -> Counter:
     """Rows of ``sql`` run by DuckDB over the Parquet tables of ``root`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
