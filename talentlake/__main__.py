@@ -25,13 +25,15 @@ def main() -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--warehouse", help="lasting warehouse folder, for jobs that continue one")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args()
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
     spark = build_session(args.master)
-    getattr(jobs, args.job)(spark, args.tables_dir).show(args.rows, truncate=False)
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    getattr(jobs, args.job)(spark, args.tables_dir, **options).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

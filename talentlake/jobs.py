@@ -16,10 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, changes, history, ingest, marts, metadata, reviews, staff, star
+from talentlake.plans import approximate, audit, changes, history, ingest, lasting, marts, metadata, publish
+from talentlake.plans import reviews, staff, star
 from talentlake.plans import warehouse as warehouse_jobs
 from talentlake.plans.masking import mask_salary as _mask_salary
 from talentlake.plans.storage import Layer, store
+from talentlake.schemas import RAW_IDS
 from talentlake.session import new_run_dir
 from talentlake.sources import json_stage, stage
 from talentlake.sources.tables import RAW_TABLES, Tables
@@ -510,6 +512,31 @@ def _captured_log(spark: SparkSession, root: str, run: str) -> changelog.ChangeL
     return log
 
 
+CUTOFF = "2025-10-01 00:00:00"
+
+
+def raw_change_feeds(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """What RAW attendance, reviews and alerts gained from the files up to ``cutoff`` (UTC), then from the others.
+
+    Loads only add rows and each has a folder of its own, so a capture is the
+    rows of the load since the last one: the tables are not compared.
+    """
+    run = new_run_dir(spark, "raw_change_feeds")
+    wh = ingest.Warehouse(spark, f"{run}/warehouse")
+    tables = ("attendance", "performance_review", "attrition_alert")
+    logs = {t: changelog.ChangeLog(spark, f"{run}/feeds/{t}", changelog.insert_feed(t)) for t in tables}
+    staged = Tables(spark, root).stage_lines
+    for capture, lines in enumerate((lasting.landed_by(staged, cutoff), staged), start=1):
+        loads = {t: f"bulk_{t}-{capture:06d}" for t in tables}
+        ingest.load_many(wh, lines, [(ingest.LOAD_SPECS[t], f"bulk_{t}", loads[t]) for t in tables], "continue")
+        for t in tables:
+            logs[t].capture(wh.raw_load(t, loads[t]).withColumn("_action", F.lit("INSERT")), str(capture))
+    frames = [changelog.consume_all(logs[t], f"{run}/consumers/{t}", f"{run}/delivered/{t}").select(
+        F.col("capture").cast("int").alias("capture_no"), F.lit(t).alias("table_name"), F.col(RAW_IDS[t]).alias("row_id"),
+        "employeeId", "_action") for t in tables]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def employee_inserts(spark: SparkSession, root: str) -> DataFrame:
     """INSERT rows of the employee change feed, delivered once by a checkpointed consumer."""
     run = new_run_dir(spark, "employee_inserts")
@@ -627,6 +654,40 @@ def refresh_materialized_marts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def publish_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Register six live views and two stored marts by name; report their sizes."""
+    views = {
+        "VW_EMPLOYEE_PROFILE": employee_profile, "VW_DEPARTMENT_KPI": department_kpi,
+        "VW_EMPLOYEE_SKILLS": employee_skills, "VW_EMPLOYEE_PERFORMANCE": employee_performance,
+        "VW_ATTENDANCE_TRENDS": attendance_trends, "VW_ATTRITION_ANALYSIS": attrition_analysis,
+    }
+    stored = {"DT_DEPT_PERFORMANCE": dept_performance, "DT_ATTRITION_RISK": attrition_risk}
+    publish.publish({name: job(spark, root) for name, job in (views | stored).items()})
+    return publish.mart_sizes(spark, dict.fromkeys(views, "VIEW") | dict.fromkeys(stored, "TABLE"))
+
+
+def _lasting_warehouse(spark: SparkSession, root: str, folder: str | None) -> lasting.LastingWarehouse:
+    wh = lasting.LastingWarehouse(spark, folder or new_run_dir(spark, "lasting_warehouse"))
+    wh.start(_raw(spark, root))
+    return wh
+
+
+def refresh_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """One refresh of the warehouse in folder ``warehouse`` (started from the given RAW tables): rows before and after."""
+    t = Tables(spark, root)
+    report = _lasting_warehouse(spark, root, warehouse).refresh_report(t.stage_lines, t.metadata_files)
+    return spark.createDataFrame(report, lasting.REFRESH_REPORT)
+
+
+def warehouse_refresh_cycles(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Two refreshes of one warehouse: with the stage files up to ``cutoff`` (UTC), then with all files."""
+    t = Tables(spark, root)
+    wh = _lasting_warehouse(spark, root, None)
+    report = wh.refresh_report(lasting.landed_by(t.stage_lines, cutoff), lasting.landed_by(t.metadata_files, cutoff))
+    report += wh.refresh_report(t.stage_lines, t.metadata_files)
+    return spark.createDataFrame(report, lasting.REFRESH_REPORT)
+
+
 # ---------------------------------------------------------------------------
 # Pipes and streams
 # ---------------------------------------------------------------------------
@@ -686,7 +747,7 @@ def refresh_all_pipes(wh: ingest.Warehouse, root: str, state: str, employee: Dat
                             f"{state}/{pipes.METADATA_PIPE}")
 
 
-def pipe_status(spark: SparkSession, root: str, cutoff: str = "2025-10-01 00:00:00") -> DataFrame:
+def pipe_status(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """Backlog of each pipe at a cut-off time (UTC)."""
     t = Tables(spark, root)
     return pipes.pipe_status(t.stage_lines, t.metadata_files, cutoff)

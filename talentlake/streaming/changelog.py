@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from talentlake.schemas import EMPLOYEE
+from talentlake.plans.storage import read_if_written
+from talentlake.schemas import EMPLOYEE, RAW_SCHEMAS
 from talentlake.streaming.runtime import file_stream, run_batches
 
 EMPLOYEE_FEED = T.StructType(
@@ -22,6 +23,12 @@ EMPLOYEE_FEED = T.StructType(
     + [T.StructField("_action", T.StringType()), T.StructField("_is_update", T.BooleanType())])
 
 
+def insert_feed(table: str) -> T.StructType:
+    """Feed of a RAW table that only grows: all its columns and the action."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in RAW_SCHEMAS[table].fields]
+                        + [T.StructField("_action", T.StringType())])
+
+
 class ChangeLog:
     """Captured change feeds under ``path``, partitioned by capture name."""
 
@@ -35,15 +42,14 @@ class ChangeLog:
 
         A stored capture is never rewritten: its files would look new to the
         consumers' file streams and be delivered again. A capture whose write
-        failed has no committed files and is written again.
+        failed is written again; consumers run once it is stored.
         """
-        path = f"{self.path}/capture={name}"
-        try:
-            self.spark.read.parquet(path).schema
+        # The marker is written last, so that a write that stopped half-way doesn't pass for a stored capture.
+        marker = f"{self.path}-captured/capture={name}"
+        if read_if_written(self.spark, marker) is not None:
             return False
-        except AnalysisException:
-            pass
-        feed.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        feed.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/capture={name}")
+        self.spark.range(1).write.mode("overwrite").parquet(marker)
         return True
 
     def stream(self) -> DataFrame:
@@ -82,3 +88,9 @@ def consume_inserts(log: ChangeLog, checkpoint: str, outbox: Outbox) -> DataFram
 
     delivered = run_batches(log.stream(), checkpoint, handle)
     return outbox.read(delivered)
+
+
+def consume_all(log: ChangeLog, checkpoint: str, path: str) -> DataFrame:
+    """Deliver all rows of captures not yet consumed, with the name of their ``capture``."""
+    outbox = Outbox(log.spark, path, T.StructType([*log.schema.fields, T.StructField("capture", T.StringType())]))
+    return outbox.read(run_batches(log.stream(), checkpoint, outbox.write))
