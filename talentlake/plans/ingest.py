@@ -22,13 +22,14 @@ half-way is repeated into the same folders rather than appended twice.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlake.functions.columns import parse_day_first_date, parse_iso_date
-from talentlake.plans.storage import read_if_written
+from talentlake.plans.storage import read_if_written, side_by_side
 from talentlake.schemas import RAW_SCHEMAS, TEXT_LIMITS
 from talentlake.session import new_run_dir
 from talentlake.sources.stage import data_lines, select_files, split_line, whole_path_match
@@ -304,7 +305,8 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
     path = f"{new_run_dir(warehouse.spark, 'split_lines')}/lines"
     split.write.partitionBy("_seen", "_table").parquet(path)
     stored = warehouse.spark.read.schema(split.schema).parquet(path)
-    for spec, loader, lid in loads:
+
+    def load(spec: LoadSpec, loader: str, lid: str) -> None:
         lines = stored.filter(F.col("_table") == spec.table)
         mine = lines.filter(~F.col("_seen"))
         values, reason = typed_values(spec, F.col("_fields"))
@@ -315,6 +317,8 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
             warehouse.write_quarantine(spec, loader, f"{lid}-{spec.table}-late", data_lines(lines).filter("_seen"),
                                        F.lit(late_reason))
         warehouse.write_load(spec, loader, lid, parsed, file_outcomes(mine, parsed, policy))
+
+    side_by_side(*(partial(load, *one) for one in loads))
     return warehouse.ledger().filter(F.col("load_id").isin(*own))
 
 

@@ -7,6 +7,9 @@ lineage: later stages start from stored files, not from a recomputation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +32,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def side_by_side(*steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time, so that small writes share the cluster; the first error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(step) for step in steps]:
+            running.result()
+
+
 class Layer:
     """A set of layer folders (RAW, CORE, MART, ...) under one run folder."""
 
