@@ -15,13 +15,15 @@ from talentlake.llm.batches import split_words, text_slices
 SEED_WORDS = 3
 # Items that are held in memory at once; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 10_000
-# A seed in more than this share of the documents is left out, unless half of its item's seeds are as frequent.
-COMMON_SHARE = 0.001
 MATCH, OTHER = 2, -1
 # Share of the best possible alignment score from which a passage counts as a copy of the item.
 MIN_SCORE = 0.5
 MARGIN = 8
 ALIGNED_AT_ONCE = 2048
+# Places of shared seeds that are held at once; a phrase of very many items has one for each of them.
+PLACES_AT_ONCE = 1 << 20
+# Columns of the table of words that an item holds; words that share one only let more passages be aligned.
+WORD_FLAGS = 1024
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -47,8 +49,10 @@ class Items:
         order = np.argsort(keys, kind="stable")
         self.place = place[order]
         self.item = np.searchsorted(self.ends, self.place, side="right") - 1
-        self.keys, self.first, self.seed = np.unique(keys[order], return_index=True, return_inverse=True)
+        self.keys, self.first = np.unique(keys[order], return_index=True)
         self.times = np.diff(np.append(self.first, len(order)))
+        self.holds = np.zeros((len(ids), WORD_FLAGS), bool)
+        self.holds[np.repeat(np.arange(len(ids)), np.diff(self.ends)), self.words % WORD_FLAGS] = True
 
     def seeds(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Seed keys within texts, and where each starts; words outside the vocabulary (-1) make none."""
@@ -72,12 +76,10 @@ class Items:
         hit = self.keys[seed] == keys if len(self.keys) else np.zeros(len(keys), bool)
         return words, ends, seed[hit], place[hit]
 
-    def rare(self, documents: np.ndarray, total: int) -> np.ndarray:
-        """Which seeds to search for, given how many documents hold each."""
-        own = documents[self.seed]
-        half = np.array([np.median(own[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.ids))])
-        wanted = own <= np.maximum(half[self.item], COMMON_SHARE * total)
-        return np.bincount(self.seed, wanted, len(self.keys)) > 0
+    def may_match(self, item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """Which passages hold enough words of their item to reach MIN_SCORE in any order; the others can't."""
+        shared = (self.holds[item[:, None], passages % WORD_FLAGS] & (passages >= 0)).sum(axis=1)
+        return shared >= MIN_SCORE * (self.ends[item + 1] - self.ends[item])
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,24 +103,34 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
-def _matches(items: Items, wanted: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _passages(items: Items, ends: np.ndarray, seed: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
+    """Document, item and diagonal wherever they share a seed; places on nearly the same diagonal are one passage."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(items.times[seed]) // PLACES_AT_ONCE)) + 1
+    for seed, place in zip(np.split(seed, cuts), np.split(place, cuts)):
+        times = items.times[seed]
+        entry = np.repeat(items.first[seed] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+        item, place = items.item[entry], np.repeat(place, times)
+        doc = np.searchsorted(ends, place, side="right") - 1
+        start = place - (items.place[entry] - items.ends[item])
+        if len(doc):
+            yield np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0)
+
+
+def _matches(items: Items, rows: pa.RecordBatch) -> pa.RecordBatch:
     words, ends, seed, place = items.read(rows.column("text"))
-    seed, place = seed[wanted[seed]], place[wanted[seed]]
-    # Each seed pairs its place with every item that has it; pairs on nearly the same diagonal are one passage.
-    times = items.times[seed]
-    entry = np.repeat(items.first[seed] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    item, place = items.item[entry], np.repeat(place, times)
-    doc = np.searchsorted(ends, place, side="right") - 1
-    start = place - (items.place[entry] - items.ends[item])
-    pairs = np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0) if len(doc) else np.empty((0, 3), int)
     found = {}
-    for at in range(0, len(pairs), ALIGNED_AT_ONCE):
-        doc, item, start = pairs[at:at + ALIGNED_AT_ONCE].T
+    for pairs in (some[at:at + ALIGNED_AT_ONCE] for some in _passages(items, ends, seed, place)
+                  for at in range(0, len(some), ALIGNED_AT_ONCE)):
+        doc, item, start = pairs.T
         length = items.ends[item + 1] - items.ends[item]
         first = np.maximum(start * MARGIN - MARGIN, ends[doc])
         place = first[:, None] + np.arange(length.max() + 3 * MARGIN)
         inside = place < np.minimum(ends[doc + 1], start * MARGIN + length + 2 * MARGIN)[:, None]
         passage = np.where(inside, words[np.minimum(place, len(words) - 1)], -1)
+        near = items.may_match(item, passage)
+        if not near.any():
+            continue
+        doc, item, length, first, passage = doc[near], item[near], length[near], first[near], passage[near]
         place = items.ends[item][:, None] + np.arange(length.max())
         text = np.where(place < items.ends[item + 1][:, None], items.words[np.minimum(place, len(items.words) - 1)], -2)
         score, end = align(passage, text)
@@ -137,49 +149,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``last_word`` for each test item found in a document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are not read. Rare runs of three words lead from
-    documents to items; the passage around each is aligned with the item, word
-    by word and without case or punctuation, so edited copies score too. ``score``
-    is the share of the best possible alignment, 0.5 to 1; ``last_word`` is where
+    ``text``; other columns are not read. Every run of three words that a document
+    shares with an item, however common, leads to a passage that is aligned with
+    the item, word by word and without case or punctuation, so edited copies
+    score too. ``score`` is the share of the best possible alignment, 0.5 to 1; ``last_word`` is where
     the passage ends, counting words that have a letter or digit. Null and empty
     texts, and items of under three words, give no rows; repeated rows of either
     table give repeated ones.
     """
-    total = docs.count()
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     numbered = benchmark.select(F.col("item_id").cast("long"), "text",
                                 F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)).alias("block"))
-    found = [_find_block(texts, numbered.where(F.col("block") == block), total) for block in range(blocks)]
+    found = [_find_block(texts, numbered.where(F.col("block") == block)) for block in range(blocks)]
     leaks = found[0]
     for more in found[1:]:
         leaks = leaks.unionAll(more)
     return leaks
 
 
-def _find_block(texts: DataFrame, block: DataFrame, total: int) -> DataFrame:
+def _find_block(texts: DataFrame, block: DataFrame) -> DataFrame:
     rows = block.select("item_id", "text").toArrow()
     items = Items(rows.column("item_id").to_pylist(), pa.array(rows.column("text").to_pylist(), pa.string()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(items.keys), np.int64)
-        for batch in batches:
-            for rows in text_slices(batch, "text"):
-                _, ends, seed, place = items.read(rows.column("text"))
-                doc = np.searchsorted(ends, place, side="right") - 1
-                held += np.bincount(np.unique(doc * len(held) + seed) % max(1, len(held)), minlength=len(held))
-        used = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], ["seed", "n"])
-
-    counted = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    documents = np.zeros(len(items.keys), np.int64)
-    documents[counted.column("seed").to_numpy()] = counted.column("n").to_numpy()
-    wanted = items.rare(documents, total)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                yield _matches(items, wanted, rows)
+                yield _matches(items, rows)
 
     return texts.mapInArrow(search, "doc_id long, item_id long, score double, last_word long")
 

@@ -188,6 +188,17 @@ def test_edited_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+@pytest.mark.parametrize("copies", [1, 60])
+def test_items_with_every_fifth_word_replaced_are_found(spark, copies):
+    item = prose(50, 40)
+    edited = " ".join("changed" if i % 5 == 4 else word for i, word in enumerate(item.split()))
+    table = [(i, f"{prose(100 + i, 50)} {edited if i < copies else ''} {prose(300 + i, 50)}") for i in range(100)]
+    found = benchmarks.find_leaks(spark.createDataFrame(table, "doc_id long, text string"),
+                                  spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(copies))
+    assert all(0.7 <= r.score < 0.8 for r in found)
+
+
 def test_bins_are_full_and_free_of_conflicts(spark, docs):
     made_up = spark.createDataFrame([(i, f"t{i % 40}", "s" if i % 2 else f"s{i % 9}", i % 37 + 1) for i in range(600)],
                                     "doc_id long, text string, source string, size int")
