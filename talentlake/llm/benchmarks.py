@@ -19,7 +19,8 @@ MATCH, OTHER = 2, -1
 # Share of the best possible alignment score from which a passage counts as a copy of the item.
 MIN_SCORE = 0.5
 MARGIN = 8
-ALIGNED_AT_ONCE = 2048
+# Passages that are aligned at once, and the words that they may hold together.
+ALIGNED_AT_ONCE, WORDS_AT_ONCE = 2048, 1 << 20
 # Places of shared seeds that are held at once; a phrase of very many items has one for each of them.
 PLACES_AT_ONCE = 1 << 20
 # Columns of the table of words that an item holds; words that share one only let more passages be aligned.
@@ -89,10 +90,12 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
     pairs advance together, one item word at a time.
     """
     count, width = passages.shape
-    step = np.arange(width, dtype=np.int16)
-    row, best, end = (np.zeros(s, np.int16) for s in ((count, width + 1), count, count))
+    # The largest number is a full score and one for each word of the passage.
+    kind = np.int16 if MATCH * items.shape[1] + width <= np.iinfo(np.int16).max else np.int32
+    step = np.arange(width, dtype=kind)
+    row, best, end = (np.zeros(s, kind) for s in ((count, width + 1), count, count))
     for word in items.T:
-        score = np.where(passages == word[:, None], MATCH, OTHER).astype(np.int16)
+        score = np.where(passages == word[:, None], MATCH, OTHER).astype(kind)
         value = np.maximum(np.maximum(row[:, :-1] + score, row[:, 1:] + OTHER), 0)
         # A gap in the item runs to the right: the best start so far, less one for each word.
         value = np.maximum.accumulate(value - OTHER * step, axis=1) + OTHER * step
@@ -104,7 +107,10 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _passages(items: Items, ends: np.ndarray, seed: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
-    """Document, item and diagonal wherever they share a seed; places on nearly the same diagonal are one passage."""
+    """Document, item and diagonal wherever they share a seed, in parts that fit in memory, longest items first.
+
+    Places on nearly the same diagonal are one passage.
+    """
     cuts = np.flatnonzero(np.diff(np.cumsum(items.times[seed]) // PLACES_AT_ONCE)) + 1
     for seed, place in zip(np.split(seed, cuts), np.split(place, cuts)):
         times = items.times[seed]
@@ -112,15 +118,20 @@ def _passages(items: Items, ends: np.ndarray, seed: np.ndarray, place: np.ndarra
         item, place = items.item[entry], np.repeat(place, times)
         doc = np.searchsorted(ends, place, side="right") - 1
         start = place - (items.place[entry] - items.ends[item])
-        if len(doc):
-            yield np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0)
+        pairs = np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0) if len(doc) else np.empty((0, 3), int)
+        length = np.diff(items.ends)[pairs[:, 1]]
+        order = np.argsort(-length, kind="stable")
+        pairs, length, at = pairs[order], length[order], 0
+        while at < len(pairs):
+            count = min(ALIGNED_AT_ONCE, max(1, WORDS_AT_ONCE // int(length[at] + 3 * MARGIN)))
+            yield pairs[at:at + count]
+            at += count
 
 
 def _matches(items: Items, rows: pa.RecordBatch) -> pa.RecordBatch:
     words, ends, seed, place = items.read(rows.column("text"))
     found = {}
-    for pairs in (some[at:at + ALIGNED_AT_ONCE] for some in _passages(items, ends, seed, place)
-                  for at in range(0, len(some), ALIGNED_AT_ONCE)):
+    for pairs in _passages(items, ends, seed, place):
         doc, item, start = pairs.T
         length = items.ends[item + 1] - items.ends[item]
         first = np.maximum(start * MARGIN - MARGIN, ends[doc])

@@ -199,6 +199,12 @@ def test_items_with_every_fifth_word_replaced_are_found(spark, copies):
     assert all(0.7 <= r.score < 0.8 for r in found)
 
 
+def test_very_long_texts_are_aligned_whole():
+    text = np.arange(17_000)[None, :]
+    score, end = benchmarks.align(text, text)
+    assert (score[0], end[0]) == (benchmarks.MATCH * 17_000, 16_999)
+
+
 def test_bins_are_full_and_free_of_conflicts(spark, docs):
     made_up = spark.createDataFrame([(i, f"t{i % 40}", "s" if i % 2 else f"s{i % 9}", i % 37 + 1) for i in range(600)],
                                     "doc_id long, text string, source string, size int")
