@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentlake.llm.simhash import near_duplicates
+from talentlake.llm.storage import stored
+
 # Rows that one task packs; each task has bins of its own, so at most its last bins are left partly filled.
 ROWS_PER_TASK = 50_000
 WORD_GAP = r"[\x20\x09-\x0D]+"
@@ -143,3 +146,14 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4, length: Col
             .repartition(tasks, F.xxhash64("doc_id", "piece", "cluster"))
             .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
             .mapInArrow(run, "bin_id long, start int, length int, doc_id long, piece long"))
+
+
+def pack_near_copies_apart(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
+    """Like ``pack``, but a bin holds no two near duplicates either, as ``simhash.near_duplicates`` links them."""
+    # Documents are told apart by id and text, as neither needs to be unique.
+    key = F.xxhash64("doc_id", "text").alias("key")
+    found = near_duplicates(docs.where("text IS NOT NULL").select(key.alias("doc_id"), "text"))
+    clusters = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("cluster"))
+    sized = docs.select("doc_id", "source", word_length().alias("words"), F.when(F.col("text").isNotNull(), key).alias("key"))
+    clustered = stored(sized.join(clusters, "key", "left").drop("key"), "clustered")
+    return pack(clustered, capacity, per_source, F.col("words"), F.col("cluster"))

@@ -68,8 +68,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every document in training sequences of 2048 words."""
-    return packing.pack(_table(spark, tables_dir, "documents"))
+    """The place of every document in training sequences of 2048 words, near duplicates apart."""
+    return packing.pack_near_copies_apart(_table(spark, tables_dir, "documents"))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from talentlake.llm import (benchmarks, components, html, language, lines, packing, quality, simhash, tokens,
+from talentlake.llm import (benchmarks, components, html, language, lines, packing, quality, queries, simhash, tokens,
                             toxicity, urls)
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
@@ -217,6 +217,19 @@ def test_bins_are_full_and_free_of_conflicts(spark, docs):
     assert {r.doc_id: r.n for r in pieces}[1] == 401
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    # Made-up copies that differ in white space or in the last word, repeated ids and null texts.
+    text = prose(70, 400)
+    table = [(1, text, "a"), (2, text.replace(" ", "  ", 1), "b"), (3, text + " end", "c"), (3, prose(71, 30), "d"),
+             (4, None, "e"), (5, None, "f"), (None, text, "g"), (None, prose(72, 30), "h"), (6, prose(73, 30), "i"), (6, prose(73, 30), "j")]
+    spark.createDataFrame(table, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    placed = queries.sequence_packing(spark, scratch).collect()
+    assert len(placed) == len(table)
+    long = [r.bin_id for r in placed if r.length > 400]
+    assert len(long) == len(set(long)) == 4
+    assert len({r.bin_id for r in placed if r.doc_id == 6}) == 2 and len({r.bin_id for r in placed}) == 4
+
+
 def test_toxic_words_are_learned_from_labelled_texts():
     # Made-up insults of one stem among the words that all texts share, as in a language.
     random = np.random.default_rng(1)
