@@ -20,7 +20,7 @@ TRAINING_DOCS = 20_000
 # What a change of language between two words costs, in the log scale of the word scores.
 SWITCH_PENALTY = 12.0
 SLICE_BYTES = 16 << 20
-# Scripts by code point ranges, as character classes. Words of none of them count as "other".
+# Scripts by code point ranges, as character classes.
 SCRIPTS = {
     "latin": "A-Za-z\u00AA\u00BA\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u1E00-\u1EFF",
     "greek": "\u0370-\u03FF\u1F00-\u1FFF",
@@ -33,7 +33,24 @@ SCRIPTS = {
     "han": "\u3400-\u4DBF\u4E00-\u9FFF",
     "hangul": "\uAC00-\uD7AF\u1100-\u11FF",
 }
-OTHER_SCRIPT, NO_LETTER = len(SCRIPTS), len(SCRIPTS) + 1
+# The other scripts by their Unicode names. Letters of none of all these, such as modifiers, count as "other".
+MORE_SCRIPTS = (
+    "Adlam Ahom Anatolian_Hieroglyphs Armenian Avestan Balinese Bamum Bassa_Vah Batak Bengali Bhaiksuki Bopomofo "
+    "Brahmi Braille Buginese Buhid Canadian_Aboriginal Carian Caucasian_Albanian Chakma Cham Cherokee Chorasmian "
+    "Coptic Cuneiform Cypriot Cypro_Minoan Deseret Dives_Akuru Dogra Duployan Egyptian_Hieroglyphs Elbasan Elymaic "
+    "Ethiopic Georgian Glagolitic Gothic Grantha Gujarati Gunjala_Gondi Gurmukhi Hanifi_Rohingya Hanunoo Hatran "
+    "Imperial_Aramaic Inscriptional_Pahlavi Inscriptional_Parthian Javanese Kaithi Kannada Kawi Kayah_Li Kharoshthi "
+    "Khitan_Small_Script Khmer Khojki Khudawadi Lao Lepcha Limbu Linear_A Linear_B Lisu Lycian Lydian Mahajani "
+    "Makasar Malayalam Mandaic Manichaean Marchen Masaram_Gondi Medefaidrin Meetei_Mayek Mende_Kikakui "
+    "Meroitic_Cursive Meroitic_Hieroglyphs Miao Modi Mongolian Mro Multani Myanmar Nabataean Nag_Mundari Nandinagari "
+    "New_Tai_Lue Newa Nko Nushu Nyiakeng_Puachue_Hmong Ogham Ol_Chiki Old_Hungarian Old_Italic Old_North_Arabian "
+    "Old_Permic Old_Persian Old_Sogdian Old_South_Arabian Old_Turkic Old_Uyghur Oriya Osage Osmanya Pahawh_Hmong "
+    "Palmyrene Pau_Cin_Hau Phags_Pa Phoenician Psalter_Pahlavi Rejang Runic Samaritan Saurashtra Sharada Shavian "
+    "Siddham SignWriting Sinhala Sogdian Sora_Sompeng Soyombo Sundanese Syloti_Nagri Syriac Tagalog Tagbanwa Tai_Le "
+    "Tai_Tham Tai_Viet Takri Tamil Tangsa Tangut Telugu Thaana Tibetan Tifinagh Tirhuta Toto Ugaritic Vai Vithkuqi "
+    "Wancho Warang_Citi Yezidi Yi Zanabazar_Square").split()
+OTHER_SCRIPT = len(SCRIPTS) + len(MORE_SCRIPTS)
+NO_LETTER = OTHER_SCRIPT + 1
 
 
 @dataclass
@@ -46,10 +63,18 @@ class LanguageModel:
 
 
 def scripts_of(words: pa.Array) -> np.ndarray:
-    """The number of the first script in SCRIPTS that a word has letters of."""
+    """The number of the first script in SCRIPTS that a word has letters of, or else that of its first letter."""
     found = np.where(pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False), OTHER_SCRIPT, NO_LETTER)
     for number, ranges in reversed(list(enumerate(SCRIPTS.values()))):
         found[pc.match_substring_regex(words, f"[{ranges}]").to_numpy(zero_copy_only=False)] = number
+    rest = np.flatnonzero(found == OTHER_SCRIPT)
+    if len(rest):
+        first = pc.extract_regex(words.take(pa.array(rest)), r"(?P<letter>[^\P{L}\p{Common}\p{Inherited}])")
+        letters = pc.fill_null(pc.struct_field(first, "letter"), "").dictionary_encode()
+        script = np.full(len(letters.dictionary), OTHER_SCRIPT)
+        for number, name in enumerate(MORE_SCRIPTS, len(SCRIPTS)):
+            script[pc.match_substring_regex(letters.dictionary, rf"\p{{{name}}}").to_numpy(zero_copy_only=False)] = number
+        found[rest] = script[letters.indices.to_numpy()]
     return found
 
 
@@ -101,8 +126,8 @@ def word_scores(words: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.n
     grams, rows = byte_grams(_marked(words), GRAMS, BUCKETS)
     scores = np.stack([np.bincount(rows, model.grams[grams, k], len(words)) for k in range(len(model.languages))], axis=1)
     allowed = model.scripts[script]
-    scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, -1e4)
-    scores[script >= OTHER_SCRIPT] = 0
+    scores = np.where(allowed, scores, -1e4)
+    scores[~allowed.any(axis=1) | (script == NO_LETTER)] = 0
     return scores.astype(np.float32), script != NO_LETTER
 
 

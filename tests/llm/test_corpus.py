@@ -178,6 +178,17 @@ def test_languages_of_spans(spark):
     assert [s.lang for s in by_id[902].spans] == ["aa", "zz"]
 
 
+def test_languages_of_less_common_scripts(spark):
+    # Made-up texts of Bengali, Tamil and Telugu letters; two languages share the Tamil ones. None is learned for Georgian.
+    words = {"bn": "কখ গঘ চছ জঝ কগচ", "ta": "கங சஞ டண தந", "tb": "பம யர லவ ழள", "te": "కఖ గఘ చఛ జఝ"}
+    table = [(i, " ".join(np.random.default_rng(i).choice(words[k].split(), 30)), k) for i in range(40) for k in words]
+    model = language.fit(spark.createDataFrame(table, "doc_id long, text string, lang string"))
+    scores, lettered = language.word_scores(pa.array([*" ".join(words.values()).split(), "აბგ", "12"]), model)
+    expected = [k for k, text in words.items() for _ in text.split()]
+    assert [model.languages[i] for i in scores[:-2].argmax(axis=1)] == expected
+    assert not scores[-2:].any() and lettered.tolist() == [True] * (len(expected) + 1) + [False]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, other = prose(50, 40), prose(51, 40)
     edited = item.split()
