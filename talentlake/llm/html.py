@@ -90,22 +90,30 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def container_scores(html: str) -> dict[tuple[str, ...], float]:
-    """Characters of text under each container path; a tighter container wins over one that adds little to it."""
+    """Characters of text under each container path; those of an article or main part count one and a half times."""
     scores: dict[tuple[str, ...], float] = {}
     for path, text in blocks(html):
         for depth in range(1, len(path) + 1):
             weight = 1.5 if path[depth - 1].startswith(("article", "main")) else 1
-            scores[path[:depth]] = scores.get(path[:depth], 0) + weight * len(text) * (1 + depth / 100)
+            scores[path[:depth]] = scores.get(path[:depth], 0) + weight * len(text)
     return scores
 
 
+def best_container(scores: dict[tuple[str, ...], float]) -> tuple[str, ...]:
+    """The path with the highest score; of containers that hold the same text the outermost.
+
+    On other pages of the host the outer one may hold more, such as a heading.
+    """
+    return max(scores, key=lambda path: (scores[path], -len(path), path))
+
+
 def main_text(html: str, container: tuple[str, ...] | None) -> str:
     """Blocks under the container, one a line; a page without the container gives those of its own best one."""
     found = list(blocks(html))
     inside = [text for path, text in found if path[:len(container)] == container] if container else []
     if not inside and found:
         scores = container_scores(html)
-        best = max(scores, key=lambda path: (scores[path], path)) if scores else ()
+        best = best_container(scores) if scores else ()
         inside = [text for path, text in found if path[:len(best)] == best]
     return "\n".join(inside)
 
@@ -120,7 +128,7 @@ def host_containers(pages: DataFrame) -> DataFrame:
                 scores = container_scores(html.as_py() or "")
                 if scores:
                     hosts.append(host.as_py())
-                    paths.append(list(max(scores, key=lambda path: (scores[path], path))))
+                    paths.append(list(best_container(scores)))
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.list_(pa.string()))],
                                              ["host", "container"])
 

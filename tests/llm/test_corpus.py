@@ -166,6 +166,16 @@ def test_main_text_leaves_out_other_parts():
     assert html.main_text("", None) == "" and html.main_text("<p>cut &am", None) == "cut &am"
 
 
+def test_headings_outside_the_text_container_stay(spark):
+    page = "<html><body><nav>Menu</nav><div class='post'>{}<div class='entry'><p>{}</p></div></div></body></html>"
+    heading = "<h1>A heading</h1>"
+    # Most pages of the host have no heading.
+    table = [(i, "http://example.com/a", page.format(heading if i < 2 else "", prose(i, 5 if i else 900))) for i in range(6)]
+    found = html.extract(spark.createDataFrame(table, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: ("A heading\n" if i < 2 else "") + prose(i, 5 if i else 900) for i in range(6)}
+
+
 def test_languages_of_spans(spark):
     # Two made-up languages of different letters.
     words = {"aa": "ba da ga bada gaba", "zz": "xu zu wu xuzu wuxu"}
