@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.batches import byte_grams, split_words, text_slices
-from talentlake.llm.samples import bounded_sample, held_out
+from talentlake.llm.samples import bounded_sample_of_each, held_out
 
 GRAMS, BUCKETS = (1, 2, 3, 4), 1 << 15
-# Labelled documents that the model is fitted on at most.
+# Labelled documents of each language that the model is fitted on at most.
 TRAINING_DOCS = 20_000
 # What a change of language between two words costs, in the log scale of the word scores.
 SWITCH_PENALTY = 12.0
@@ -83,7 +83,7 @@ def _marked(words: pa.Array) -> pa.Array:
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``), of which at most about TRAINING_DOCS are read.
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``), at most about TRAINING_DOCS of each language.
 
     The executors count n-gram buckets and scripts per language; only these
     counts, a fixed number per language, reach the driver.
@@ -103,7 +103,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
                         [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])],
                         ["lang", "feature", "n"])
 
-    sample = bounded_sample(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), TRAINING_DOCS)
+    sample = bounded_sample_of_each(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), "lang", TRAINING_DOCS)
     counts = (sample.select("lang", "text").mapInArrow(count, "lang string, feature long, n double")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(pc.unique(counts.column("lang")).to_pylist())

@@ -199,6 +199,13 @@ def test_languages_of_less_common_scripts(spark):
     assert not scores[-2:].any() and lettered.tolist() == [True] * (len(expected) + 1) + [False]
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCS", 20)
+    table = [(i, "ba da ga", "aa") for i in range(2000)] + [(i, "xu zu wu", "zz") for i in range(2000, 2003)]
+    model = language.fit(spark.createDataFrame(table, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "zz"]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, other = prose(50, 40), prose(51, 40)
     edited = item.split()
