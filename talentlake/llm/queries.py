@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm import benchmarks, html, language, lines, packing, quality, simhash, tokens, toxicity, urls
+from talentlake.llm import (benchmarks, html, jaccard, language, lines, merkle, packing, quality, search, simhash, tokens,
+                            toxicity, urls)
 from talentlake.session import new_run_dir
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -76,3 +77,18 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled two thirds."""
     return toxicity.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")).select(
         "doc_id", "held_out", "score", "predicted")
+
+
+def item_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents of every benchmark item."""
+    return search.top_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
+
+
+def shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return jaccard.similar_documents(_table(spark, tables_dir, "documents"), words_each=4, percent=85)
+
+
+def documents_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle leaf, roots and checked proof of every document."""
+    return merkle.manifest(_table(spark, tables_dir, "documents"))
