@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm.batches import split_words, text_slices
@@ -19,18 +18,15 @@ from talentlake.llm.storage import stored
 # Shingles are counted in this many buckets, which only settle the order in which a set's rare shingles come first.
 BUCKETS = 1 << 20
 BUCKET_ROWS = 256
-# Documents and shingles of one group of similar documents; what exceeds them is cut into further groups.
+# Documents and shingles of one group of similar documents, and of the queries that one task compares with it; what
+# exceeds them is cut into further parts.
 GROUP_SETS, GROUP_TOKENS = 256, 1 << 17
 NO_ID = (1 << 63) - 1
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of every text.
-
-    A-Z are lower-cased and words are separated by ASCII white space. A text of
-    fewer words than a shingle is one shingle; one without words, or null, has none.
-    """
+def _hashed(texts: pa.Array, words_each: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word and of each run of ``words_each`` words, and where every text's words start and end."""
     words, ends = split_words(pc.ascii_lower(texts))
     coded = pc.cast(words, pa.binary()).dictionary_encode()
     if isinstance(coded, pa.ChunkedArray):
@@ -40,6 +36,16 @@ def shingles(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
     grams = np.zeros(max(0, len(hashes) - words_each + 1), np.uint64)
     for i in range(words_each):
         grams = grams * STEP + hashes[i:i + len(grams)]
+    return hashes, grams, ends
+
+
+def shingles(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of every text.
+
+    A-Z are lower-cased and words are separated by ASCII white space. A text of
+    fewer words than a shingle is one shingle; one without words, or null, has none.
+    """
+    hashes, grams, ends = _hashed(texts, words_each)
     for start, end in zip(ends, ends[1:]):
         if end - start >= words_each:
             yield np.unique(grams[start:end - words_each + 1])
@@ -51,13 +57,13 @@ def shingles(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
 
 
 def shingle_frequencies(docs: DataFrame, words_each: int) -> np.ndarray:
-    """How often the shingles of each hash bucket occur in all documents."""
+    """How often the shingles of each hash bucket occur in all documents, the few across two texts included."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                tokens = np.concatenate([*shingles(part.column("text"), words_each), np.empty(0, np.uint64)])
-                found += np.bincount((tokens % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                grams = _hashed(part.column("text"), words_each)[1]
+                found += np.bincount((grams % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         yield _bucket_rows(dict(enumerate(found.reshape(BUCKET_ROWS, -1))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,32 +119,70 @@ def described(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, high long, low long, rare array<long>")
 
 
+def _parts() -> Column:
+    return F.greatest(F.ceil(F.count("*") / GROUP_SETS), F.ceil(F.sum("n_shingles") / GROUP_TOKENS), F.lit(1)).alias("parts")
+
+
+def _part_of_set() -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col("parts"))
+
+
 def grouped(shared: DataFrame) -> DataFrame:
-    """``set_id, grp, size_class, members``: every set in one group of similar sets of similar size.
+    """``set_id, n_shingles, grp`` and the group's ``least, most`` shingles: every set in one group of similar sets.
 
     A set's group is that of its most widespread rare shingle, so copies of one
     text come together; groups are cut to a bounded number of sets and shingles.
     """
-    # Sets that can be linked differ by at most one class.
-    size_class = F.floor(F.log("n_shingles") / F.lit(math.log(1 / 0.84))).cast("int")
     homes = shared.groupBy("set_id").agg(F.max(F.struct("n_sets", "token")).getField("token").alias("lead"),
-                                         F.first("n_shingles").alias("n_shingles")).withColumn("size_class", size_class)
-    parts = homes.groupBy("lead", "size_class").agg(F.greatest(
-        F.ceil(F.count("*") / GROUP_SETS), F.ceil(F.sum("n_shingles") / GROUP_TOKENS)).alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+                                         F.first("n_shingles").alias("n_shingles"))
+    homes = homes.withColumn("size_class", F.floor(F.log("n_shingles") * 8))
+    parts = homes.groupBy("lead", "size_class").agg(_parts())
+    group = Window.partitionBy("grp")
     return (homes.join(parts, ["lead", "size_class"])
-            .select("set_id", F.xxhash64("lead", "size_class", part).alias("grp"), "size_class")
-            .withColumn("members", F.count("*").over(Window.partitionBy("grp"))))
+            .select("set_id", "n_shingles", F.xxhash64("lead", "size_class", _part_of_set()).alias("grp"))
+            .withColumns({"least": F.min("n_shingles").over(group), "most": F.max("n_shingles").over(group)}))
 
 
-def group_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``one, other``: groups with a rare shingle in common, once each; a group of several sets also with itself."""
-    matrix = stored(shared.join(groups, "set_id").select("token", "grp", "size_class", "members").distinct(), "matrix")
-    one, other = (matrix.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("grp", "size_class", "members")))
-                  for side in ("a", "b"))
-    return (one.join(other, "token")
-            .where("grp_a < grp_b AND abs(size_class_a - size_class_b) <= 1 OR grp_a = grp_b AND members_a > 1")
-            .select(F.col("grp_a").alias("one"), F.col("grp_b").alias("other")).distinct())
+def qualifying(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n_shingles, grp, own``: the groups that may hold a set linked with the given one.
+
+    The token-group matrix tells how many of a set's rare shingles a group holds.
+    Shingles outside the rare ones of both sets can add no more than the rest of one
+    of them, so a group is ruled out when even that would not do for any size in it.
+    Of two sets in different groups, one asks for the other's.
+    """
+    placed = shared.select("set_id", "token").join(groups, "set_id")
+    matrix = placed.groupBy("token", "grp").agg(F.count("*").alias("holders"), F.first("least").alias("least"),
+                                                F.first("most").alias("most"))
+    asking = placed.select("token", "set_id", "n_shingles", F.col("grp").alias("home"))
+    size, share = F.col("n_shingles"), F.lit(percent)
+
+    def enough(other: Column) -> Column:
+        rest = F.ceil(share * F.greatest(size, other) / 100)
+        return (share + 100) * (F.col("held") + rest) >= share * (size + other)
+
+    return (asking.join(matrix, "token")
+            .where((F.col("grp") < F.col("home")) | (F.col("grp") == F.col("home")) & (F.col("holders") > 1))
+            .where((share * size <= 100 * F.col("most")) & (share * F.col("least") <= 100 * size))
+            .groupBy("set_id", "grp").agg(F.count("*").alias("held"), *(F.first(c).alias(c) for c in (
+                "home", "n_shingles", "least", "most")))
+            .where(enough(F.greatest("least", F.floor(share * size / 100)))
+                   | enough(F.least("most", F.ceil(100 * size / share))))
+            .select("set_id", "n_shingles", "grp", (F.col("grp") == F.col("home")).alias("own")))
+
+
+def meetings(groups: DataFrame, asked: DataFrame) -> DataFrame:
+    """``grp, part, set_id, asks``: each opened group's sets, and the sets of other groups that are compared with them.
+
+    Where very many sets ask for one group, they are dealt out and the group goes to each part.
+    """
+    others = asked.where("NOT own")
+    parts = asked.groupBy("grp").agg(F.count("*").alias("n")).select("grp").join(
+        others.groupBy("grp").agg(_parts()), "grp", "left").select("grp", F.coalesce("parts", F.lit(1)).alias("parts"))
+    return (others.join(parts, "grp").select("grp", _part_of_set().alias("part"), "set_id", F.lit(True).alias("asks"))
+            .unionAll(groups.join(parts, "grp").select(
+                "grp", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "set_id",
+                F.lit(False).alias("asks"))))
 
 
 def links_between(queries: list[np.ndarray], members: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -162,24 +206,21 @@ def links_between(queries: list[np.ndarray], members: list[np.ndarray], percent:
             yield number, linked
 
 
-def _links_of_pair(rows: pa.Table, percent: int) -> tuple[list[int], list[int], list[int]]:
-    """Links within one pair of groups: enough of them to span what they connect, and each set's number of links."""
+def _links_of_meeting(rows: pa.Table, percent: int) -> tuple[list[int], list[int], list[int]]:
+    """Links within one part of a group: enough of them to span what they connect, and each set's number of links."""
     ids, first = np.unique(rows.column("set_id").to_numpy(), return_index=True)
     rows = rows.take(first)
     tokens = [np.frombuffer(t.as_buffer(), np.uint64) for t in rows.column("tokens")]
-    copies, group = rows.column("copies").to_numpy(), rows.column("grp").to_numpy()
-    queries = np.flatnonzero(group == group.min())
-    alone = len(queries) == len(ids)
-    members = queries if alone else np.flatnonzero(group != group.min())
+    copies, asks = rows.column("copies").to_numpy(), rows.column("asks").to_numpy()
+    members = np.flatnonzero(~asks)
+    # The group's own sets are compared in its first part only.
+    queries = np.arange(len(ids)) if rows.column("part")[0].as_py() == 0 else np.flatnonzero(asks)
     label, degree, left, right = np.arange(len(ids)), np.zeros(len(ids), np.int64), [], []
-    if rows.column("paired")[0].as_py() and alone:
-        return [], [], []
     for number, linked in links_between([tokens[i] for i in queries], [tokens[i] for i in members], percent):
         one, others = queries[number], members[linked]
-        if alone:
-            others = others[others != one]
+        others = others[others != one]
         degree[one] += copies[others].sum()
-        if not alone:
+        if asks[one]:
             degree[others] += copies[one]
         parts, at = np.unique(label[others], return_index=True)
         for part, other in zip(parts, others[at]):
@@ -188,28 +229,23 @@ def _links_of_pair(rows: pa.Table, percent: int) -> tuple[list[int], list[int],
                 left.append(ids[one])
                 right.append(ids[other])
     busy = np.flatnonzero(degree)
-    return ([*left, *ids[busy]], [*right, *ids[busy]], [*([0] * len(left)), *degree[busy]])
+    return [*left, *ids[busy]], [*right, *ids[busy]], [*([0] * len(left)), *degree[busy]]
 
 
-def links(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def links(sets: DataFrame, percent: int) -> DataFrame:
     """``a, b, n_links``: links that connect all linked sets, and for each set (``a = b``) how many documents it links with.
 
-    ``sets`` has ``set_id, grp, copies, tokens``. The sets of each pair of groups meet in one task.
+    ``sets`` has ``grp, part, set_id, asks, copies, tokens``. The sets of one part of a group meet in one task.
     """
-    both = pairs.withColumn("pair", F.struct("one", "other")).select(
-        "pair", (F.col("one") != F.col("other")).alias("paired"), F.explode(F.array_distinct(F.array("one", "other"))).alias("grp"))
-    meetings = (sets.join(both, "grp").repartition("pair").sortWithinPartitions("pair")
-                .select(F.col("pair.one").alias("one"), F.col("pair.other").alias("other"), "paired", "grp", "set_id", "copies",
-                        "tokens"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs(batches, ["one", "other"]):
-            left, right, degrees = _links_of_pair(rows, percent)
+        for rows in runs(batches, ["grp", "part"]):
+            left, right, degrees = _links_of_meeting(rows, percent)
             if left:
                 yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64()),
                                                   pa.array(degrees, pa.int64())], ["a", "b", "n_links"])
 
-    return meetings.mapInArrow(run, "a long, b long, n_links long")
+    return (sets.select("grp", "part", "set_id", "asks", "copies", "tokens").repartition("grp", "part")
+            .sortWithinPartitions("grp", "part").mapInArrow(run, "a long, b long, n_links long"))
 
 
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -234,7 +270,7 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
 
 def _with_tokens(docs: DataFrame, sets: DataFrame, words_each: int) -> DataFrame:
     """``sets`` (``high, low, first_id`` and more) with all shingles of each, read from a document that has the set."""
-    wanted = sets.select(F.coalesce("first_id", F.lit(NO_ID)).alias("key")).distinct()
+    wanted = stored(sets.select(F.coalesce("first_id", F.lit(NO_ID)).alias("key")).distinct(), "wanted_documents")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), "text").join(wanted, "key", "left_semi")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,9 +301,9 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     columns are not read. An empty table gives no rows.
 
     Documents with equal sets count as one set. Each set looks up the groups that
-    hold one of its rarest shingles; only where such groups meet are whole sets
-    compared, and only those queries that the union of a group can satisfy. The
-    join is exact. A very large group of texts that are close, but not close
+    hold some of its rarest shingles. Only groups that hold enough of them are opened,
+    and only sets that the union of a group can satisfy are compared with its members.
+    The join is exact. A very large group of texts that are close, but not close
     enough to be linked, still costs comparisons in proportion to its square.
     """
     found = stored(described(docs, words_each, percent), "shingle_sets")
@@ -275,13 +311,12 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"),
         F.first("rare").alias("rare")).withColumn("set_id", F.monotonically_increasing_id()), "distinct_sets")
     entries = sets.select("set_id", "n_shingles", F.explode("rare").alias("token"))
-    widespread = entries.groupBy("token").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    widespread = stored(entries.groupBy("token").agg(F.count("*").alias("n_sets")).where("n_sets > 1"), "widespread")
     shared = stored(entries.join(widespread, "token"), "shared_shingles")
     groups = stored(grouped(shared), "groups")
-    pairs = stored(group_pairs(shared, groups), "group_pairs")
-    in_pairs = pairs.select(F.explode(F.array("one", "other")).alias("grp")).distinct()
-    members = sets.drop("rare", "n_shingles").join(groups.join(in_pairs, "grp", "left_semi").select("set_id", "grp"), "set_id")
-    linked = stored(links(_with_tokens(docs, members, words_each), pairs, percent), "links")
+    met = meetings(groups, stored(qualifying(shared, groups, percent), "qualifying_groups"))
+    members = stored(sets.select("set_id", "high", "low", "first_id", "copies").join(met, "set_id"), "meetings")
+    linked = stored(links(_with_tokens(docs, members, words_each), percent), "links")
     roots = connected_components(linked)
     named = stored(sets.select("set_id", "high", "low", "first_id", "copies").join(
         roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left"), "roots")
