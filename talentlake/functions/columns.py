@@ -16,6 +16,10 @@ ColumnLike = Column | str
 # Roles that see salaries unmasked.
 ADMIN_ROLES = ("HR_ADMIN", "ACCOUNTADMIN")
 
+# Score bands, highest first, and the label below all of them.
+PERFORMANCE_BANDS, LOWEST_CATEGORY = [(8, "High Performer"), (5, "Average Performer")], "Low Performer"
+RISK_BANDS, LOWEST_RISK = [(75, "Critical Risk"), (50, "High Risk"), (25, "Medium Risk")], "Low Risk"
+
 # Attendance statuses the marts count.
 PRESENT, ABSENT, HALF_DAY = "PRESENT", "ABSENT", "HALF_DAY"
 
@@ -104,12 +108,12 @@ def band(value: ColumnLike, cuts: Sequence[tuple[float, str]], default: str) ->
 
 def performance_category(score: ColumnLike) -> Column:
     """High (>= 8.0), Average (>= 5.0) or Low Performer; a NULL score is Low."""
-    return band(score, [(8, "High Performer"), (5, "Average Performer")], "Low Performer")
+    return band(score, PERFORMANCE_BANDS, LOWEST_CATEGORY)
 
 
 def risk_level(score: ColumnLike) -> Column:
     """Four-level attrition band: Critical >= 75, High >= 50, Medium >= 25, else Low."""
-    return band(score, [(75, "Critical Risk"), (50, "High Risk"), (25, "Medium Risk")], "Low Risk")
+    return band(score, RISK_BANDS, LOWEST_RISK)
 
 
 def risk_level_mart(score: ColumnLike) -> Column:
@@ -180,12 +184,3 @@ def mask_column(value: ColumnLike, role: str | None, allowed: Iterable[str] = AD
     """
     visible = role is not None and role in tuple(allowed)
     return _col(value).cast(data_type) if visible else F.lit(None).cast(data_type)
-
-
-# ---------------------------------------------------------------------------
-# Text
-# ---------------------------------------------------------------------------
-
-def id_text(c: ColumnLike) -> Column:
-    """An id as plain decimal digits."""
-    return _col(c).cast("string")

@@ -24,7 +24,7 @@ from talentlake.plans.storage import Layer, store
 from talentlake.schemas import RAW_IDS
 from talentlake.session import new_run_dir
 from talentlake.sources import json_stage, stage
-from talentlake.sources.tables import RAW_TABLES, Tables
+from talentlake.sources.tables import RAW_TABLES, Tables, table_path
 from talentlake.streaming import changelog, core, pipes
 from talentlake.streaming import marts as streaming_marts
 from talentlake.streaming.runtime import single_file_source
@@ -655,15 +655,14 @@ def refresh_materialized_marts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Register six live views and two stored marts by name; report their sizes."""
-    views = {
-        "VW_EMPLOYEE_PROFILE": employee_profile, "VW_DEPARTMENT_KPI": department_kpi,
-        "VW_EMPLOYEE_SKILLS": employee_skills, "VW_EMPLOYEE_PERFORMANCE": employee_performance,
-        "VW_ATTENDANCE_TRENDS": attendance_trends, "VW_ATTRITION_ANALYSIS": attrition_analysis,
-    }
-    stored = {"DT_DEPT_PERFORMANCE": dept_performance, "DT_ATTRITION_RISK": attrition_risk}
-    publish.publish({name: job(spark, root) for name, job in (views | stored).items()})
-    return publish.mart_sizes(spark, dict.fromkeys(views, "VIEW") | dict.fromkeys(stored, "TABLE"))
+    """Make the RAW tables, six live views and two stored marts readable by name; report the marts' sizes."""
+    run = new_run_dir(spark, "publish_marts")
+    warehouse_jobs.build_marts(_raw(spark, root), run)
+    winners = metadata.newest_elements(_landed_metadata(spark, root)).select("employeeId", "element")
+    winners.write.parquet(f"{run}/metadata")
+    publish.publish(spark, {name: table_path(root, name) for name in RAW_TABLES},
+                    {name: f"{run}/{name}" for name in ("dept_performance", "attrition_risk")}, f"{run}/metadata")
+    return publish.row_counts(spark, dict.fromkeys(publish.VIEWS, "VIEW") | dict.fromkeys(publish.STORED_MARTS, "TABLE"))
 
 
 def _lasting_warehouse(spark: SparkSession, root: str, folder: str | None) -> lasting.LastingWarehouse:

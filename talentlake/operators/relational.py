@@ -24,15 +24,6 @@ def top1_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
                       *[F.col(f"_top.{c}").alias(c) for c in carry])
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """``left.c <=> right.c`` for every column: NULL matches NULL."""
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def multiset_difference(old: DataFrame, new: DataFrame, cols: Sequence[str], chunk: int = 100_000) -> DataFrame:
     """Net row changes between two bags of rows, comparing all ``cols`` (NULL equals NULL).
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from talentlake import jobs
-from talentlake.plans import history, lasting, marts, publish, staff
+from talentlake.plans import history, lasting, marts, staff
 from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT, EMPLOYEE, PERFORMANCE_REVIEW, STAGE_LINES
 from talentlake.sources.tables import Tables
 
@@ -61,14 +61,6 @@ def test_change_feeds_hold_every_loaded_row_once(spark, sf001):
         assert rows_of(got) == rows_of(job(spark, sf001).select(id_name, "employeeId"))
 
 
-def test_published_views_show_new_files(spark, scratch):
-    rows = spark.range(3)
-    rows.write.parquet(f"{scratch}/raw")
-    publish.publish({"published_rows": spark.read.parquet(f"{scratch}/raw")})
-    rows.write.mode("append").parquet(f"{scratch}/raw")
-    assert publish.read_mart(spark, "published_rows").count() == 6
-
-
 def test_warehouse_continues_where_the_last_refresh_ended(spark, scratch):
     root = data_dir("sf0.001")
     t = Tables(spark, root)
