@@ -316,7 +316,12 @@ def department_turnover(spark: SparkSession, root: str) -> DataFrame:
 def employee_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history of RAW employee: started from the earlier snapshots, then extended by the newest."""
     snapshots = Tables(spark, root).employee_snapshots
-    stored = history.EmployeeHistory(spark, f"{new_run_dir(spark, 'employee_history')}/versions")
+    return stored_history(snapshots, f"{new_run_dir(spark, 'employee_history')}/versions")
+
+
+def stored_history(snapshots: DataFrame, path: str) -> DataFrame:
+    """The history stored at ``path``: of all snapshots but the newest, then extended by that one."""
+    stored = history.EmployeeHistory(snapshots.sparkSession, path)
     newest = snapshots.agg(F.unix_micros(F.max("snapshotAt"))).first()[0]
     is_newest = F.unix_micros("snapshotAt") == F.lit(newest)
     stored.create(snapshots.filter(~is_newest))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talentlake.plans.staff import snapshot_times
-from talentlake.schemas import EMPLOYEE_COLUMNS
+from talentlake.schemas import EMPLOYEE, EMPLOYEE_COLUMNS
 
 
 def versions(snapshots: DataFrame) -> DataFrame:
@@ -33,6 +34,10 @@ def extend(open_versions: DataFrame, snapshot: DataFrame, taken_at: Column) -> D
                          F.when(~F.col("seen"), taken_at).alias("valid_to"))
 
 
+STORED = T.StructType([*EMPLOYEE.fields, *(T.StructField(n, T.TimestampType()) for n in ("valid_from", "valid_to")),
+                       T.StructField("taken", T.LongType()), T.StructField("state", T.StringType())])
+
+
 class EmployeeHistory:
     """The stored history: ``<path>/taken=<microseconds>/state=ended|open``."""
 
@@ -43,20 +48,24 @@ class EmployeeHistory:
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("ended")
         rows.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(f"{self.path}/taken={taken}")
 
+    def _stored(self) -> DataFrame:
+        """All stored versions; none where no snapshot has had a row yet."""
+        return self.spark.read.schema(STORED).parquet(self.path)
+
     def create(self, snapshots: DataFrame) -> None:
         """Start the history from one or more snapshots."""
         self._write(versions(snapshots), snapshots.agg(F.unix_micros(F.max("snapshotAt"))).first()[0] or 0)
 
     def add(self, snapshot: DataFrame, taken: int) -> None:
         """Extend the history by a snapshot taken ``taken`` microseconds after 1970; repeating the last one is harmless."""
-        stored = self.spark.read.parquet(self.path).filter(F.col("taken") < taken)
+        stored = self._stored().filter(F.col("taken") < taken)
         last = stored.agg(F.max("taken")).first()[0]
         current = stored.filter((F.col("taken") == last) & (F.col("state") == "open"))
         self._write(extend(current, snapshot, F.timestamp_micros(F.lit(taken))), taken)
 
     def read(self) -> DataFrame:
         """Every version with ``valid_from`` and ``valid_to`` (NULL while open)."""
-        stored = self.spark.read.parquet(self.path)
+        stored = self._stored()
         last = stored.agg(F.max("taken")).first()[0]
         return stored.filter((F.col("state") == "ended") | (F.col("taken") == last)).select(
             *EMPLOYEE_COLUMNS, "valid_from", "valid_to")

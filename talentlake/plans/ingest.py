@@ -32,7 +32,9 @@ from talentlake.functions.columns import parse_day_first_date, parse_iso_date
 from talentlake.plans.storage import read_if_written, side_by_side
 from talentlake.schemas import RAW_SCHEMAS, TEXT_LIMITS
 from talentlake.session import new_run_dir
-from talentlake.sources.stage import data_lines, select_files, split_line, whole_path_match
+from talentlake.sources.stage import (
+    data_lines, rows_of_paths, select_files, split_line, stage_paths, whole_path_match,
+)
 
 
 @dataclass(frozen=True)
@@ -290,10 +292,12 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
     split lines lie in shared storage by table, so each table reads its own.
 
     With ``late_reason``, data lines of files already in the ledger go to the
-    quarantine under that reason; without it they are passed over.
+    quarantine under that reason; without it such files are not read.
     """
     specs = [spec for spec, _, _ in loads]
     own = [lid for _, _, lid in loads]
+    if late_reason is None:
+        stage_lines = rows_of_paths(stage_lines, new_paths(warehouse, stage_lines, specs, own))
     routed = route_lines(stage_lines, specs).withColumn("table_name", F.upper("_table"))
     done = (warehouse.ledger().filter(~F.col("load_id").isin(*own))
             .select("table_name", "file_path", F.lit(True).alias("_seen")).distinct())
@@ -322,6 +326,15 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
     return warehouse.ledger().filter(F.col("load_id").isin(*own))
 
 
+def new_paths(warehouse: Warehouse, stage_lines: DataFrame, specs: list[LoadSpec], own: list[str]) -> DataFrame:
+    """Paths that one of ``specs`` matches and whose table has no ledger row for them but those of the loads ``own``."""
+    tables = F.filter(F.array(*(F.when(whole_path_match(F.col("file_path"), spec.pattern), F.lit(spec.audit_name))
+                                for spec in specs)), lambda name: name.isNotNull())
+    matched = stage_paths(stage_lines, [spec.pattern for spec in specs]).select("file_path", F.explode(tables).alias("table_name"))
+    done = warehouse.ledger().filter(~F.col("load_id").isin(own)).select("table_name", "file_path")
+    return matched.join(done, ["table_name", "file_path"], "left_anti").select("file_path").distinct()
+
+
 def load_files(warehouse: Warehouse, stage_lines: DataFrame, spec: LoadSpec, loader: str, policy: str,
                load_id: str | None = None) -> DataFrame:
     """Load the not yet loaded files of one ``spec``; return their ledger rows."""

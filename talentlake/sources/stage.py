@@ -19,6 +19,7 @@ them; Spark's ``rlike`` searches, so patterns are anchored here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,9 +65,31 @@ def data_lines(stage_lines: DataFrame) -> DataFrame:
     return stage_lines.filter(F.col("line_no") > 1)
 
 
+# Up to this many paths go into the scan as a list; more are joined.
+LISTED_PATHS = 5000
+
+
+def stage_paths(stage_files: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """The distinct paths on a stage that one of ``patterns`` matches whole; no other column is read."""
+    wanted = reduce(Column.__or__, (whole_path_match(F.col("file_path"), p) for p in patterns))
+    return stage_files.select("file_path").distinct().filter(wanted)
+
+
+def rows_of_paths(stage_files: DataFrame, paths: DataFrame) -> DataFrame:
+    """The stage rows of the files in ``paths`` (distinct ``file_path``).
+
+    The paths become a filter of the scan, so that Parquet passes over the rows of
+    other files, which a regular expression could not do.
+    """
+    listed = [r.file_path for r in paths.limit(LISTED_PATHS + 1).collect()]
+    if len(listed) <= LISTED_PATHS:
+        return stage_files.filter(F.col("file_path").isin(listed))
+    return stage_files.join(paths, "file_path", "left_semi")
+
+
 def select_files(stage_lines: DataFrame, pattern: str) -> DataFrame:
     """Lines of the files whose whole path matches ``pattern``."""
-    return stage_lines.filter(whole_path_match(F.col("file_path"), pattern))
+    return rows_of_paths(stage_lines, stage_paths(stage_lines, [pattern]))
 
 
 def parse_staged_csv(stage_lines: DataFrame, n_fields: int = 8, suffix: str = ".csv") -> DataFrame:

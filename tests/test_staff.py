@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from talentlake import jobs
 from talentlake.plans import history, lasting, marts, staff
-from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT, EMPLOYEE, PERFORMANCE_REVIEW, STAGE_LINES
+from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT, EMPLOYEE, METADATA_FILES, PERFORMANCE_REVIEW, STAGE_LINES
 from talentlake.sources.tables import Tables
 
 from .conftest import data_dir
@@ -61,6 +62,11 @@ def test_change_feeds_hold_every_loaded_row_once(spark, sf001):
         assert rows_of(got) == rows_of(job(spark, sf001).select(id_name, "employeeId"))
 
 
+def files_of(folder):
+    """Every data file below ``folder`` with the time of its last change."""
+    return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
+
+
 def test_warehouse_continues_where_the_last_refresh_ended(spark, scratch):
     root = data_dir("sf0.001")
     t = Tables(spark, root)
@@ -70,20 +76,40 @@ def test_warehouse_continues_where_the_last_refresh_ended(spark, scratch):
              "in/performance_a.csv": ["id", "900001,900001,Q1-2025,9.0,fine"],
              "in/attrition_a.csv": ["id", "900001,900001,80,reason,OPEN"]}
     lines = spark.createDataFrame([(p, when, i, line) for p, text in files.items() for i, line in enumerate(text, 1)], STAGE_LINES)
+    notes = {"in/employee_a.json": '[{"employeeId": 900001, "skills": ["SQL"]}]', "in/employee_b.json": '[{"employeeId": 900001, "skills": []}]'}
+    metadata = spark.createDataFrame([(p, when, text) for p, text in notes.items()], METADATA_FILES)
     department = t.department.limit(1).withColumn("departmentName", F.lit("Sales"))
-    raw = {name: t.get(name) for name in ("employee", "attendance", "performance_review", "attrition_alert")}
-    first = lasting.LastingWarehouse(spark, f"{scratch}/wh")
+    raw = {name: t.get(name).limit(300) for name in ("employee", "attendance", "performance_review", "attrition_alert")}
+    first = lasting.LastingWarehouse(spark, f"{scratch}/wh", buckets=4)
     first.start(raw | {"department": department})
-    no_metadata = t.metadata_files.limit(0)
-    grown = {name: after - before for _, _, name, before, after in first.refresh_report(lines, no_metadata)}
+    before = files_of(first.employee.path)
+    grown = {name: after - before for _, _, name, before, after in
+             first.refresh_report(lines, metadata.filter("file_path = 'in/employee_a.json'"))}
     # The mart of departments keeps its one row.
     assert grown == {name: 1 for name in grown} | {"dept_performance": 0}
-
-    again = lasting.LastingWarehouse(spark, f"{scratch}/wh")
+    kept = {f for f, changed in files_of(first.employee.path).items() if before.get(f) == changed}
+    assert {f.split("bucket=")[1][0] for f in before} - {f.split("bucket=")[1][0] for f in kept} == {
+        str(spark.range(1).select(F.lit(900001).cast("long").alias("employeeId")).select(first.employee.bucket()).first()[0])}
+    first.publish()
+    assert spark.sql("SELECT skill FROM VW_EMPLOYEE_SKILLS").collect() == [("SQL",)]
+
+    # A later process goes on; it was asked for another layout and keeps the stored one.
+    again = lasting.LastingWarehouse(spark, f"{scratch}/wh", buckets=9)
     again.start(raw | {"department": department})
-    report = again.refresh_report(lines, no_metadata)
-    assert {number for number, *_ in report} == {2} and all(before == after for *_, before, after in report)
+    again.refresh(lines, metadata)
+    assert spark.sql("SELECT skill FROM VW_EMPLOYEE_SKILLS").count() == 0
+    stored = files_of(f"{scratch}/wh/employee") | files_of(f"{scratch}/wh/mart")
+    report = again.refresh_report(lines, metadata)
+    assert {number for number, *_ in report} == {3} and all(before == after for *_, before, after in report)
+    assert files_of(f"{scratch}/wh/employee") | files_of(f"{scratch}/wh/mart") == stored
     now = {name: again.raw.raw(name) for name in raw}
+    assert rows_of(again.employee.read().drop("employeeMetadata")) == rows_of(now["employee"])
     assert rows_of(again.marts()["dept_performance"]) == rows_of(
         marts.dept_performance(department, now["employee"], now["performance_review"]))
     assert rows_of(again.marts()["attrition_risk"]) == rows_of(marts.attrition_risk(now["employee"], now["attrition_alert"]))
+
+
+def test_history_starts_from_one_snapshot_or_none(spark, scratch):
+    one = spark.createDataFrame([person(1), person(1), person(2)], EMPLOYEE).withColumn("snapshotAt", F.lit(datetime(2025, 1, 1, tzinfo=timezone.utc)))
+    assert jobs.stored_history(one, f"{scratch}/one").count() == 2
+    assert jobs.stored_history(one.limit(0), f"{scratch}/none").count() == 0
