@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,8 @@ from talentlake.llm.batches import split_words, text_slices
 SEGMENT_IDS = 1 << 20
 SAMPLE = 256
 # Text that is encoded at once, so that its repeated words are encoded once, and words kept from one such text to the next.
-ENCODED_BYTES = 16 << 20
-KNOWN_WORDS = 500_000
+ENCODED_BYTES = 4 << 20
+KNOWN_WORDS = 300_000
 SEGMENT = ("part int, segment int, doc_ids array<bigint>, n_ids long, id_bytes int, ids binary, "
            "low_bits int, low binary, high binary, samples binary")
 
@@ -72,13 +73,15 @@ class EliasFano:
         return (ones - np.arange(self.count) << self.low_bits) + low @ (1 << np.arange(self.low_bits, dtype=np.int64))
 
 
+@cache
 def word_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encodes an array of texts: all ids in a row, and each text's count.
 
     For tokenizers that drop white space (their ids for a text are those of
     its words in turn): every distinct word of a batch is encoded once. Where the
     tokenizer also leaves a run of letters as one lower-case piece, plain words
-    go straight to its vocabulary model, apart from a full stop or comma.
+    go straight to its vocabulary model, apart from a full stop or comma. A worker
+    keeps its encoder, and so the words it knows, from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -102,9 +105,10 @@ def word_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
                     ids = known[core] = [token.id for token in model.model.tokenize(core)]
                 pieces[i] = ids + ends_of[mark]
         rest = [i for i, piece in enumerate(pieces) if piece is None]
-        coded = model.encode_batch([found[i] for i in rest], add_special_tokens=False)
-        for i, piece in zip(rest, coded):
-            pieces[i] = piece.ids
+        new = [word for i in rest if (word := found[i]) not in known]
+        known.update(zip(new, (coded.ids for coded in model.encode_batch(new, add_special_tokens=False))))
+        for i in rest:
+            pieces[i] = known[found[i]]
         return pieces
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
