@@ -143,7 +143,7 @@ def best_labels(scores: np.ndarray, ends: np.ndarray, penalty: float = SWITCH_PE
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")
     stay = np.ones(scores.shape, bool)
-    jump = np.zeros(len(scores), np.uint8)
+    jump = np.zeros(len(scores), np.uint16)
     state = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for t in range(steps):
         m = active[t]
@@ -154,7 +154,7 @@ def best_labels(scores: np.ndarray, ends: np.ndarray, penalty: float = SWITCH_PE
             stay[at], jump[at] = value >= switched, best
             value = np.maximum(value, switched)
         state[:m] = value + scores[at]
-    labels = np.zeros(len(scores), np.uint8)
+    labels = np.zeros(len(scores), np.uint16)
     current = state.argmax(axis=1)
     for t in range(steps - 1, -1, -1):
         m = active[t]

@@ -29,7 +29,9 @@ def line_digest(line: bytes) -> bytes | None:
 
 
 def slots(high: np.ndarray, low: np.ndarray, level: int, size: int) -> np.ndarray:
-    value = (high ^ low * MIX[2]) + np.uint64((level + 1) * int(MIX[0]) & 0xFFFFFFFFFFFFFFFF)
+    """Each key's bit at a level. Both halves are mixed anew, so keys that meet at one level part at another."""
+    value = (high ^ np.uint64((level + 1) * int(MIX[0]) & 0xFFFFFFFFFFFFFFFF)) * MIX[1]
+    value = (value ^ value >> np.uint64(29)) + low * MIX[2]
     value = (value ^ value >> np.uint64(30)) * MIX[1]
     value = (value ^ value >> np.uint64(27)) * MIX[2]
     return ((value ^ value >> np.uint64(31)) % np.uint64(size)).astype(np.int64)

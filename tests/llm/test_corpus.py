@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -144,7 +145,10 @@ def test_boundaries_and_token_files_round_trip(spark, docs, rows, scratch):
     found = tokens.read_token_files(spark, f"{scratch}/tokens").orderBy("start").collect()
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
     assert [r.doc_id for r in found] == [r[0] for r in ordered]
-    assert [r.n_tokens for r in found] == [len(whole.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in ordered]
+    ids = [[*whole.encode(r[1] or "", add_special_tokens=False).ids, 1] for r in ordered]
+    assert [r.n_tokens for r in found] == [len(i) for i in ids]
+    assert [r.start for r in found] == [sum(map(len, ids[:at])) for at in range(len(ids))]
+    assert [r.ids_crc32 for r in found] == [zlib.crc32(np.array(i, "<u4").tobytes()) for i in ids]
 
 
 def test_rules_decide_urls_and_the_model_the_rest(spark):
@@ -280,3 +284,17 @@ def test_empty_tables_give_no_rows(spark, docs):
                    html.extract(pages), urls.judge(pages, [("allow", "com/")]),
                    toxicity.judge(none, spark.createDataFrame([], "doc_id long, toxic int"))):
         assert result.count() == 0
+
+
+def test_keys_with_equal_mixes_get_numbers_of_their_own():
+    """Distinct keys made so that a fixed mix of both halves, high ^ low * factor, is the same for all."""
+    low = np.arange(1, 50, dtype=np.uint64)
+    for factor in lines.MIX:
+        high = np.uint64(77) ^ low * factor
+        assert sorted(lines.PerfectHash.build(high, low).numbers(high, low)) == list(range(len(low)))
+
+
+def test_languages_beyond_a_byte_keep_their_names():
+    scores = np.full((6, 300), -9, np.float32)
+    scores[:3, 299], scores[3:, 1] = 0, 0
+    assert language.best_labels(scores, np.array([0, 6]), 2.0).tolist() == [299] * 3 + [1] * 3
