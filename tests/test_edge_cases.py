@@ -118,3 +118,15 @@ def test_long_fields_and_invalid_json(spark):
     files = ['[{"employeeId":1}]', '[{"employeeId":1}]]', '{"a":1}] trailing', " \n", '{"a":1}\n{"a":2}']
     found = spark.createDataFrame([(f,) for f in files], "content string").select(F.size(documents_of(F.col("content"))))
     assert [r[0] is not None and r[0] > 0 for r in found.collect()] == [True, False, False, False, True]
+
+
+def test_alerts_by_department_and_band(spark):
+    # Made-up alerts: scores on the edges of the bands, a repeated row, a person without department, an unknown one.
+    employee = spark.createDataFrame([(1, "Ann", None, "A", None, "ACTIVE", None, None), (2, "Bo", None, "A", None, None, None, None),
+                                      (3, "Cy", None, None, None, "INACTIVE", None, None)], EMPLOYEE)
+    alert = spark.createDataFrame([(1, 1, D("75.00"), None, "OPEN"), (1, 1, D("75.00"), None, "OPEN"), (2, 2, D("80.01"), None, "open"),
+                                   (3, 2, D("74.99"), None, None), (4, 3, D("24.99"), None, "OPEN"), (5, 9, D("50.00"), None, "OPEN")],
+                                  ATTRITION_ALERT)
+    assert {tuple(r) for r in marts.attrition_by_department(employee, alert).collect()} == {
+        ("A", "Critical Risk", 3, 2, 2, D("76.67")), ("A", "High Risk", 1, 1, 0, D("74.99")),
+        (None, "Low Risk", 1, 1, 1, D("24.99"))}
