@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, changes, history, ingest, lasting, marts, metadata, publish
+from talentlake.plans import approximate, audit, changes, dated_star, history, ingest, lasting, leavers, marts, metadata, publish
 from talentlake.plans import reviews, staff, star
 from talentlake.plans import warehouse as warehouse_jobs
 from talentlake.plans.masking import mask_salary as _mask_salary
@@ -291,6 +291,13 @@ def clean_attendance(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def attendance_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Months already reported that change once the staged attendance files are loaded, and by how much."""
+    t = Tables(spark, root)
+    staged = _bulk_csv(spark, root, ["attendance"], "attendance_restatement").raw("attendance")
+    return audit.attendance_restatement(t.attendance, staged, t.employee)
+
+
 # ---------------------------------------------------------------------------
 # Staff over time
 # ---------------------------------------------------------------------------
@@ -330,6 +337,42 @@ def stored_history(snapshots: DataFrame, path: str) -> DataFrame:
     return stored.read()
 
 
+def historical_star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Dated star schema (employee versions and both facts, stored), reported per quarter and department of the time."""
+    t, layer = Tables(spark, root), Layer(spark, job="historical_star_build")
+    versions = layer.write("CORE", "employee_versions", dated_star.employee_versions(t.employee_snapshots))
+    attendance = layer.write("CORE", "attendance_facts", dated_star.attendance_facts(t.attendance, versions))
+    reviews = layer.write("CORE", "review_facts", dated_star.review_facts(t.performance_review, versions))
+    return dated_star.quarterly_departments(versions, attendance, reviews)
+
+
+def tenure_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of staff still employed after each quarter of tenure."""
+    return leavers.tenure_survival(Tables(spark, root).employee_snapshots)
+
+
+def alert_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of attrition alerts at every score, against who had left by the next employee table."""
+    t = Tables(spark, root)
+    return leavers.alert_threshold_report(t.employee, t.employee_next, t.attrition_alert)
+
+
+def attrition_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of leaving by the next snapshot, for everyone active in the two newest ones.
+
+    Models, forecasts and ``error`` (of the forecast whose outcome is known) are
+    stored in the run's folder.
+    """
+    t, layer = Tables(spark, root), Layer(spark, job="attrition_forecast")
+    rows = layer.write("MART", "predictors", leavers.predictors(t.employee_snapshots, t.attendance, t.performance_review))
+    newest = rows.agg(F.max("position")).first()[0] or 0
+    made = [leavers.forecast(rows, n, layer.path("MODEL", f"snapshot_{n}")) for n in (newest - 1, newest) if n > 1]
+    none = rows.limit(0).select(F.col("snapshotAt").alias("forecast_from"), "employeeId", F.lit(0.0).alias("leave_probability"))
+    forecasts = layer.write("MART", "forecasts", reduce(DataFrame.unionByName, made, none))
+    layer.write("MART", "error", leavers.forecast_error(forecasts, rows))
+    return forecasts
+
+
 # ---------------------------------------------------------------------------
 # Approximate reports
 # ---------------------------------------------------------------------------
