@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.batches import split_words, text_slices
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+# Items of this many words or more are aligned only where two seeds lie side by side: copies with up to a third of
+# their words replaced, the most that MIN_SCORE allows, keep as many. Shorter items need one.
+LONG_ITEM = 9
 # Items that are held in memory at once; a larger benchmark takes several passes over the documents.
 BLOCK_ITEMS = 10_000
 MATCH, OTHER = 2, -1
@@ -112,18 +115,25 @@ def _passages(items: Items, ends: np.ndarray, seed: np.ndarray, place: np.ndarra
     Places on nearly the same diagonal are one passage.
     """
     cuts = np.flatnonzero(np.diff(np.cumsum(items.times[seed]) // PLACES_AT_ONCE)) + 1
-    for seed, place in zip(np.split(seed, cuts), np.split(place, cuts)):
+    length = np.diff(items.ends)
+    # Each part starts one item's length early, so that no passage has its seeds in two parts only.
+    early = np.searchsorted(place, place[cuts] - length.max(initial=0) - MARGIN)
+    all_seeds, all_places = seed, place
+    for first, last in zip([0, *early], [*cuts, len(place)]):
+        seed, place = all_seeds[first:last], all_places[first:last]
         times = items.times[seed]
         entry = np.repeat(items.first[seed] - (np.cumsum(times) - times), times) + np.arange(times.sum())
         item, place = items.item[entry], np.repeat(place, times)
         doc = np.searchsorted(ends, place, side="right") - 1
         start = place - (items.place[entry] - items.ends[item])
-        pairs = np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0) if len(doc) else np.empty((0, 3), int)
-        length = np.diff(items.ends)[pairs[:, 1]]
-        order = np.argsort(-length, kind="stable")
-        pairs, length, at = pairs[order], length[order], 0
+        if not len(doc):
+            continue
+        pairs, seeds = np.unique(np.stack((doc, item, start // MARGIN), axis=1), axis=0, return_counts=True)
+        pairs = pairs[(seeds > 1) | (length[pairs[:, 1]] < LONG_ITEM)]
+        order = np.argsort(-length[pairs[:, 1]], kind="stable")
+        pairs, at = pairs[order], 0
         while at < len(pairs):
-            count = min(ALIGNED_AT_ONCE, max(1, WORDS_AT_ONCE // int(length[at] + 3 * MARGIN)))
+            count = min(ALIGNED_AT_ONCE, max(1, WORDS_AT_ONCE // int(length[pairs[at, 1]] + 3 * MARGIN)))
             yield pairs[at:at + count]
             at += count
 
@@ -160,12 +170,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``last_word`` for each test item found in a document.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are not read. Every run of three words that a document
-    shares with an item, however common, leads to a passage that is aligned with
-    the item, word by word and without case or punctuation, so edited copies
+    ``text``; other columns are not read. Wherever a document shares two pairs of neighbouring words
+    with an item in about the same places, however common they are, the passage is aligned with
+    the item (one pair is enough for items of under nine words), word by word and without case or punctuation, so edited copies
     score too. ``score`` is the share of the best possible alignment, 0.5 to 1; ``last_word`` is where
     the passage ends, counting words that have a letter or digit. Null and empty
-    texts, and items of under three words, give no rows; repeated rows of either
+    texts, and items of one word, give no rows; repeated rows of either
     table give repeated ones.
     """
     blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))

@@ -29,6 +29,10 @@ OTHER_TAGS = set("nav aside footer form button dialog menu".split())
 OTHER_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies footer menu nav navbar navigation newsletter notice notices popup promo promoted related "
                   "share sharing sidebar social sponsor sponsored subscribe".split())
+# First words of class names that tell what a part holds, not what it is: with-sidebar, has-banner.
+HOLDS = set("with has have no without".split())
+# Parts of the running text, which only a whole class name marks as something else.
+TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li blockquote pre table figure".split())
 # A start of one of these ends an open paragraph.
 CONTAINERS = set("article main section div body td".split())
 WORD = re.compile(r"[a-z]+")
@@ -36,7 +40,13 @@ SPACE = re.compile(r"\s+")
 
 
 def _is_other(tag: str, names: str) -> bool:
-    return tag in OTHER_TAGS or tag not in ("html", "body", "main", "article") and any(w in OTHER_WORDS for w in WORD.findall(names.lower()))
+    if tag in OTHER_TAGS or tag in ("html", "body", "main", "article"):
+        return tag in OTHER_TAGS
+    for name in names.lower().split():
+        words = WORD.findall(name)
+        if name in OTHER_WORDS or tag not in TEXT_TAGS and words and words[0] not in HOLDS and not OTHER_WORDS.isdisjoint(words):
+            return True
+    return False
 
 
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:

@@ -13,11 +13,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(True))
 
 
+def sampled(share: float) -> Column:
+    """True for about this share of the rows, chosen by a hash of their ``doc_id``."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+
+
 def bounded_sample(labelled: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows at most, chosen by a hash of their ``doc_id``; a smaller table comes whole."""
     share = rows / max(1, labelled.count())
-    return labelled if share >= 1 else labelled.where(
-        F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return labelled if share >= 1 else labelled.where(sampled(share))
 
 
 def bounded_sample_of_each(labelled: DataFrame, kind: str, rows: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.llm.batches import byte_grams, split_words, text_slices
-from talentlake.llm.samples import bounded_sample, held_out
+from talentlake.llm.samples import held_out, sampled
 
 # The longer n-grams tell an insult from harmless words with the same stem.
 GRAMS, GRAM_BUCKETS, WORD_BUCKETS = (3, 4, 5, 7, 9), 1 << 15, 1 << 14
 WIDTH, HIDDEN = 8, 8
 WINDOW, STRIDE = 24, 12
-# Labelled documents of each kind, and bytes of each, that training reads at most.
-TRAINING_DOCS, TRAINING_BYTES = 2_000, 10_000
+# Labelled documents of each kind that training reads at most, and the bytes that they hold together.
+TRAINING_DOCS, TRAINING_BYTES = 2_000, 6_000_000
+# Clean texts give a random window for so many words, at least two: the longer a text, the more windows may look toxic.
+WORDS_PER_CLEAN_WINDOW = 200
 STEPS, BATCH, RATE = 400, 256, 0.01
 WINDOWS_AT_ONCE = 8192
 TOXIC_FROM = 0.7
@@ -154,7 +157,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict[str, np.nda
     """Fit the network on labelled texts.
 
     Labels are for whole texts, so each text gives the window around its most
-    suspect word, by n-gram odds, and one at random when it is clean. At the end
+    suspect word, by n-gram odds, and more at random when it is clean. At the end
     the odds of the worst window are scaled to the chance for the whole text.
     Without both kinds of labels the answer is the same for every text.
     """
@@ -185,7 +188,8 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> dict[str, np.nda
     full = np.flatnonzero(np.diff(ends))
     places = [(full, order[ends[full]])]
     clean = full[~toxic[full]]
-    places += [(clean, (ends[clean] + random.random(len(clean)) * np.diff(ends)[clean]).astype(int)) for _ in range(2)]
+    clean = np.repeat(clean, np.maximum(2, np.diff(ends)[clean] // WORDS_PER_CLEAN_WINDOW))
+    places.append((clean, (ends[clean] + random.random(len(clean)) * np.diff(ends)[clean]).astype(int)))
     text, place = (np.concatenate(x) for x in zip(*places))
     shift = random.integers(0, WINDOW, len(place))
     starts = np.maximum(np.minimum(place - shift, ends[text + 1] - WINDOW), ends[text])
@@ -284,11 +288,17 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn from the labelled documents that aren't held out, and score all of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; an id with several labels counts as
-    toxic if one says so, and null labels are left out.
+    toxic if one says so, and null labels are left out. Where the labelled texts are
+    more than training can read, a sample of whole texts, long ones as likely as short
+    ones, stands for them. Without labels every text gets the same score, about 0; an
+    empty table gives no rows.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out())
-    short = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text")
-    parts = [short.join(bounded_sample(known.where(F.col("toxic") == kind), TRAINING_DOCS), "doc_id") for kind in (0, 1)]
-    sample = parts[0].unionAll(parts[1]).orderBy("doc_id", "text").toArrow()
-    model = train(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("toxic").to_numpy() == 1)
+    sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes")).join(known, "doc_id").groupBy("toxic").agg(
+        F.count("*").alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).where("toxic IN (0, 1)").collect()
+    chosen = [known.where((F.col("toxic") == r.toxic) & sampled(min(1, TRAINING_DOCS / r.n, TRAINING_BYTES / max(1, r.bytes))))
+              for r in sizes]
+    sample = docs.select("doc_id", "text").join(reduce(DataFrame.unionAll, chosen, known.limit(0)), "doc_id")
+    learned = sample.orderBy("doc_id", "text").toArrow()
+    model = train(pa.array(learned.column("text").to_pylist(), pa.string()), learned.column("toxic").to_numpy() == 1)
     return score(docs, model).withColumn("held_out", held_out())

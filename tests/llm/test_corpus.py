@@ -170,6 +170,12 @@ def test_main_text_leaves_out_other_parts():
     assert html.main_text("", None) == "" and html.main_text("<p>cut &am", None) == "cut &am"
 
 
+def test_class_names_that_only_mention_other_parts_hide_nothing():
+    page = ("<body class='has-banner'><div class='layout with-sidebar'><div class='site-nav'>menu</div><article><h1>Title</h1>"
+            "<p class='related-work'>Text</p><p class='ad'>buy</p></article><div class='sidebar'>side</div></div></body>")
+    assert html.main_text(page, None) == "Title\nText"
+
+
 def test_headings_outside_the_text_container_stay(spark):
     page = "<html><body><nav>Menu</nav><div class='post'>{}<div class='entry'><p>{}</p></div></div></body></html>"
     heading = "<h1>A heading</h1>"
@@ -231,6 +237,36 @@ def test_items_with_every_fifth_word_replaced_are_found(spark, copies):
     assert all(0.7 <= r.score < 0.8 for r in found)
 
 
+@pytest.mark.parametrize("words", [6, 9, 12, 40])
+@pytest.mark.parametrize("removed", [False, True])
+def test_items_with_every_third_word_changed_are_found(monkeypatch, words, removed):
+    item = prose(60, words).split()
+    edited = [w if i % 3 != 2 else "changed" for i, w in enumerate(item) if i % 3 != 2 or not removed]
+    text = " ".join([prose(61, 50), *edited, prose(62, 50)])
+    rows = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": [text, prose(63, 90), None]})
+    items = benchmarks.Items([7, 8], pa.array([" ".join(item), prose(64, 30)]))
+    for places in (benchmarks.PLACES_AT_ONCE, 1):
+        monkeypatch.setattr(benchmarks, "PLACES_AT_ONCE", places)
+        found = benchmarks._matches(items, rows)
+        assert found.column("doc_id").to_pylist() == [1] and found.column("item_id").to_pylist() == [7]
+
+
+def plain_alignment(passage, item):
+    """Smith-Waterman score, cell by cell."""
+    table = np.zeros((len(item) + 1, len(passage) + 1), int)
+    for i, word in enumerate(item, 1):
+        for j, other in enumerate(passage, 1):
+            same = benchmarks.MATCH if word == other else benchmarks.OTHER
+            table[i, j] = max(0, table[i - 1, j - 1] + same, table[i - 1, j] + benchmarks.OTHER, table[i, j - 1] + benchmarks.OTHER)
+    return table.max()
+
+
+def test_alignment_equals_a_plain_one():
+    random = np.random.default_rng(5)
+    passages, items = random.integers(0, 5, (60, 25)), random.integers(0, 5, (60, 14))
+    assert benchmarks.align(passages, items)[0].tolist() == [plain_alignment(p, i) for p, i in zip(passages, items)]
+
+
 def test_very_long_texts_are_aligned_whole():
     text = np.arange(17_000)[None, :]
     score, end = benchmarks.align(text, text)
@@ -262,6 +298,18 @@ def test_near_copies_are_packed_apart(spark, scratch):
     assert len({r.bin_id for r in placed if r.doc_id == 6}) == 2 and len({r.bin_id for r in placed}) == 4
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    # Made-up insults in texts that are all over 20 kB.
+    common = sorted(set(prose(0, 300).split()))
+    table = []
+    for i in range(90):
+        text = list(np.random.default_rng(i).choice(common, 5000))
+        table.append((i, " ".join(text[:900] + ["zzyqxx"] * (i % 2) + text[900:]), i % 2))
+    made_up = spark.createDataFrame(table, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.judge(made_up.drop("toxic"), made_up.drop("text")).where("held_out").collect()}
+    assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if not i % 2)
+
+
 def test_toxic_words_are_learned_from_labelled_texts():
     # Made-up insults of one stem among the words that all texts share, as in a language.
     random = np.random.default_rng(1)
