@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.plans import approximate, audit, changes, dated_star, history, ingest, lasting, leavers, marts, metadata, publish
-from talentlake.plans import reviews, staff, star
+from talentlake.plans import approximate, audit, changes, dated_star, erasure, history, ingest, lasting, leavers, marts, master
+from talentlake.plans import metadata, publish, reviews, staff, star, successors
 from talentlake.plans import warehouse as warehouse_jobs
 from talentlake.plans.masking import mask_salary as _mask_salary
 from talentlake.plans.storage import Layer, store
@@ -819,6 +819,35 @@ def attrition_risk_stream(spark: SparkSession, root: str) -> DataFrame:
 # Warehouse builds
 # ---------------------------------------------------------------------------
 
+def successor_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """For everyone at critical attrition risk, the three active colleagues whose skills come closest."""
+    t = Tables(spark, root)
+    return successors.successor_candidates(t.employee, t.attrition_alert, employee_skills(spark, root))
+
+
+def employee_master(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """One current row per person, stored, then corrected by the staged files up to ``cutoff`` (UTC) and by the later ones."""
+    t = Tables(spark, root)
+    stored = master.EmployeeMaster(spark, new_run_dir(spark, "employee_master"))
+    stored.start(t.employee)
+    stored.apply(lasting.landed_by(t.stage_lines, cutoff), lasting.landed_by(t.metadata_files, cutoff))
+    stored.apply(t.stage_lines, t.metadata_files)
+    return stored.read()
+
+
+def erase_deleted_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Store all layers, then erase everyone whom the newer employee table no longer has; rows erased per table."""
+    t, layer = Tables(spark, root), Layer(spark, job="erase_deleted_employees")
+    raw = {name: layer.write("RAW", name, t.get(name)) for name in (*RAW_TABLES, "employee_snapshots")}
+    employees, departments = _dims(spark, root, layer)
+    layer.write("CORE", "fact_attendance", star.fact_attendance(raw["attendance"], raw["employee"], employees, departments))
+    layer.write("CORE", "fact_performance", star.fact_performance(raw["performance_review"], raw["employee"], employees, departments))
+    layer.write("MART", "dept_performance", marts.dept_performance(raw["department"], raw["employee"], raw["performance_review"]))
+    layer.write("MART", "attrition_risk", marts.attrition_risk(raw["employee"], raw["attrition_alert"]))
+    layer.write("MART", "employee_history", stored_history(raw["employee_snapshots"], f"{layer.base}/history"))
+    return erasure.erase(layer, erasure.deleted_people(raw["employee"], t.employee_next))
+
+
 def bulk_load_raw(spark: SparkSession, root: str) -> DataFrame:
     """Initial load of the five RAW tables and the metadata merge, with per-table outcomes."""
     t = Tables(spark, root)
