@@ -6,10 +6,12 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from talentlake.llm.batches import split_words, text_slices
 
 SEGMENT_IDS = 1 << 20
 SAMPLE = 256
-# Text that is encoded at once, so that its repeated words are encoded once, and words kept from one such text to the next.
+# Text that is encoded at once, and how many words are kept from one such text to the next.
 ENCODED_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
 SEGMENT = ("part int, segment int, doc_ids array<bigint>, n_ids long, id_bytes int, ids binary, "
            "low_bits int, low binary, high binary, samples binary")
 
@@ -78,10 +80,10 @@ def word_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
     """Encodes an array of texts: all ids in a row, and each text's count.
 
     For tokenizers that drop white space (their ids for a text are those of
-    its words in turn): every distinct word of a batch is encoded once. Where the
-    tokenizer also leaves a run of letters as one lower-case piece, plain words
-    go straight to its vocabulary model, apart from a full stop or comma. A worker
-    keeps its encoder, and so the words it knows, from task to task.
+    its words in turn): every distinct word is encoded once. Where the tokenizer
+    also leaves a run of letters as one lower-case piece, plain words go straight
+    to its vocabulary model, apart from a full stop or comma. A worker keeps its
+    encoder, and so the words it knows, from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -90,37 +92,49 @@ def word_encoder(tokenizer: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
     lowers = model.normalizer is not None and model.normalizer.normalize_str("Ab") == "ab"
     plain = lowers and [p for p, _ in model.pre_tokenizer.pre_tokenize_str("ab.")] == ["ab", "."]
     ends_of = {mark: model.encode(mark, add_special_tokens=False).ids for mark in ("", ".", ",")}
-    known: dict[str, list[int]] = {}
+    # The known words, and their ids one word after the other with the place where each word's start.
+    known, known_ids, starts = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def encode_words(found: list[str]) -> list[list[int]]:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
+        cores: dict[str, list[int]] = {}
         pieces: list = [None] * len(found)
         for i, word in enumerate(found if plain else ()):
             mark = word[-1] if word[-1] in ".," else ""
-            core = word[:-1].lower() if mark else word.lower()
+            core = word[:-1] if mark else word
             if core.isascii() and core.isalpha():
-                ids = known.get(core)
+                ids = cores.get(core)
                 if ids is None:
-                    ids = known[core] = [token.id for token in model.model.tokenize(core)]
-                pieces[i] = ids + ends_of[mark]
+                    ids = cores[core] = [token.id for token in model.model.tokenize(core)]
+                pieces[i] = ids + ends_of[mark] if mark else ids
         rest = [i for i, piece in enumerate(pieces) if piece is None]
-        new = [word for i in rest if (word := found[i]) not in known]
-        known.update(zip(new, (coded.ids for coded in model.encode_batch(new, add_special_tokens=False))))
-        for i in rest:
-            pieces[i] = known[found[i]]
+        for i, coded in zip(rest, model.encode_batch([found[i] for i in rest], add_special_tokens=False)):
+            pieces[i] = coded.ids
         return pieces
 
+    def places(words: pa.Array) -> np.ndarray:
+        """Where distinct words stand among the known ones, to which new words are added."""
+        nonlocal known, known_ids, starts
+        if len(known) > KNOWN_WORDS:
+            known, known_ids, starts = known[:0], known_ids[:0], starts[:1]
+        found = pc.index_in(words, value_set=known)
+        at, new = pc.fill_null(found, -1).to_numpy().astype(np.int64), words.filter(found.is_null())
+        at[at < 0] = np.arange(len(known), len(known) + len(new))
+        pieces = encode_words(new.to_pylist())
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        known = pa.concat_arrays([known, new])
+        known_ids = np.concatenate((known_ids, np.fromiter(chain.from_iterable(pieces), np.int32, int(sizes.sum()))))
+        starts = np.concatenate((starts, starts[-1] + np.cumsum(sizes)))
+        return at
+
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, ends = split_words(texts)
+        if lowers:
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
         coded = words.dictionary_encode()
-        pieces = encode_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        flat = np.fromiter((i for piece in pieces for i in piece), np.int32, int(sizes.sum()))
-        starts, index = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        after = np.concatenate(([0], np.cumsum(sizes[index])))
-        at = np.repeat(starts[index] - after[:-1], sizes[index]) + np.arange(after[-1])
-        return flat[at], np.diff(after[ends])
+        word = places(coded.dictionary)[coded.indices.to_numpy()]
+        sizes = starts[word + 1] - starts[word]
+        after = np.concatenate(([0], np.cumsum(sizes)))
+        return known_ids[np.repeat(starts[word] - after[:-1], sizes) + np.arange(after[-1])], np.diff(after[ends])
 
     return encode
 
