@@ -158,3 +158,23 @@ def test_successors_equal_a_search_over_all_pairs(spark):
                       if o != n and o not in inactive and skills[n] & skills[o])
         want += [(n, i, o, len(skills[n] & skills[o]), -s) for i, (s, o) in enumerate(near[:3], 1)]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_small_skill_sets_are_found_without_pairs_of_sets(spark, monkeypatch):
+    # All 255 sets of eight made-up skills, one person each, everybody at risk: most pairs of sets have a skill in common.
+    skills = {n: {f"skill {i}" for i in range(8) if n >> i & 1} for n in range(1, 256)}
+    employees = spark.createDataFrame([person(n) for n in skills], EMPLOYEE)
+    alerts = spark.createDataFrame([(n, n, Decimal("80.00"), None, None) for n in skills], ATTRITION_ALERT)
+    rows = spark.createDataFrame([(n, s) for n, own in skills.items() for s in own], "employeeId long, skill string")
+    want = []
+    for n in skills:
+        near = sorted((-len(skills[n] & skills[o]) / len(skills[n] | skills[o]), o) for o in skills if o != n and skills[n] & skills[o])
+        want += [(n, i, o, len(skills[n] & skills[o]), -s) for i, (s, o) in enumerate(near[:3], 1)]
+    paired = []
+    whole = successors.similar_sets
+    monkeypatch.setattr(successors, "similar_sets", lambda *sides: paired.append(whole(*sides)) or paired[-1])
+    for most, any_pairs in ((8, False), (4, True)):
+        monkeypatch.setattr(successors, "SUBSETS_UP_TO", most)
+        paired.clear()
+        assert sorted(map(tuple, successors.successor_candidates(employees, alerts, rows).collect())) == sorted(want)
+        assert any(pairs.count() for pairs in paired) == any_pairs
