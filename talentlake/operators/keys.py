@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentlake.operators.relational import tasks_for
 from talentlake.session import KEY_PARTITIONS_CONF, ensure_checkpoint_dir
 
 _SALT, _PART, _POS, _N, _OFFSET = "_tl_salt", "_tl_part", "_tl_pos", "_tl_n", "_tl_offset"
@@ -29,6 +30,11 @@ def _order(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+def key_tasks(rows: DataFrame) -> int:
+    """Range partitions for numbering about as many rows as ``rows`` has."""
+    return max(int(rows.sparkSession.conf.get(KEY_PARTITIONS_CONF, None) or 0), tasks_for(rows))
+
+
 def surrogate_key(df: DataFrame, order: Sequence[str | Column], key: str, start: int | Column = 0,
                   partitions: int | None = None, seed: int = 17) -> DataFrame:
     """Add ``key`` = start + 1 .. start + n in ``order`` (ascending, NULLs first for names).

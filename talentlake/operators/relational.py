@@ -8,6 +8,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows that one task sorts or groups at a time, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 2_000_000
+
+
+def tasks_for(df: DataFrame, n_rows: int | None = None) -> int:
+    """Partitions for a shuffle of ``df``: the session's number, or more where they would be too large."""
+    n_rows = df.count() if n_rows is None else n_rows
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_rows // ROWS_PER_TASK))
+
+
+def grouped_apart(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` before it is grouped by them, if it is large.
+
+    Grouping inside each scanned file part first saves little where most keys are
+    different, and takes memory in proportion to the size of that part.
+    """
+    n_rows = df.count()
+    return df if n_rows <= ROWS_PER_TASK else df.repartition(tasks_for(df, n_rows), *keys)
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join on ``key`` of a large table with a smaller one, in which no task gets a key's rows whole if they are many.
+
+    Keys with more than ``ROWS_PER_TASK`` rows are cut into parts by ``spread_by``,
+    and their lookup rows are repeated for each part. There are few such keys.
+    """
+    rows = rows.filter(F.col(key).isNotNull())
+    n_rows = rows.count()
+    if n_rows <= ROWS_PER_TASK:
+        return rows.join(lookup, key)
+    tasks = tasks_for(rows, n_rows)
+    parts = F.ceil(F.col("count") / ROWS_PER_TASK).cast("int").alias("_parts")
+    hot = F.broadcast(rows.groupBy(key).count().filter(F.col("count") > ROWS_PER_TASK).select(key, parts))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), n_parts).cast("int"))
+    right = lookup.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return (left.drop("_parts").repartition(tasks, key, "_part")
+            .join(right.drop("_parts").repartition(tasks, key, "_part"), [key, "_part"]).drop("_part"))
+
+
 def top1_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, Column]],
                  carry: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row greatest in ``order`` (a list of named sort expressions).

@@ -8,10 +8,9 @@ can be listed with :func:`unmatched_fact_rows`), and repeated rows multiply.
 
 The employee-side lookup (employeeId -> employeeKey, departmentKey) is built
 first from the employee tables, so the large fact side is joined once, on
-employeeId. That join is a sort-merge join whose hot keys (a shared badge
-holding a large share of attendance) are split by adaptive skew-join
-handling; small lookups are broadcast by adaptive execution from their
-measured size.
+employeeId. A shared badge holding a large share of attendance is spread over
+several tasks of that join; small lookups are broadcast by adaptive execution
+from their measured size.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentlake.functions.columns import date_key
-from talentlake.operators.keys import surrogate_key
+from talentlake.operators.keys import key_tasks, surrogate_key
+from talentlake.operators.relational import join_spread
 from talentlake.schemas import (
     DIM_DEPARTMENT_COLUMNS, DIM_EMPLOYEE_COLUMNS, FACT_ATTENDANCE_COLUMNS, FACT_PERFORMANCE_COLUMNS,
 )
@@ -70,7 +70,7 @@ def employee_key_lookup(employee: DataFrame, dim_emp: DataFrame, dim_dept: DataF
 
 def attendance_fact_rows(attendance: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attendance rows with resolved keys, before numbering."""
-    return attendance.join(lookup, "employeeId").select(
+    return join_spread(attendance, lookup, "employeeId", "attendanceId").select(
         "attendanceId", "employeeKey", "departmentKey", date_key("attendanceDate").alias("dateKey"),
         "attendanceStatus", "workingHours")
 
@@ -85,7 +85,7 @@ def fact_attendance(attendance: DataFrame, employee: DataFrame, dim_emp: DataFra
                     start: int = 0) -> DataFrame:
     """Attendance fact, ``attendanceKey`` numbered by attendanceId after the joins."""
     rows = attendance_fact_rows(attendance, employee_key_lookup(employee, dim_emp, dim_dept))
-    return surrogate_key(rows, FACT_ATTENDANCE_ORDER, "attendanceKey", start=start).select(*FACT_ATTENDANCE_COLUMNS)
+    return surrogate_key(rows, FACT_ATTENDANCE_ORDER, "attendanceKey", start, key_tasks(attendance)).select(*FACT_ATTENDANCE_COLUMNS)
 
 
 def fact_performance(review: DataFrame, employee: DataFrame, dim_emp: DataFrame, dim_dept: DataFrame,
