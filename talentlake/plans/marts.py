@@ -23,7 +23,7 @@ from talentlake.functions.columns import (
     ABSENT, HALF_DAY, PRESENT, count_when, exact_mean, exact_sum, month_start, performance_category,
     rate_pct, risk_level, risk_level_mart,
 )
-from talentlake.operators.relational import top1_per_key
+from talentlake.operators.relational import grouped_apart, top1_per_key
 from talentlake.plans.masking import mask_salary
 
 
@@ -128,8 +128,10 @@ def department_ranking(kpi: DataFrame) -> DataFrame:
 def department_attendance_monthly(attendance: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
     """Per department and month: records, people, present days, attendance rate and mean hours."""
     h = F.col("workingHours")
-    per_month = (attendance.filter(F.col("attendanceDate").isNotNull() & F.col("employeeId").isNotNull())
-                 .groupBy("employeeId", month_start("attendanceDate").alias("attendanceMonth"))
+    dated = attendance.filter(F.col("attendanceDate").isNotNull() & F.col("employeeId").isNotNull())
+    per_month = (grouped_apart(dated.select("employeeId", month_start("attendanceDate").alias("attendanceMonth"),
+                                            "attendanceStatus", "workingHours"), "employeeId", "attendanceMonth")
+                 .groupBy("employeeId", "attendanceMonth")
                  .agg(F.count(F.lit(1)).alias("n"), count_when(F.col("attendanceStatus") == PRESENT).alias("p"),
                       exact_sum(h, 2).alias("s"), F.count(h).alias("c")))
     names = department_names(department).filter(F.col("departmentName").isNotNull())
