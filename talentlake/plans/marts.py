@@ -199,8 +199,9 @@ def attendance_trends(attendance: DataFrame, employee: DataFrame) -> DataFrame:
 def attendance_month_counts(attendance: DataFrame) -> DataFrame:
     """Per employeeId and month: rows, present/absent/half days, hours sum and count."""
     st, h = F.col("attendanceStatus"), F.col("workingHours")
-    return (attendance.filter(F.col("employeeId").isNotNull())
-            .groupBy("employeeId", month_start("attendanceDate").alias("attendanceMonth"))
+    rows = attendance.filter(F.col("employeeId").isNotNull()).select(
+        "employeeId", month_start("attendanceDate").alias("attendanceMonth"), "attendanceStatus", "workingHours")
+    return (grouped_apart(rows, "employeeId", "attendanceMonth").groupBy("employeeId", "attendanceMonth")
             .agg(F.count(F.lit(1)).alias("n"), count_when(st == PRESENT).alias("p"),
                  count_when(st == ABSENT).alias("a"), count_when(st == HALF_DAY).alias("hd"),
                  exact_sum(h, 2).alias("s"), F.count(h).alias("c")))
