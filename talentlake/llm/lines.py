@@ -150,7 +150,10 @@ def lines_to_drop(docs: DataFrame) -> DataFrame:
     shared = stored(entries.groupBy("high", "low").agg(
         F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("n_docs"))
         .where("owner < last").select(shard, "high", "low", "owner", "n_docs"), "shared_lines")
-    sizes = shared.groupBy("shard").agg(F.ceil(F.sum("n_docs") / ENTRIES_PER_SHARD).cast("int").alias("copies"))
+    # Always broadcast, one small row per shard: after a join of two shuffled sides Spark leaves out the repartition
+    # below as needless, and may then spread a shard over several tasks, each with an index of only some of its lines.
+    sizes = F.broadcast(shared.groupBy("shard").agg(
+        F.ceil(F.sum("n_docs") / ENTRIES_PER_SHARD).cast("int").alias("copies")))
     indexes = stored(shared.join(sizes, "shard").repartition("shard").sortWithinPartitions("shard")
                      .mapInArrow(_build_indexes, INDEX), "line_index")
     # Every copy of a shard answers for a part of the documents.

@@ -126,6 +126,24 @@ def test_lines_stay_only_in_their_first_document(docs, rows):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_each_shard_of_the_line_index_is_whole_when_spark_joins_large_sides(spark, monkeypatch):
+    """Join limits made so small that shared lines count as a large table and shard sizes as a small one."""
+    monkeypatch.setattr(lines, "ENTRIES_PER_SHARD", 2000)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "40000",
+              "spark.sql.files.maxPartitionBytes": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in limits}
+    shared = spark.range(24000).select(F.expr("id % 400").alias("doc_id"), F.expr("id div 2").alias("line"))
+    docs = shared.groupBy("doc_id").agg(F.array_join(F.collect_list(F.concat(F.lit("made up line "), "line")), "\n").alias("text"))
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        found = lines.drop_repeated_lines(docs).agg(F.sum("n_lines"), F.sum("n_dropped")).first()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert tuple(found) == (24000, 12000)
+
+
 def test_perfect_hash_numbers_all_keys():
     high, low = np.random.default_rng(5).integers(0, 1 << 63, (2, 5000), np.uint64)
     hashed = lines.PerfectHash.build(high, low)
