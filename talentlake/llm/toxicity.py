@@ -284,21 +284,29 @@ def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labelled documents that aren't held out, and score all of ``docs``.
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents to learn from, those held out left aside.
 
-    ``labels`` has ``doc_id`` and ``toxic``; an id with several labels counts as
-    toxic if one says so, and null labels are left out. Where the labelled texts are
-    more than training can read, a sample of whole texts, long ones as likely as short
-    ones, stands for them. Without labels every text gets the same score, about 0; an
-    empty table gives no rows.
+    Where they are more than training can read, a sample of whole texts, long ones as
+    likely as short ones, stands for them.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out())
     sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("bytes")).join(known, "doc_id").groupBy("toxic").agg(
         F.count("*").alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).where("toxic IN (0, 1)").collect()
     chosen = [known.where((F.col("toxic") == r.toxic) & sampled(min(1, TRAINING_DOCS / r.n, TRAINING_BYTES / max(1, r.bytes))))
               for r in sizes]
-    sample = docs.select("doc_id", "text").join(reduce(DataFrame.unionAll, chosen, known.limit(0)), "doc_id")
-    learned = sample.orderBy("doc_id", "text").toArrow()
+    # The few chosen ids go to the texts, so that the texts of the whole table are not shuffled.
+    return docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionAll, chosen, known.limit(0))), "doc_id")
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn from the labelled documents that aren't held out, and score all of ``docs``.
+
+    ``labels`` has ``doc_id`` and ``toxic``; an id with several labels counts as
+    toxic if one says so, and null labels are left out. Training reads whole texts, a
+    sample of them where they are many. Without labels every text gets the same score,
+    about 0; an empty table gives no rows.
+    """
+    learned = training_texts(docs, labels).orderBy("doc_id", "text").toArrow()
     model = train(pa.array(learned.column("text").to_pylist(), pa.string()), learned.column("toxic").to_numpy() == 1)
     return score(docs, model).withColumn("held_out", held_out())

@@ -364,3 +364,17 @@ def test_languages_beyond_a_byte_keep_their_names():
     scores = np.full((6, 300), -9, np.float32)
     scores[:3, 299], scores[3:, 1] = 0, 0
     assert language.best_labels(scores, np.array([0, 6]), 2.0).tolist() == [299] * 3 + [1] * 3
+
+
+def test_texts_are_not_shuffled_to_find_those_to_learn_toxicity_from(spark):
+    """Labels and documents made up, and counted as large tables by a join limit of none."""
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), "id").alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chosen = toxicity.training_texts(docs, docs.select("doc_id", F.expr("int(doc_id % 2)").alias("toxic")))
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.doc_id for r in chosen.collect()} == {i for i in range(300) if zlib.crc32(str(i).encode()) % 3 != 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
