@@ -28,6 +28,15 @@ def grouped_apart(df: DataFrame, *keys: str) -> DataFrame:
     return df if n_rows <= ROWS_PER_TASK else df.repartition(tasks_for(df, n_rows), *keys)
 
 
+def join_sorted(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow, by sorting them.
+
+    Spark would broadcast a side whose files are small. Well compressed files of a few
+    megabytes hold millions of rows, and each task would count them all in its memory.
+    """
+    return left.hint("merge").join(right, on, how)
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join on ``key`` of a large table with a smaller one, in which no task gets a key's rows whole if they are many.
 
@@ -37,15 +46,15 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     rows = rows.filter(F.col(key).isNotNull())
     n_rows = rows.count()
     if n_rows <= ROWS_PER_TASK:
-        return rows.join(lookup, key)
+        return join_sorted(rows, lookup, key)
     tasks = tasks_for(rows, n_rows)
     parts = F.ceil(F.col("count") / ROWS_PER_TASK).cast("int").alias("_parts")
     hot = F.broadcast(rows.groupBy(key).count().filter(F.col("count") > ROWS_PER_TASK).select(key, parts))
     n_parts = F.coalesce("_parts", F.lit(1))
     left = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), n_parts).cast("int"))
     right = lookup.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return (left.drop("_parts").repartition(tasks, key, "_part")
-            .join(right.drop("_parts").repartition(tasks, key, "_part"), [key, "_part"]).drop("_part"))
+    return join_sorted(left.drop("_parts").repartition(tasks, key, "_part"),
+                       right.drop("_parts").repartition(tasks, key, "_part"), [key, "_part"]).drop("_part")
 
 
 def top1_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, Column]],

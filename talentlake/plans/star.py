@@ -8,9 +8,9 @@ can be listed with :func:`unmatched_fact_rows`), and repeated rows multiply.
 
 The employee-side lookup (employeeId -> employeeKey, departmentKey) is built
 first from the employee tables, so the large fact side is joined once, on
-employeeId. A shared badge holding a large share of attendance is spread over
-several tasks of that join; small lookups are broadcast by adaptive execution
-from their measured size.
+employeeId. A shared badge holding a large share of the rows is spread over
+several tasks of that join, which sorts both sides, so that no task holds a
+whole table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.columns import date_key
 from talentlake.operators.keys import key_tasks, surrogate_key
-from talentlake.operators.relational import join_spread
+from talentlake.operators.relational import join_sorted, join_spread
 from talentlake.schemas import (
     DIM_DEPARTMENT_COLUMNS, DIM_EMPLOYEE_COLUMNS, FACT_ATTENDANCE_COLUMNS, FACT_PERFORMANCE_COLUMNS,
 )
@@ -64,7 +64,7 @@ def employee_key_lookup(employee: DataFrame, dim_emp: DataFrame, dim_dept: DataF
     """
     emp_dept = employee.select("employeeId", "department").join(
         dim_dept.select("departmentName", "departmentKey"), F.col("department") == F.col("departmentName"))
-    return emp_dept.join(dim_emp.select("employeeId", "employeeKey"), "employeeId") \
+    return join_sorted(emp_dept, dim_emp.select("employeeId", "employeeKey"), "employeeId") \
         .select("employeeId", "employeeKey", "departmentKey")
 
 
@@ -77,7 +77,7 @@ def attendance_fact_rows(attendance: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def performance_fact_rows(review: DataFrame, lookup: DataFrame) -> DataFrame:
     """Review rows with resolved keys, before numbering."""
-    return review.join(lookup, "employeeId").select(
+    return join_spread(review, lookup, "employeeId", "reviewId").select(
         "reviewId", "employeeKey", "departmentKey", "reviewPeriod", "performanceScore", "feedback")
 
 
@@ -92,7 +92,7 @@ def fact_performance(review: DataFrame, employee: DataFrame, dim_emp: DataFrame,
                      start: int = 0) -> DataFrame:
     """Performance fact, ``reviewKey`` numbered by reviewId after the joins."""
     rows = performance_fact_rows(review, employee_key_lookup(employee, dim_emp, dim_dept))
-    return surrogate_key(rows, FACT_PERFORMANCE_ORDER, "reviewKey", start=start).select(*FACT_PERFORMANCE_COLUMNS)
+    return surrogate_key(rows, FACT_PERFORMANCE_ORDER, "reviewKey", start, key_tasks(review)).select(*FACT_PERFORMANCE_COLUMNS)
 
 
 def _in_known_department(employee: DataFrame, department: DataFrame) -> DataFrame:

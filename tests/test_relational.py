@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from talentlake.operators import relational
+from talentlake.plans import star
 
 
 def badge_rows(spark):
@@ -37,3 +38,13 @@ def test_large_tables_are_dealt_out_before_they_are_grouped(spark, monkeypatch):
     large = relational.grouped_apart(badge_rows(spark), "attendanceId")
     assert small.rdd.getNumPartitions() <= 8 and large.rdd.getNumPartitions() == 20
     assert large.groupBy("attendanceId").count().filter("count = 1").count() == 1000
+
+
+def test_fact_rows_are_joined_without_holding_a_whole_table_in_each_task(spark):
+    """Spark would broadcast tables as small as these made-up ones, and well compressed large ones too."""
+    reviews = spark.range(50).selectExpr("id AS reviewId", "id % 7 AS employeeId", "'Q1' AS reviewPeriod",
+                                         "1.0 AS performanceScore", "'made up' AS feedback")
+    keys = spark.range(5).selectExpr("id AS employeeId", "id + 1 AS employeeKey", "1L AS departmentKey")
+    rows = star.performance_fact_rows(reviews, keys)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == sum(i % 7 < 5 for i in range(50))
