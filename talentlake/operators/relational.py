@@ -19,7 +19,7 @@ def tasks_for(df: DataFrame, n_rows: int | None = None) -> int:
 
 
 def grouped_apart(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt out by ``keys`` before it is grouped by them, if it is large.
+    """``df`` dealt out by ``keys`` before it is grouped or sorted, if it is large.
 
     Grouping inside each scanned file part first saves little where most keys are
     different, and takes memory in proportion to the size of that part.

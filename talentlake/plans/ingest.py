@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentlake.functions.columns import parse_day_first_date, parse_iso_date
+from talentlake.operators.relational import grouped_apart
 from talentlake.plans.storage import read_if_written, side_by_side
 from talentlake.schemas import RAW_SCHEMAS, TEXT_LIMITS
 from talentlake.session import new_run_dir
@@ -165,9 +166,9 @@ def apply_policy(parsed: DataFrame, policy: str) -> DataFrame:
         return parsed.withColumn("accepted", ok)
     if policy != "skip_file":
         raise ValueError(f"unknown load policy {policy!r}")
-    # One row per file: small, and joined back to the lines of the file.
+    # One row per file: small, and sent to the lines, so that no task gathers whole files.
     bad_files = parsed.filter(~ok).select("file_path").distinct().withColumn("_bad", F.lit(True))
-    return parsed.join(bad_files, "file_path", "left") \
+    return parsed.join(F.broadcast(bad_files), "file_path", "left") \
         .withColumn("accepted", ok & F.col("_bad").isNull()).drop("_bad")
 
 
@@ -298,10 +299,11 @@ def load_many(warehouse: Warehouse, stage_lines: DataFrame, loads: list[tuple[Lo
     own = [lid for _, _, lid in loads]
     if late_reason is None:
         stage_lines = rows_of_paths(stage_lines, new_paths(warehouse, stage_lines, specs, own))
-    routed = route_lines(stage_lines, specs).withColumn("table_name", F.upper("_table"))
+    # The write below sorts each task's split lines by table. Tasks of bounded size keep that from growing with the stage.
+    routed = route_lines(grouped_apart(stage_lines, "file_path", "line_no"), specs).withColumn("table_name", F.upper("_table"))
     done = (warehouse.ledger().filter(~F.col("load_id").isin(*own))
             .select("table_name", "file_path", F.lit(True).alias("_seen")).distinct())
-    split = routed.join(done, ["table_name", "file_path"], "left").select(
+    split = routed.join(F.broadcast(done), ["table_name", "file_path"], "left").select(
         "file_path", "modified_at", "line_no", "line", split_line(F.col("line"), MAX_FIELDS).alias("_fields"),
         F.coalesce("_seen", F.lit(False)).alias("_seen"), "_table")
     if late_reason is None:

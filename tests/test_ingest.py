@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from talentlake import jobs
+from talentlake.operators import relational
 from talentlake.plans import ingest
 from talentlake.schemas import STAGE_LINES
 from talentlake.sources import stage
@@ -121,6 +123,17 @@ def test_load_history_and_rerun(spark, scratch):
         assert r.error_count == r.rows_parsed - r.rows_loaded
 
 
+def test_lines_of_one_large_file_are_loaded_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(ingest, "new_run_dir", lambda *_: f"{scratch}/split")
+    lines = {"hr/csv/attendance/attendance_1.csv": ["id,employee,date,status,hours"] + [f"{n},7,2025-01-02,PRESENT,8" for n in range(200)]}
+    wh = ingest.Warehouse(spark, f"{scratch}/warehouse")
+    ingest.load_files(wh, make_stage(spark, lines), ingest.LOAD_SPECS["attendance"], "one", "skip_file")
+    assert sorted(r.attendanceId for r in wh.raw("attendance").collect()) == list(range(200))
+    parts = spark.read.parquet(f"{scratch}/split/lines").groupBy(F.input_file_name()).count().collect()
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 100
+
+
 def test_stage_file_match(spark, stage_cache):
     got = rows_of(jobs.stage_file_match(spark, data_dir("sf0.01")))
     paths = {p for p, _, _ in stage_cache["sf0.01"]}
