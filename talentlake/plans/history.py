@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentlake.operators.relational import grouped_apart
 from talentlake.plans.staff import snapshot_times
 from talentlake.schemas import EMPLOYEE, EMPLOYEE_COLUMNS
 
 
 def versions(snapshots: DataFrame) -> DataFrame:
     """All versions over a table of snapshots, computed at once."""
-    rows = snapshots.select(*EMPLOYEE_COLUMNS, "snapshotAt").distinct().join(snapshot_times(snapshots), "snapshotAt")
+    dealt = grouped_apart(snapshots.select(*EMPLOYEE_COLUMNS, "snapshotAt"), *EMPLOYEE_COLUMNS)
+    # One row per snapshot: sent to the rows, which stay dealt out by their values for all steps below.
+    rows = dealt.distinct().join(F.broadcast(snapshot_times(snapshots)), "snapshotAt")
     # Position in time less position in the version's own rows is the same along an unbroken run.
     own = F.row_number().over(Window.partitionBy(*EMPLOYEE_COLUMNS).orderBy("position"))
     runs = rows.withColumn("run", F.col("position") - own).groupBy(*EMPLOYEE_COLUMNS, "run")
@@ -29,7 +32,7 @@ def extend(open_versions: DataFrame, snapshot: DataFrame, taken_at: Column) -> D
     """The open versions after one more snapshot: kept open, ended at ``taken_at``, or new from then on."""
     both = open_versions.select(*EMPLOYEE_COLUMNS, "valid_from", F.lit(False).alias("seen")).unionByName(
         snapshot.select(*EMPLOYEE_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), F.lit(True).alias("seen")))
-    merged = both.groupBy(*EMPLOYEE_COLUMNS).agg(F.min("valid_from").alias("valid_from"), F.max("seen").alias("seen"))
+    merged = grouped_apart(both, *EMPLOYEE_COLUMNS).groupBy(*EMPLOYEE_COLUMNS).agg(F.min("valid_from").alias("valid_from"), F.max("seen").alias("seen"))
     return merged.select(*EMPLOYEE_COLUMNS, F.coalesce("valid_from", taken_at).alias("valid_from"),
                          F.when(~F.col("seen"), taken_at).alias("valid_to"))
 

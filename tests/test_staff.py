@@ -7,8 +7,10 @@ from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from talentlake import jobs
+from talentlake.operators import relational
 from talentlake.plans import history, lasting, marts, staff
 from talentlake.schemas import ATTENDANCE, ATTRITION_ALERT, EMPLOYEE, METADATA_FILES, PERFORMANCE_REVIEW, STAGE_LINES
 from talentlake.sources.tables import Tables
@@ -37,6 +39,16 @@ def test_scorecard_multiplies_nothing(spark):
         (3, False, 0, None, 0, None, None, None, 0, 0)}
 
 
+def test_large_snapshot_tables_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    times = [datetime(2025, month, 1, tzinfo=timezone.utc) for month in (1, 2, 3)]
+    schema = StructType([*EMPLOYEE.fields, StructField("snapshotAt", TimestampType())])
+    snapshots = spark.createDataFrame([(*person(n), at) for at in times for n in range(100)], schema)
+    versions = history.versions(snapshots)
+    assert versions.count() == 100
+    assert versions.rdd.getNumPartitions() >= 30
+
+
 def test_history_extended_by_snapshots_equals_history_built_at_once(spark, scratch):
     def at(month):
         return datetime(2025, month, 1, tzinfo=timezone.utc)
