@@ -112,3 +112,14 @@ def test_json_file_shapes(spark):
         "employeeId", F.to_json("employeeMetadata").alias("j")).collect()}
     assert set(winners) == {1, 4}
     assert winners[1] == '{"employeeId":1,"skills":[]}'  # the newer file wins; 1.0 prints as 1
+
+
+def test_files_are_dealt_out_and_parsed_once(spark):
+    # Made-up metadata file for the test.
+    files = [("hr/json/employee_metadata_a.json", dt.datetime(2025, 1, 1), '[{"employeeId": 1}]')]
+    docs, _ = json_stage.land_documents(spark.createDataFrame(files, METADATA_FILES), PATTERN)
+    elements = metadata.metadata_elements(docs)
+    assert [r.employeeId for r in elements.collect()] == [1]
+    steps = docs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("RepartitionByExpression [file_path" in step for step in steps)
+    assert not [step for step in steps if "Filter" in step and "content#" in step]
