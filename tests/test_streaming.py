@@ -122,6 +122,11 @@ def test_surrogate_keys_equal_global_numbering(spark, parts):
     assert [(a, b) for _, a, b in got] == want
 
 
+def test_numbered_rows_are_counted_without_reading_them_whole(spark):
+    keyed = surrogate_key(spark.range(100).withColumn("text", F.lit("x")), ["id"], "k", partitions=4)
+    assert "ReadSchema: struct<_tl_part:int>" in keyed._jdf.queryExecution().executedPlan().toString()
+
+
 # ---------------------------------------------------------------------------
 # Pipes
 # ---------------------------------------------------------------------------
